@@ -41,16 +41,28 @@ _LAST_END_TAG = r"</([^\s>]+)\s*>" + _MISC + r"$"
 _TAIL_END_TAG = r"^([^\s>]+)\s*>" + _MISC + r"$"
 
 
-def root_info(xml: Column) -> Column:
+# Root start tags are looked for in this many leading characters first; the whole text is
+# scanned only when the prolog is longer.
+_ROOT_SCAN_PREFIX = 4096
+
+
+def root_tag(xml: Column) -> Column:
+    """The root element's start tag as written ('' when there is none)."""
+    head = F.regexp_extract(F.substring(xml, 1, _ROOT_SCAN_PREFIX), _ROOT_TAG_WHOLE, 1)
+    return F.when(head != F.lit(""), head).otherwise(F.regexp_extract(xml, _ROOT_TAG_WHOLE, 1))
+
+
+def root_info(xml: Column, tag: Column | None = None) -> Column:
     """Struct describing the root element of XML text, without parsing the body.
 
     Fields: ``qname`` (as written, null when no root start tag is found), ``local``, ``prefix``,
     ``namespace`` (URI bound to the root's prefix, or the default namespace; null when none) and
     ``closed`` (true when nothing but comments, processing instructions or white space follows the
     root element). ``closed`` complements ``from_xml``'s corrupt-record check, which does not look past
-    the root's end tag.
+    the root's end tag. ``tag`` is the precomputed :func:`root_tag`, if any.
     """
-    tag = F.regexp_extract(xml, _ROOT_TAG_WHOLE, 1)
+    if tag is None:
+        tag = root_tag(xml)
     qname = F.nullif(F.regexp_extract(tag, "^" + _ROOT_TAG, 1), F.lit(""))
     attrs = F.regexp_extract(tag, "^" + _ROOT_TAG, 2)
     self_closing = F.regexp_extract(tag, "^" + _ROOT_TAG, 3) == F.lit("/")
@@ -81,17 +93,25 @@ def root_info(xml: Column) -> Column:
     )
 
 
-def parse_once(df, xml_col: str, schema: str, alias: str = "_xml", options: dict | None = None):
+def parse_once(df, xml_col: str, schema: str, alias: str = "_xml", options: dict | None = None, root: str | None = None):
     """Add ``alias`` = ``from_xml(xml_col, schema)`` as a column that is computed once per row.
 
     The parse sits behind a generator so that later filters and projections on parsed fields refer
-    to its output instead of being rewritten into further copies of the parse.
+    to its output instead of being rewritten into further copies of the parse. With ``root``, the
+    root description (:func:`root_info`) is added under that name, its long-text scan done once
+    behind the same generator.
     """
     opts = dict(EXACT_TEXT_OPTIONS)
     if options:
         opts.update(options)
     parsed = F.from_xml(F.col(xml_col), schema, opts)
-    return df.select("*", F.explode(F.array(parsed)).alias(alias))
+    if root is None:
+        return df.select("*", F.explode(F.array(parsed)).alias(alias))
+    once = F.explode(F.array(F.struct(parsed.alias("p"), root_tag(F.col(xml_col)).alias("t")))).alias("_once")
+    out = df.select("*", once)
+    return out.select(
+        *df.columns, F.col("_once.p").alias(alias), root_info(F.col(xml_col), F.col("_once.t")).alias(root)
+    )
 
 
 def flat_path(items: Column, *fields: str) -> Column:

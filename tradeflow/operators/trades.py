@@ -18,7 +18,6 @@ from tradeflow.functions.xml import (
     first_with_attribute,
     flat_path,
     parse_once,
-    root_info,
     text_or_null,
 )
 
@@ -44,7 +43,7 @@ REASON = "reason"
 
 def parse_trades(df: DataFrame, xml_col: str = "trade_msg") -> DataFrame:
     """Add the parsed message (``_xml``) and its root description (``_root``), parsing once per row."""
-    return parse_once(df, xml_col, TRADE_SCHEMA, PARSED).withColumn(ROOT, root_info(F.col(xml_col)))
+    return parse_once(df, xml_col, TRADE_SCHEMA, PARSED, root=ROOT)
 
 
 def status_column(xml_col: str = "trade_msg", namespace: str = fpml.REPORTING_NAMESPACE) -> Column:
@@ -64,68 +63,72 @@ def _identifiers(field: str) -> Column:
     return flat_path(F.col(PARSED)["trade"], "tradeHeader", "partyTradeIdentifier", field)
 
 
-def trade_fields(
+DERIVED = "_parts"
+
+
+def with_parts(parsed: DataFrame, xml_col: str = "trade_msg", keep: list[str] | None = None) -> DataFrame:
+    """Parsed rows plus ``_parts``: status, trade ids, issuers, creation timestamps and parties.
+
+    They are computed once, behind a generator, so the rules below read plain columns instead of
+    re-walking the parsed tree (and re-testing the root) for every field.
+    """
+    keep = list(keep or [])
+    parts = F.struct(
+        status_column(xml_col).alias("status"),
+        _identifiers("tradeId").alias("ids"),
+        _identifiers("issuer").alias("issuers"),
+        flat_path(F.col(PARSED)["header"], "creationTimestamp").alias("timestamps"),
+        F.coalesce(F.col(PARSED)["party"], F.array()).alias("parties"),
+    )
+    return parsed.select(*keep, F.explode(F.array(parts)).alias(DERIVED))
+
+
+def _part(name: str) -> Column:
+    return F.col(DERIVED)[name]
+
+
+def _matches(
     murex_scheme: str = fpml.MUREX_TRADE_ID_SCHEME,
     usi_scheme: str = fpml.USI_SCHEME,
     usi_namespace_scheme: str = fpml.USI_NAMESPACE_ISSUER_SCHEME,
 ) -> dict[str, Column]:
-    """The matched element (struct or text) for each fixed key; null when no element matches."""
-    trade_ids = _identifiers("tradeId")
-    issuers = _identifiers("issuer")
+    """The matched element for each fixed key (a struct, or text for trade_date); null when none."""
     return {
-        "trade_date": F.get(flat_path(F.col(PARSED)["header"], "creationTimestamp"), 0),
-        "murex_trade_id": first_with_attribute(trade_ids, "_tradeIdScheme", murex_scheme)["_VALUE"],
-        "usinamespace": first_with_attribute(issuers, "_issuerIdScheme", usi_namespace_scheme)["_VALUE"],
-        "usi": first_with_attribute(trade_ids, "_tradeIdScheme", usi_scheme)["_VALUE"],
+        "trade_date": F.get(_part("timestamps"), 0),
+        "murex_trade_id": first_with_attribute(_part("ids"), "_tradeIdScheme", murex_scheme),
+        "usinamespace": first_with_attribute(_part("issuers"), "_issuerIdScheme", usi_namespace_scheme),
+        "usi": first_with_attribute(_part("ids"), "_tradeIdScheme", usi_scheme),
     }
 
 
-def _present(
-    key: str,
-    murex_scheme: str,
-    usi_scheme: str,
-    usi_namespace_scheme: str,
-) -> Column:
-    """Whether the element for a fixed key exists (an empty element counts as present)."""
-    trade_ids = _identifiers("tradeId")
-    issuers = _identifiers("issuer")
-    if key == "trade_date":
-        return F.size(flat_path(F.col(PARSED)["header"], "creationTimestamp")) > 0
-    if key == "murex_trade_id":
-        return first_with_attribute(trade_ids, "_tradeIdScheme", murex_scheme).isNotNull()
-    if key == "usinamespace":
-        return first_with_attribute(issuers, "_issuerIdScheme", usi_namespace_scheme).isNotNull()
-    return first_with_attribute(trade_ids, "_tradeIdScheme", usi_scheme).isNotNull()
-
-
 def rejection_reason(
-    xml_col: str = "trade_msg",
     murex_scheme: str = fpml.MUREX_TRADE_ID_SCHEME,
     usi_scheme: str = fpml.USI_SCHEME,
     usi_namespace_scheme: str = fpml.USI_NAMESPACE_ISSUER_SCHEME,
 ) -> Column:
-    """Why the extraction rejects a parsed message, or null when it accepts it."""
-    status = status_column(xml_col)
-    parties = F.coalesce(F.col(PARSED)["party"], F.array())
+    """Why the extraction rejects a message (over :func:`with_parts`), or null when it accepts it.
+
+    An empty fixed element counts as present.
+    """
+    status = _part("status")
+    matches = _matches(murex_scheme, usi_scheme, usi_namespace_scheme)
     reason = (
         F.when(status == "null", F.lit("null_message"))
         .when(status == "malformed", F.lit("malformed_xml"))
         .when(status != "ok", F.lit("wrong_root"))
+        .when(F.size(_part("timestamps")) == 0, F.lit("missing_field:trade_date"))
     )
-    for key in fpml.FIXED_MESSAGE_KEYS:
-        reason = reason.when(
-            ~_present(key, murex_scheme, usi_scheme, usi_namespace_scheme), F.lit(f"missing_field:{key}")
-        )
+    for key in fpml.FIXED_MESSAGE_KEYS[1:]:
+        reason = reason.when(matches[key].isNull(), F.lit(f"missing_field:{key}"))
     return (
-        reason.when(F.exists(parties, lambda p: p["_id"].isNull()), F.lit("party_without_id"))
-        .when(F.exists(parties, lambda p: p["partyId"].isNull()), F.lit("party_without_party_id"))
+        reason.when(F.exists(_part("parties"), lambda p: p["_id"].isNull()), F.lit("party_without_id"))
+        .when(F.exists(_part("parties"), lambda p: p["partyId"].isNull()), F.lit("party_without_party_id"))
         .otherwise(F.lit(None).cast("string"))
     )
 
 
-def party_entries(skip_without_id: bool = False) -> Column:
+def party_entries(parties: Column, skip_without_id: bool = False) -> Column:
     """(key = party id attribute, value = first partyId text) for each top-level party, in order."""
-    parties = F.coalesce(F.col(PARSED)["party"], F.array())
     if skip_without_id:
         parties = F.filter(parties, lambda p: p["_id"].isNotNull())
     return F.transform(
@@ -140,11 +143,12 @@ def message_map(
     usi_namespace_scheme: str = fpml.USI_NAMESPACE_ISSUER_SCHEME,
 ) -> Column:
     """The extracted text map: fixed keys first, then each party's role; later entries overwrite."""
-    fields = trade_fields(murex_scheme, usi_scheme, usi_namespace_scheme)
+    m = _matches(murex_scheme, usi_scheme, usi_namespace_scheme)
+    values = {"trade_date": m["trade_date"], **{k: m[k]["_VALUE"] for k in fpml.FIXED_MESSAGE_KEYS[1:]}}
     fixed = F.array(
-        *[F.struct(F.lit(k).alias("key"), text_or_null(fields[k]).alias("value")) for k in fpml.FIXED_MESSAGE_KEYS]
+        *[F.struct(F.lit(k).alias("key"), text_or_null(values[k]).alias("value")) for k in fpml.FIXED_MESSAGE_KEYS]
     )
-    return entries_to_map(F.concat(fixed, party_entries()))
+    return entries_to_map(F.concat(fixed, party_entries(_part("parties"))))
 
 
 def extract_trades(
@@ -162,10 +166,12 @@ def extract_trades(
     """
     keep = list(keep or [])
     parsed = parse_trades(df.select(*dict.fromkeys(keep + [xml_col])), xml_col)
-    reason = rejection_reason(xml_col, murex_scheme, usi_scheme, usi_namespace_scheme)
-    carried = [c for c in (PARSED, ROOT, xml_col) if c not in keep]
-    staged = parsed.select(*keep, reason.alias(REASON), *carried)
-    return staged.select(
+    parts = with_parts(parsed, xml_col, keep)
+    reason = rejection_reason(murex_scheme, usi_scheme, usi_namespace_scheme)
+    # The reason is fixed behind one more generator, so the map's guard does not re-derive it.
+    checked = parts.select(*keep, F.explode(F.array(F.struct(reason.alias("r"), F.col(DERIVED).alias("d")))).alias("_c"))
+    checked = checked.select(*keep, F.col("_c.r").alias(REASON), F.col("_c.d").alias(DERIVED))
+    return checked.select(
         *keep,
         F.when(F.col(REASON).isNull(), message_map(murex_scheme, usi_scheme, usi_namespace_scheme)).alias("message"),
         F.col(REASON),
@@ -216,8 +222,9 @@ def party_id_map(df: DataFrame, xml_col: str = "trade_msg", keep: list[str] | No
     """
     keep = list(keep or [])
     parsed = parse_trades(df.select(*dict.fromkeys(keep + [xml_col])), xml_col)
-    return parsed.where(status_column(xml_col) == "ok").select(
-        *keep, entries_to_map(party_entries(skip_without_id=True)).alias("parties")
+    parts = with_parts(parsed, xml_col, keep)
+    return parts.where(_part("status") == "ok").select(
+        *keep, entries_to_map(party_entries(_part("parties"), skip_without_id=True)).alias("parties")
     )
 
 
@@ -227,8 +234,8 @@ def first_trade_id_by_scheme(df: DataFrame, xml_col: str = "trade_msg", keep: li
     Computed inside each row with array functions, so no shuffle is needed.
     """
     keep = list(keep or [])
-    parsed = parse_trades(df.select(*dict.fromkeys(keep + [xml_col])), xml_col)
-    ids = _identifiers("tradeId")
+    parts = with_parts(parse_trades(df.select(*dict.fromkeys(keep + [xml_col])), xml_col), xml_col, keep)
+    ids = _part("ids")
     schemes = F.array_distinct(F.transform(ids, lambda t: t["_tradeIdScheme"]))
     per_scheme = F.transform(
         schemes,
@@ -239,7 +246,7 @@ def first_trade_id_by_scheme(df: DataFrame, xml_col: str = "trade_msg", keep: li
         ),
     )
     return (
-        parsed.where(status_column(xml_col) == "ok")
+        parts.where(_part("status") == "ok")
         .select(*keep, F.explode(per_scheme).alias("s"))
         .select(*keep, "s.scheme", "s.trade_id", "s.occurrences")
     )
@@ -277,8 +284,7 @@ def path_texts(df: DataFrame, paths: dict[str, tuple[str, ...]] = HEADER_PATHS,
 def root_check(df: DataFrame, xml_col: str = "trade_msg", keep: list[str] | None = None) -> DataFrame:
     """Classify each message: status, root local name and namespace (both null unless it parsed)."""
     keep = list(keep or [])
-    parsed = parse_once(df.select(*dict.fromkeys(keep + [xml_col])), xml_col, "_corrupt_record STRING", PARSED)
-    parsed = parsed.withColumn(ROOT, root_info(F.col(xml_col)))
+    parsed = parse_once(df.select(*dict.fromkeys(keep + [xml_col])), xml_col, "_corrupt_record STRING", PARSED, root=ROOT)
     status = status_column(xml_col)
     parsed_ok = ~status.isin("null", "malformed")
     return parsed.select(
@@ -293,8 +299,7 @@ def message_ids(df: DataFrame, xml_col: str = "trade_msg", keep: list[str] | Non
     """``message_id`` = first header/messageId text when the text is well-formed XML, else null."""
     keep = list(keep or [])
     schema = "header ARRAY<STRUCT<messageId: ARRAY<STRING>>>, _corrupt_record STRING"
-    parsed = parse_once(df.select(*dict.fromkeys(keep + [xml_col])), xml_col, schema, PARSED)
-    parsed = parsed.withColumn(ROOT, root_info(F.col(xml_col)))
+    parsed = parse_once(df.select(*dict.fromkeys(keep + [xml_col])), xml_col, schema, PARSED, root=ROOT)
     well_formed = F.col(PARSED)["_corrupt_record"].isNull() & F.col(ROOT)["qname"].isNotNull() & F.col(ROOT)["closed"]
     first = text_or_null(F.get(flat_path(F.col(PARSED)["header"], "messageId"), 0))
     return parsed.select(*keep, F.when(F.coalesce(well_formed, F.lit(False)), first).alias("message_id"))
