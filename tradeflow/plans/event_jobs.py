@@ -46,3 +46,30 @@ def newest_trades_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = values.select(*topic.envelope.decode_columns(topic.envelope.parse_value(F.col("value"))))
     flat = trades.flatten_trades(decoded)
     return monitor.top_ranked(flat, [("trade_date", True), ("murex_trade_id", False)], 100).select("rank", *FLAT)
+
+
+# Reference SQL (DuckDB dialect): the nine flat trade fields of each events row, computed straight
+# from its columns, which rendering followed by extraction must reproduce.
+_EVENT_TRADE_FIELDS = """
+SELECT event_id,
+       CASE WHEN event_type = 'error' THEN NULL ELSE 'BRK_' || (((user_id % 7) + 7) % 7) END AS clearingBroker1,
+       'DCO_' || (((event_id % 2) + 2) % 2) AS clearingDCO,
+       CAST(10000000 + (((((event_id % 90000000) + 90000000) % 90000000) * 7919) % 90000000) AS VARCHAR) AS murex_trade_id,
+       'PF_' || user_id AS party1,
+       'CP_' || (((event_id % 97) + 97) % 97) AS party2,
+       upper(event_type) AS tradeSource,
+       strftime(ts, '%Y-%m-%dT%H:%M:%S.%gZ') AS trade_date,
+       'UTI' || CAST(10000000 + (((((event_id % 90000000) + 90000000) % 90000000) * 7919) % 90000000) AS VARCHAR) AS usi,
+       'NS' || (((user_id % 3) + 3) % 3) AS usinamespace
+FROM events
+"""
+
+EVENT_TRADE_FIELDS_SQL = _EVENT_TRADE_FIELDS
+
+NEWEST_EVENT_TRADES_SQL = """
+SELECT rank, clearingBroker1, clearingDCO, murex_trade_id, party1, party2, tradeSource, trade_date, usi, usinamespace
+FROM (
+  SELECT rank() OVER (ORDER BY trade_date DESC NULLS LAST, murex_trade_id ASC NULLS LAST) AS rank, *
+  FROM (""" + _EVENT_TRADE_FIELDS + """)
+) WHERE rank <= 100
+"""

@@ -53,3 +53,43 @@ def run_history(spark: SparkSession, data_dir: str, job: str = EXTRACTION_JOB, n
     if now is None:
         return runs.select(F.lit(None).cast("int").alias("rank"), *runs.columns).limit(0)
     return monitor.run_history(runs, job, now)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the jobs above.
+
+NEWEST_RAW_ROWS_SQL = """
+SELECT * FROM (
+  SELECT rank() OVER (ORDER BY "timestamp" DESC NULLS LAST, record_partition ASC NULLS LAST,
+                      record_offset ASC NULLS LAST) AS rank, *
+  FROM raw_trades
+) WHERE rank <= 100
+"""
+
+LAST_HOUR_ROWS_SQL = """
+SELECT * FROM raw_trades
+WHERE "timestamp" >= (SELECT max("timestamp") FROM raw_trades) - 3600
+  AND "timestamp" <= (SELECT max("timestamp") FROM raw_trades)
+"""
+
+REDELIVERED_RECORDS_SQL = """
+SELECT record_topic AS topic, record_partition AS "partition", record_offset AS "offset", count(*) AS copies,
+       count(DISTINCT row(record_key, record_timestamp, trade_msg, "timestamp", source_system)) = 1 AS identical
+FROM raw_trades
+GROUP BY record_topic, record_partition, record_offset
+HAVING count(*) >= 2
+"""
+
+DEDUPED_RAW_SQL = """
+SELECT DISTINCT ON (record_topic, record_partition, record_offset) * FROM raw_trades
+"""
+
+RECENT_RUNS_SQL = """
+WITH runs AS (SELECT DISTINCT ON (run_id) * FROM task_runs),
+     bound AS (SELECT max(scheduled_time) AS t FROM task_runs)
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY scheduled_time DESC, run_id DESC) AS INTEGER) AS rank, runs.*
+  FROM runs, bound
+  WHERE lower(name) = 'parse_trade_message_task'
+    AND scheduled_time >= bound.t - INTERVAL 1 HOUR AND scheduled_time <= bound.t
+) WHERE rank <= 10
+"""

@@ -23,7 +23,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, MapType, StringType, StructField, StructType, TimestampType
 
 from tradeflow.functions import fpml
 from tradeflow.operators import trades
@@ -246,8 +246,8 @@ def read_ingest_quarantine(spark: SparkSession, landing_path: str) -> DataFrame:
     )
 
 
-_QUARANTINE_FIELDS = StructType.fromDDL("reason string, value_text string")
-_OUTCOME = StructType.fromDDL("outcome string")
+_QUARANTINE_FIELDS = StructType([StructField("reason", StringType()), StructField("value_text", StringType())])
+_OUTCOME = StructType([StructField("outcome", StringType())])
 
 EXTRACTION_KEEP = topic.METADATA_COLUMNS
 
@@ -271,9 +271,17 @@ def extraction_flow(
     return Flow(spark, "parse_trade_message_task", raw_source, transform, messages_path, checkpoint, ["outcome"], run_log, interval)
 
 
-MESSAGE_TABLE_SCHEMA = StructType.fromDDL(
-    "record_topic string, record_partition int, record_offset bigint, record_key string, "
-    "record_timestamp timestamp, message map<string,string>, reason string, outcome string"
+MESSAGE_TABLE_SCHEMA = StructType(
+    [
+        StructField("record_topic", StringType()),
+        StructField("record_partition", IntegerType()),
+        StructField("record_offset", LongType()),
+        StructField("record_key", StringType()),
+        StructField("record_timestamp", TimestampType()),
+        StructField("message", MapType(StringType(), StringType())),
+        StructField("reason", StringType()),
+        StructField("outcome", StringType()),
+    ]
 )
 
 
@@ -309,7 +317,7 @@ def flat_table_flow(
     return Flow(spark, "trade_message_flat_refresh", read, transform, flat_path, checkpoint, None, run_log, lag)
 
 
-FLAT_SCHEMA = StructType.fromDDL(", ".join(f"{c} string" for c in fpml.FLAT_COLUMNS))
+FLAT_SCHEMA = StructType([StructField(c, StringType()) for c in fpml.FLAT_COLUMNS])
 
 
 def read_flat(spark: SparkSession, flat_path: str) -> DataFrame:
