@@ -13,8 +13,12 @@ ROOT = fpml.ROOT_ELEMENT
 
 
 def convert(df: DataFrame, xml_col: str = "trade_msg", out_col: str = "trade_msg_json", namespaces: bool = False) -> DataFrame:
-    """Add the VARIANT document of ``xml_col`` (null for null or malformed XML)."""
-    return df.withColumn(out_col, document(F.col(xml_col), namespaces))
+    """Add the VARIANT document of ``xml_col`` (null for null or malformed XML).
+
+    The conversion sits behind a generator, so a later filter on the document cannot be pushed
+    beneath it and run the conversion a second time.
+    """
+    return df.select("*", F.explode(F.array(document(F.col(xml_col), namespaces))).alias(out_col))
 
 
 def header_fields(docs: DataFrame, doc_col: str = "trade_msg_json", keep: list[str] | None = None) -> DataFrame:
@@ -68,12 +72,17 @@ def document_key(doc: Column) -> Column:
     return F.sha2(F.to_json(doc), 256)
 
 
-def pivot_roles(doc: Column, roles=fpml.PIVOT_ROLES) -> list[Column]:
-    """For each role: the greatest non-null party id among the document's parties with that exact role.
+def party_items(doc: Column) -> Column:
+    """``array<struct<role, id>>`` of the document's parties (as :func:`flatten_parties` reads them)."""
+    return F.transform(parties(doc), lambda p: F.struct(party_role(p).alias("role"), party_id(p).alias("id")))
+
 
-    Computed inside the row, so distinct documents need no shuffle beyond their deduplication.
+def pivot_roles(items: Column, roles=fpml.PIVOT_ROLES) -> list[Column]:
+    """For each role: the greatest non-null party id among the parties with exactly that role.
+
+    Computed inside the row from the party items, so distinct documents need no shuffle beyond
+    their deduplication.
     """
-    items = F.transform(parties(doc), lambda p: F.struct(party_role(p).alias("role"), party_id(p).alias("id")))
     out = []
     for role, name in roles:
         ids = F.transform(F.filter(items, _has_role(role)), lambda x: x["id"])
@@ -87,14 +96,22 @@ def _has_role(role: str):
 
 
 def party_pivot_rows(docs: DataFrame, doc_col: str = "trade_msg_json") -> DataFrame:
-    """Pivot columns for every document row that has at least one party, plus its grouping key."""
+    """Pivot columns for every document row that has at least one party, plus its grouping key.
+
+    The party items are read out of the document once, behind a generator, and every role column
+    and the filter work from them.
+    """
     d = F.col(doc_col)
-    return docs.where(F.size(parties(d)) > 0).select(
+    once = F.struct(
+        d.alias("doc"),
         document_key(d).alias("doc_key"),
-        d.alias("trade_msg_json"),
+        party_items(d).alias("items"),
         doc_get(d, ROOT, "correlationId", "#text").alias("correlationId"),
         message_id(d).alias("messageId"),
-        *pivot_roles(d),
+    )
+    rows = docs.select(F.explode(F.array(once)).alias("_d")).select("_d.*")
+    return rows.where(F.size("items") > 0).select(
+        "doc_key", F.col("doc").alias("trade_msg_json"), "correlationId", "messageId", *pivot_roles(F.col("items"))
     )
 
 
@@ -114,18 +131,22 @@ def party_pivot(docs: DataFrame, doc_col: str = "trade_msg_json") -> DataFrame:
 
 
 def group_identical(docs: DataFrame, doc_col: str = "trade_msg_json") -> DataFrame:
-    """One row per distinct document: message id, copies and distinct (partition, offset) pairs."""
+    """One row per distinct document: message id, copies and distinct (partition, offset) pairs.
+
+    The message id is a function of the document, so it joins the grouping key instead of being
+    carried as an aggregate. Copies are first counted per (document, position), which splits a
+    heavily repeated document across tasks by position before the per-document totals, and both
+    levels aggregate partially before their shuffle.
+    """
     d = F.col(doc_col)
     keyed = docs.where(d.isNotNull()).select(
         document_key(d).alias("doc_key"), message_id(d).alias("message_id"), "record_partition", "record_offset"
     )
-    # Two-level count: copies per (document, position) first, so a heavily repeated document is
-    # split across tasks by position before the per-document totals.
-    per_position = keyed.groupBy("doc_key", "record_partition", "record_offset").agg(
-        F.count(F.lit(1)).alias("n"), F.any_value("message_id").alias("message_id")
+    per_position = keyed.groupBy("doc_key", "message_id", "record_partition", "record_offset").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return (
+        per_position.groupBy("doc_key", "message_id")
+        .agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("offsets"))
+        .select("message_id", "copies", "offsets")
     )
-    return per_position.groupBy("doc_key").agg(
-        F.any_value("message_id").alias("message_id"),
-        F.sum("n").alias("copies"),
-        F.count(F.lit(1)).alias("offsets"),
-    ).select("message_id", "copies", "offsets")
