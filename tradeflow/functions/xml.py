@@ -43,7 +43,7 @@ _TAIL_END_TAG = r"^([^\s>]+)\s*>" + _MISC + r"$"
 
 # Root start tags are looked for in this many leading characters first; the whole text is
 # scanned only when the prolog is longer.
-_ROOT_SCAN_PREFIX = 4096
+_ROOT_SCAN_PREFIX = 1024
 
 
 def root_tag(xml: Column) -> Column:
@@ -63,15 +63,15 @@ def root_info(xml: Column, tag: Column | None = None) -> Column:
     """
     if tag is None:
         tag = root_tag(xml)
-    qname = F.nullif(F.regexp_extract(tag, "^" + _ROOT_TAG, 1), F.lit(""))
-    attrs = F.regexp_extract(tag, "^" + _ROOT_TAG, 2)
-    self_closing = F.regexp_extract(tag, "^" + _ROOT_TAG, 3) == F.lit("/")
+    # The tag holds the name and the attributes; namespace declarations are read from it directly.
+    qname = F.nullif(F.regexp_extract(tag, r"^<([^\s/>]+)", 1), F.lit(""))
+    self_closing = tag.endswith("/>")
     prefix = F.when(qname.contains(":"), F.substring_index(qname, ":", 1)).otherwise(F.lit(""))
     local = F.substring_index(qname, ":", -1)
     decls = F.arrays_zip(
-        F.regexp_extract_all(attrs, F.lit(_XMLNS_PATTERN), 1).alias("prefix"),
-        F.regexp_extract_all(attrs, F.lit(_XMLNS_PATTERN), 2).alias("dq"),
-        F.regexp_extract_all(attrs, F.lit(_XMLNS_PATTERN), 3).alias("sq"),
+        F.regexp_extract_all(tag, F.lit(_XMLNS_PATTERN), 1).alias("prefix"),
+        F.regexp_extract_all(tag, F.lit(_XMLNS_PATTERN), 2).alias("dq"),
+        F.regexp_extract_all(tag, F.lit(_XMLNS_PATTERN), 3).alias("sq"),
     )
     bound = F.get(F.filter(decls, lambda d: d["prefix"] == prefix), 0)
     namespace = F.nullif(F.concat(bound["dq"], bound["sq"]), F.lit(""))
@@ -142,7 +142,15 @@ def entries_to_map(entries: Column) -> Column:
 
     Keys keep the position of their first occurrence, as repeated assignment into an ordered
     dictionary would, and the map is built without relying on a session-wide duplicate-key policy.
+    Arrays whose keys are all distinct, the usual case, go straight to ``map_from_entries``.
     """
+    keys = F.transform(entries, lambda e: e["key"])
+    return F.when(F.size(F.array_distinct(keys)) == F.size(entries), F.map_from_entries(entries)).otherwise(
+        _resolve_repeated_keys(entries)
+    )
+
+
+def _resolve_repeated_keys(entries: Column) -> Column:
     indexed = F.transform(entries, lambda e, i: F.struct(e["key"].alias("key"), i.alias("i")))
     firsts = F.filter(
         indexed,
