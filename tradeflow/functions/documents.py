@@ -134,17 +134,24 @@ def doc_node(doc: Column, *keys: str) -> Column:
     return F.try_variant_get(doc, _path(*keys), "variant")
 
 
+# Kind of a VARIANT value from the leading word of its schema; each value is looked up once.
+_KINDS = {
+    "OBJECT": "object", "ARRAY": "array", "STRING": "string", "VOID": "null", "BOOLEAN": "boolean",
+    "TINYINT": "tinyint", "SMALLINT": "smallint", "INT": "int", "BIGINT": "bigint",
+    "FLOAT": "float", "DOUBLE": "double", "DECIMAL": "decimal", "DATE": "date", "TIMESTAMP": "timestamp",
+    "TIMESTAMP_NTZ": "timestamp_ntz", "BINARY": "binary",
+}
+
+
+def variant_type(value: Column) -> Column:
+    """Schema of a VARIANT value with nested element types cut off (``DECIMAL(p,s)`` is kept whole)."""
+    return F.regexp_replace(F.schema_of_variant(value), r"^(OBJECT|ARRAY)<.*$", "$1")
+
+
 def kind(value: Column) -> Column:
     """Kind of a VARIANT value: 'object', 'array', 'string', 'null', or the scalar type's name."""
-    schema = F.schema_of_variant(value)
-    return (
-        F.when(value.isNull(), F.lit(None).cast("string"))
-        .when(schema.startswith("OBJECT"), F.lit("object"))
-        .when(schema.startswith("ARRAY"), F.lit("array"))
-        .when(schema == "STRING", F.lit("string"))
-        .when(schema == "VOID", F.lit("null"))
-        .otherwise(F.lower(schema))
-    )
+    lookup = F.create_map(*[F.lit(x) for kv in _KINDS.items() for x in kv])
+    return F.element_at(lookup, F.regexp_extract(variant_type(value), r"^[A-Z_]+", 0))
 
 
 def as_list(value: Column) -> Column:

@@ -8,11 +8,11 @@ not pass as a message text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StringType, StructField, StructType
 
-from tradeflow.functions.documents import kind
+from tradeflow.functions.documents import variant_type
 
 # The envelope's two fixed keys, with the types they are read as.
 ENVELOPE_SCHEMA = StructType([StructField("trade_msg", StringType()), StructField("timestamp", DoubleType())])
@@ -32,15 +32,29 @@ def parse_value(value: Column) -> Column:
     return F.try_parse_json(value_text(value))
 
 
+# JSON kinds by the leading word of a VARIANT schema; decimals are integral only with scale 0.
+_JSON_KINDS = {
+    "OBJECT": "object", "ARRAY": "array", "STRING": "string", "VOID": "null", "BOOLEAN": "boolean",
+    "TINYINT": "integral", "SMALLINT": "integral", "INT": "integral", "BIGINT": "integral",
+    "INTEGRALDECIMAL": "integral", "DECIMAL": "fractional", "FLOAT": "fractional", "DOUBLE": "fractional",
+}
+
+
 def json_kind(v: Column) -> Column:
-    """'object', 'array', 'string', 'boolean', 'integral', 'fractional', 'null', or null when absent."""
-    k = kind(v)
-    return (
-        F.when(k.isin(*_INTEGRAL), F.lit("integral"))
-        .when(k.isin(*_FRACTIONAL), F.lit("fractional"))
-        .when(k.startswith("decimal"), F.when(k.endswith(",0)"), F.lit("integral")).otherwise(F.lit("fractional")))
-        .otherwise(k)
-    )
+    """'object', 'array', 'string', 'boolean', 'integral', 'fractional', 'null', or null when absent.
+
+    One chain of expressions over one ``schema_of_variant``, ending in a map lookup, so the value
+    is examined once however the result is used.
+    """
+    lookup = F.create_map(*[F.lit(x) for kv in _JSON_KINDS.items() for x in kv])
+    word = F.regexp_extract(F.regexp_replace(variant_type(v), r"^DECIMAL\(\d+,0\)$", "INTEGRALDECIMAL"), r"^[A-Z_]+", 0)
+    return F.element_at(lookup, word)
+
+
+def with_parsed(df: DataFrame, value_col: str = "value", alias: str = "_env") -> DataFrame:
+    """Add the parsed envelope as a column computed once per row (behind a generator), so filters on
+    it are not pushed beneath the parse and do not parse again."""
+    return df.select("*", F.explode(F.array(parse_value(F.col(value_col)))).alias(alias))
 
 
 def _key_path(key: str) -> str:
@@ -73,9 +87,13 @@ def decode_columns(parsed: Column, schema: StructType = ENVELOPE_SCHEMA) -> list
     return [field_value(parsed, f.name, f.dataType).alias(f.name) for f in schema.fields]
 
 
-def defect(value: Column) -> Column:
-    """First envelope defect: tombstone, not_json, not_object, no_payload, bad_timestamp, else ok."""
-    parsed = parse_value(value)
+def defect(value: Column, parsed: Column | None = None) -> Column:
+    """First envelope defect: tombstone, not_json, not_object, no_payload, bad_timestamp, else ok.
+
+    ``parsed`` is the value's parsed envelope when already computed (see :func:`with_parsed`).
+    """
+    if parsed is None:
+        parsed = parse_value(value)
     msg_kind = json_kind(F.try_variant_get(parsed, "$.trade_msg", "variant"))
     ts_kind = json_kind(F.try_variant_get(parsed, "$.timestamp", "variant"))
     return (
@@ -88,16 +106,6 @@ def defect(value: Column) -> Column:
     )
 
 
-def undecodable_reason(value: Column) -> Column:
-    """Why a record cannot land in the raw table: tombstone, not_json or not_object; else null."""
-    parsed = parse_value(value)
-    return (
-        F.when(value.isNull(), F.lit("tombstone"))
-        .when(parsed.isNull(), F.lit("not_json"))
-        .when(~is_object(parsed), F.lit("not_object"))
-    )
-
-
 def value_type(kinds: Column) -> Column:
     """Column type for a key from the set of JSON kinds of its non-null values."""
 

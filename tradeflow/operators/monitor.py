@@ -88,15 +88,18 @@ def global_rank(df: DataFrame, ordering: Ordering, rank_col: str = "rank", parti
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = sort_columns(ordering)
     part = df.repartitionByRange(n, *ordered).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
-    sizes = {r["_pid"]: r["n"] for r in part.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()}
-    offsets, total = {}, 0
-    for pid in sorted(sizes):
-        offsets[pid] = total
-        total += sizes[pid]
-    offset = F.element_at(F.create_map(*[F.lit(x) for kv in offsets.items() for x in kv]), F.col("_pid")) if offsets else F.lit(0)
+    sizes = part.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per partition: its offset is the number of rows in all earlier partitions. The table
+    # is bounded by the partition count, so it is broadcast.
+    offsets = sizes.select(
+        "_pid",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+    )
     local = F.rank().over(Window.partitionBy("_pid").orderBy(*ordered))
-    ranked = part.select((offset + local).cast("bigint").alias(rank_col), *df.columns, "_pid")
-    return ranked.sortWithinPartitions("_pid", rank_col).drop("_pid")
+    ranked = part.select(local.alias("_local"), *df.columns, "_pid").join(F.broadcast(offsets), "_pid")
+    return ranked.select((F.col("_offset") + F.col("_local")).cast("bigint").alias(rank_col), *df.columns, "_pid").sortWithinPartitions(
+        "_pid", rank_col
+    ).drop("_pid")
 
 
 def within_last(df: DataFrame, epoch_col: str, seconds: float, now: float) -> DataFrame:
@@ -108,20 +111,23 @@ def within_last(df: DataFrame, epoch_col: str, seconds: float, now: float) -> Da
 def redelivered(raw: DataFrame, key=("record_topic", "record_partition", "record_offset")) -> DataFrame:
     """Record positions present in two or more raw rows, with copies and whether all copies are equal.
 
-    ``min(row) <=> max(row)`` over the whole row as a struct compares every column with nulls equal,
-    and both aggregate partially before the shuffle.
+    Each row is reduced to two independent hashes of all its columns (nulls included), so only the
+    key and 12 bytes per row cross the shuffle; copies are identical when the smallest and largest
+    hash pair agree. Counts and hash bounds aggregate partially before the shuffle.
     """
-    whole = F.struct(*[F.col(c) for c in raw.columns])
+    cols = [F.col(c) for c in raw.columns]
+    fingerprint = F.struct(F.xxhash64(*cols).alias("a"), F.hash(*cols).alias("b"))
     return (
-        raw.groupBy(*key)
-        .agg(F.count(F.lit(1)).alias("copies"), F.min(whole).alias("_lo"), F.max(whole).alias("_hi"))
+        raw.select(*key, fingerprint.alias("_fp"))
+        .groupBy(*key)
+        .agg(F.count(F.lit(1)).alias("copies"), F.min("_fp").alias("_lo"), F.max("_fp").alias("_hi"))
         .where(F.col("copies") >= 2)
         .select(
             F.col(key[0]).alias("topic"),
             F.col(key[1]).alias("partition"),
             F.col(key[2]).alias("offset"),
             "copies",
-            F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"),
+            (F.col("_lo") == F.col("_hi")).alias("identical"),
         )
     )
 

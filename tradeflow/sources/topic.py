@@ -134,9 +134,7 @@ def decode_records(records: DataFrame, extra: StructType | None = None) -> DataF
     """
     schema = raw_schema(extra)
     envelope_fields = StructType([f for f in schema.fields if not f.name.startswith("record_")])
-    parsed = with_record_metadata(records).select(
-        *METADATA_COLUMNS, "value", envelope.parse_value(F.col("value")).alias("_env")
-    )
+    parsed = envelope.with_parsed(with_record_metadata(records))
     return parsed.select(
         *METADATA_COLUMNS,
         *envelope.decode_columns(F.col("_env"), envelope_fields),
@@ -166,7 +164,7 @@ def quarantined(decoded: DataFrame) -> DataFrame:
 
 def decode_envelopes(records: DataFrame) -> DataFrame:
     """Every record with its position, whether it decodes to an object, and its trade_msg and timestamp."""
-    parsed = records.select("topic", "partition", "offset", envelope.parse_value(F.col("value")).alias("_env"))
+    parsed = envelope.with_parsed(records.select("topic", "partition", "offset", "value"))
     return parsed.select(
         "topic",
         "partition",
@@ -178,24 +176,36 @@ def decode_envelopes(records: DataFrame) -> DataFrame:
 
 def envelope_report(records: DataFrame) -> DataFrame:
     """Records per (topic, defect class); partial aggregation keeps the shuffle to a few rows per task."""
-    return records.groupBy("topic", envelope.defect(F.col("value")).alias("defect")).agg(
+    parsed = envelope.with_parsed(records.select("topic", "value"))
+    return parsed.groupBy("topic", envelope.defect(F.col("value"), F.col("_env")).alias("defect")).agg(
         F.count(F.lit(1)).alias("records")
     )
 
 
 def _envelope_key_stats(records: DataFrame) -> DataFrame:
-    objects = records.select(
-        envelope.value_text(F.col("value")).alias("_text"), envelope.parse_value(F.col("value")).alias("_env")
-    ).where(envelope.is_object(F.col("_env")))
-    entries = objects.select(
-        "_text", F.explode(F.try_variant_get(F.col("_env"), "$", "map<string,variant>")).alias("key_name", "v")
-    ).select("key_name", envelope.json_kind(F.col("v")).alias("k"), "_text")
+    """Per top-level key: records having it, non-null values, JSON kinds seen, first written position.
+
+    Names, kinds and positions are gathered as arrays inside each record before the explode, so
+    the envelope text is never copied per key.
+    """
+    texts = records.select(envelope.value_text(F.col("value")).alias("_text"))
+    objects = envelope.with_parsed(texts, "_text").where(envelope.is_object(F.col("_env")))
+    fields = objects.select(
+        "_text", F.try_variant_get(F.col("_env"), "$", "map<string,variant>").alias("_m")
+    ).select(
+        F.arrays_zip(
+            F.map_keys("_m").alias("key_name"),
+            F.transform(F.map_values("_m"), envelope.json_kind).alias("k"),
+            # Where each key is written in its envelope, to order new columns as they appear.
+            F.transform(F.map_keys("_m"), lambda key: F.instr(F.col("_text"), F.concat(F.lit('"'), key, F.lit('"')))).alias("pos"),
+        ).alias("_f")
+    )
+    entries = fields.select(F.explode("_f").alias("e")).select("e.key_name", "e.k", "e.pos")
     return entries.groupBy("key_name").agg(
         F.count(F.lit(1)).alias("records_with_key"),
         F.count_if(F.col("k") != "null").alias("non_null_records"),
         F.collect_set(F.when(F.col("k") != "null", F.col("k"))).alias("kinds"),
-        # Where the key is written in its envelopes, to order new columns as they appear.
-        F.min(F.instr(F.col("_text"), F.concat(F.lit('"'), F.col("key_name"), F.lit('"')))).alias("first_position"),
+        F.min("pos").alias("first_position"),
     )
 
 
