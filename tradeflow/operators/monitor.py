@@ -44,33 +44,36 @@ def _at_or_before(ordering: Ordering, bound: tuple) -> Column:
 def top_ranked(df: DataFrame, ordering: Ordering, n: int, rank_col: str = "rank") -> DataFrame:
     """Rows whose rank (1 + rows strictly before them) is at most ``n``, ties included, with the rank.
 
-    One top-k pass (``TakeOrderedAndProject``, a bounded heap per task) returns the first ``n + 1``
-    rows. When the ``n``-th and ``n + 1``-th rows differ in key, those ``n`` rows are the answer; when
-    they tie, a second pass selects every row equal to that key, since all of them have rank at most
-    ``n``. Ranks of the at most ``n`` leading rows are computed from their keys; tied rows share theirs.
+    One top-k pass (``TakeOrderedAndProject``, a bounded heap per task) returns the first ``2n``
+    rows, so ties at the ``n``-th row are usually all among them. Only when the tie runs to the end
+    of that window does a second pass select every row equal to the ``n``-th key, all of which rank
+    at most ``n``. Ranks of the at most ``2n`` kept rows are computed from their keys.
     """
     keys = [c for c, _ in ordering]
-    head = df.orderBy(*sort_columns(ordering)).limit(n + 1).collect()
+    window = 2 * n
+    head = df.orderBy(*sort_columns(ordering)).limit(window).collect()
     spark = df.sparkSession
+    schema = df.select(F.lit(1).cast("bigint").alias(rank_col), *df.columns).schema
     if not head:
-        return df.select(F.lit(None).cast("bigint").alias(rank_col), *df.columns).limit(0)
+        return spark.createDataFrame([], schema)
 
     def key(row):
         return tuple(row[k] for k in keys)
 
-    boundary = key(head[n - 1]) if len(head) > n else None
-    tied = len(head) > n and key(head[n]) == boundary
-    kept = [r for r in head[:n] if not (tied and key(r) == boundary)]
+    boundary = key(head[min(n, len(head)) - 1])
+    unfinished = len(head) == window and key(head[-1]) == boundary
+    kept = [r for r in head if not (unfinished and key(r) == boundary)]
     ranked, previous = [], None
     for i, row in enumerate(kept):
         rank = ranked[-1][0] if previous is not None and key(row) == previous else i + 1
+        if rank > n:
+            break
         ranked.append((rank, row))
         previous = key(row)
-    schema = df.select(F.lit(1).cast("bigint").alias(rank_col), *df.columns).schema
     out = spark.createDataFrame([(rank, *row) for rank, row in ranked], schema)
-    if tied:
+    if unfinished:
         ties = df.where(reduce(lambda a, b: a & b, [_equal(k, v) for k, v in zip(keys, boundary)]))
-        out = out.unionByName(ties.select(F.lit(len(kept) + 1).cast("bigint").alias(rank_col), *df.columns))
+        out = out.unionByName(ties.select(F.lit(len(ranked) + 1).cast("bigint").alias(rank_col), *df.columns))
     return out
 
 
