@@ -128,3 +128,18 @@ def test_top_ranked_and_global_rank_with_ties(spark):
     for n in (1, 5, 100, 500):
         top = Counter((r["rank"], r.d, r.m, r.i) for r in monitor.top_ranked(df, ordering, n).collect())
         assert top == Counter((rank, *r) for rank, r in expected if rank <= n)
+
+
+def test_stage_replaces_its_previous_export(spark):
+    import os
+
+    flat = spark.createDataFrame(_flat_rows(), FLAT_DDL)
+    root = work_dir(spark, "test_stage_replace")
+    xml_data_out = stage.Stage(spark, root)
+    xml_data_out.export(flat.limit(1))
+    first = xml_data_out.current
+    assert xml_data_out.export(flat).first().rows_written == 4
+    local = root.replace("file:", "")
+    assert os.listdir(local) == [os.path.basename(xml_data_out.current)] and not os.path.exists(first.replace("file:", ""))
+    assert xml_data_out.read().count() == 4
+    assert all(f.length > 0 for f in xml_data_out.list().collect())

@@ -38,6 +38,7 @@ class TradePipeline:
             spark, self._raw_stream, self.messages, f"{work}/checkpoints/extract", self.run_log
         )
         self.flat = flows.flat_table_flow(spark, self.messages, self.flat_path, f"{work}/checkpoints/flat", self.run_log)
+        self.stage = stage.Stage(spark, self.stage_path)
 
     @property
     def landing(self) -> str:
@@ -67,7 +68,8 @@ class TradePipeline:
             self.export()
 
     def export(self) -> DataFrame:
-        return stage.export_trades(self.flat_table(), self.stage_path)
+        """Replace the stage's export with the current flat table."""
+        return self.stage.export(self.flat_table())
 
     def start(self) -> None:
         """Run the three streams continuously on their own triggers."""
