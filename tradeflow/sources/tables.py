@@ -33,3 +33,13 @@ def append_table(df: DataFrame, path: str) -> DataFrame:
     """``insert into … select``: append rows, without deduplication."""
     df.write.mode("append").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+# Layers of the warehouse: landed records, transformed tables, curated views.
+LAYERS = ("raw", "transformed", "curated")
+
+
+def create_layers(spark: SparkSession, layers=LAYERS) -> None:
+    """Create one database per layer if it does not exist yet."""
+    for layer in layers:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")

@@ -247,3 +247,15 @@ def publish(raw: DataFrame, topic: str) -> DataFrame:
         envelope.encode(F.col("trade_msg"), F.col("timestamp")).alias("value"),
         F.lit(topic).alias("topic"),
     )
+
+
+def write_topic(records: DataFrame, sink: str = "files", path: str | None = None, options: dict | None = None) -> None:
+    """Send published records: to Kafka (``options`` carries the servers) or as Parquet files with
+    the topic source's columns, appended to ``path``."""
+    if sink == "kafka":
+        writer = records.select("key", "value", "topic").write.format("kafka")
+        for key, value in (options or {}).items():
+            writer = writer.option(key, value)
+        writer.save()
+        return
+    records.write.mode("append").parquet(path)

@@ -25,6 +25,7 @@ class TradePipeline:
         extra: StructType | None = None,
         routes: dict[str, str] | None = None,
         max_files_per_trigger: int | None = None,
+        xml_stage: stage.Stage | None = None,
     ):
         self.spark = spark
         self.work = work
@@ -38,7 +39,8 @@ class TradePipeline:
             spark, self._raw_stream, self.messages, f"{work}/checkpoints/extract", self.run_log
         )
         self.flat = flows.flat_table_flow(spark, self.messages, self.flat_path, f"{work}/checkpoints/flat", self.run_log)
-        self.stage = stage.Stage(spark, self.stage_path)
+        # Pass the stage of an earlier run of the same pipeline so that its export is replaced.
+        self.stage = xml_stage or stage.Stage(spark, self.stage_path)
 
     @property
     def landing(self) -> str:
