@@ -89,6 +89,7 @@ class Flow:
         self.run_log = run_log
         self.interval = interval
         self.query: StreamingQuery | None = None
+        self._listener: StreamingQueryListener | None = None
 
     def _writer(self):
         out = self.transform(self.source())
@@ -141,7 +142,8 @@ class Flow:
     def start(self) -> StreamingQuery:
         """Run continuously, one micro-batch per interval; idle intervals do no work."""
         if self.run_log:
-            self.spark.streams.addListener(_RunLogListener(self))
+            self._listener = _RunLogListener(self)
+            self.spark.streams.addListener(self._listener)
         self.query = self._writer().trigger(processingTime=self.interval).start()
         return self.query
 
@@ -149,6 +151,9 @@ class Flow:
         if self.query is not None:
             self.query.stop()
             self.query = None
+        if self._listener is not None:
+            self.spark.streams.removeListener(self._listener)
+            self._listener = None
 
     def refresh(self) -> list[dict]:
         """Bring the sink up to date now and return once it has caught up."""
