@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from tradeflow.functions import fpml
 from tradeflow.functions.documents import document_json_udf
 from tradeflow.functions.xml import _LAST_END_TAG, _MISC, _ROOT_TAG, _ROOT_TAG_WHOLE, _TAIL_END_TAG, _XMLNS_PATTERN, EXACT_TEXT_OPTIONS, ROOT_PATTERN
-from tradeflow.operators.trades import TRADE_SCHEMA
+from tradeflow.operators.trades import EXTRACTION_SCHEMA
 
 
 def _q(text: str) -> str:
@@ -25,7 +25,7 @@ def _q(text: str) -> str:
 
 
 def _parsed_type() -> str:
-    return StructType.fromDDL(TRADE_SCHEMA).simpleString()
+    return StructType.fromDDL(EXTRACTION_SCHEMA).simpleString()
 
 
 def _ids(p: str, field: str) -> str:
@@ -97,7 +97,7 @@ def statements() -> list[str]:
         "CASE WHEN tradeflow_reason(content, tag, p) IS NULL THEN tradeflow_trade_map(p) "
         "ELSE raise_error(concat('trade message rejected: ', tradeflow_reason(content, tag, p))) END",
         "CREATE OR REPLACE TEMPORARY FUNCTION udf_parse_xml(content STRING) RETURNS MAP<STRING, STRING> RETURN "
-        f"tradeflow_checked(content, {root}, from_xml(content, {_q(TRADE_SCHEMA)}, map({opts})))",
+        f"tradeflow_checked(content, {root}, from_xml(content, {_q(EXTRACTION_SCHEMA)}, map({opts})))",
         "CREATE OR REPLACE TEMPORARY FUNCTION xml2json(xml_string STRING) RETURNS VARIANT RETURN "
         "try_parse_json(tradeflow_xml2json_text(xml_string))",
     ]

@@ -36,14 +36,26 @@ TRADE_SCHEMA = (
     "_corrupt_record STRING"
 )
 
+# The parts that extraction reads: creation time, trade identifiers, issuers and parties. Fewer
+# fields make the parse cheaper.
+EXTRACTION_SCHEMA = (
+    "header ARRAY<STRUCT<creationTimestamp: ARRAY<STRING>>>, "
+    "trade ARRAY<STRUCT<tradeHeader: ARRAY<STRUCT<"
+    "partyTradeIdentifier: ARRAY<STRUCT<"
+    "issuer: ARRAY<STRUCT<_issuerIdScheme: STRING, _VALUE: STRING>>, "
+    "tradeId: ARRAY<STRUCT<_tradeIdScheme: STRING, _VALUE: STRING>>>>>>>>, "
+    "party ARRAY<STRUCT<_id: STRING, partyId: ARRAY<STRING>>>, "
+    "_corrupt_record STRING"
+)
+
 PARSED = "_xml"
 ROOT = "_root"
 REASON = "reason"
 
 
-def parse_trades(df: DataFrame, xml_col: str = "trade_msg") -> DataFrame:
+def parse_trades(df: DataFrame, xml_col: str = "trade_msg", schema: str = EXTRACTION_SCHEMA) -> DataFrame:
     """Add the parsed message (``_xml``) and its root description (``_root``), parsing once per row."""
-    return parse_once(df, xml_col, TRADE_SCHEMA, PARSED, root=ROOT)
+    return parse_once(df, xml_col, schema, PARSED, root=ROOT)
 
 
 def status_column(xml_col: str = "trade_msg", namespace: str = fpml.REPORTING_NAMESPACE) -> Column:
@@ -269,7 +281,7 @@ def path_texts(df: DataFrame, paths: dict[str, tuple[str, ...]] = HEADER_PATHS,
     missing path gives null.
     """
     keep = list(keep or [])
-    parsed = parse_trades(df.select(*dict.fromkeys(keep + [xml_col])), xml_col)
+    parsed = parse_trades(df.select(*dict.fromkeys(keep + [xml_col])), xml_col, TRADE_SCHEMA)
     cols = []
     for name, steps in paths.items():
         top = F.col(PARSED)[steps[0]]
