@@ -54,6 +54,7 @@ def read_topic(
     file_glob: str | None = None,
     options: dict | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream of topic records for ``topics``.
 
@@ -78,6 +79,8 @@ def read_topic(
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    elif max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return reader.parquet(path).where(F.col("topic").isin(*topics))

@@ -218,7 +218,8 @@ def ingest_flow(
 
     def read():
         return topic.read_topic(spark, topics, source=source, path=records_path, file_glob=file_glob,
-                                options=source_options, max_files_per_trigger=max_files_per_trigger)
+                                options=source_options, max_files_per_trigger=max_files_per_trigger,
+                                max_bytes_per_trigger=topic.MAX_BYTES_PER_BATCH)
 
     def transform(records: DataFrame) -> DataFrame:
         decoded = topic.decode_records(records, extra)
