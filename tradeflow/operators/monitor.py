@@ -78,31 +78,43 @@ def top_ranked(df: DataFrame, ordering: Ordering, n: int, rank_col: str = "rank"
 
 
 def global_rank(df: DataFrame, ordering: Ordering, rank_col: str = "rank", partitions: int | None = None) -> DataFrame:
-    """Every row with rank = 1 + rows strictly before it, sorted; no single-partition window.
-
-    Rows are range-partitioned on the ordering, which keeps equal keys in one partition, and
-    checkpointed so partition numbers are stable. Per-partition row counts (one number per
-    partition) give each partition's offset; within a partition ``rank()`` adds the local position.
+    """Every row with rank = 1 + rows strictly before it in ``ordering``; no single-partition window.
+
+    Ranks are computed on distinct keys: rows are counted per key (partial aggregation collapses a
+    key shared by very many rows before the shuffle), the distinct keys are range-partitioned and
+    checkpointed so partition numbers stay stable, each partition's offset is the row count of the
+    partitions before it (one number per partition, broadcast), and a running sum inside each
+    partition adds the local position. The ranks are then joined back to the rows on the key; a
+    hot key meets a single row on the other side, which adaptive execution can split. Rows come
+    back with their rank rather than globally sorted, since a global sort would put all rows of a
+    hot key into one task.
     """
-    spark = df.sparkSession
     from tradeflow.session import shared_root
 
+    spark = df.sparkSession
     shared_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = sort_columns(ordering)
-    part = df.repartitionByRange(n, *ordered).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
-    sizes = part.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: its offset is the number of rows in all earlier partitions. The table
-    # is bounded by the partition count, so it is broadcast.
+    keys = [c for c, _ in ordering]
+    renamed = [f"_key{i}" for i in range(len(keys))]
+    key_order = [(r, desc) for r, (_, desc) in zip(renamed, ordering)]
+    counts = df.groupBy(*[F.col(k).alias(r) for k, r in zip(keys, renamed)]).agg(F.count(F.lit(1)).alias("_n"))
+    part = (
+        counts.repartitionByRange(n, *sort_columns(key_order))
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    sizes = part.groupBy("_pid").agg(F.sum("_n").alias("_size"))
     offsets = sizes.select(
         "_pid",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.coalesce(F.sum("_size").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+    )
+    before = Window.partitionBy("_pid").orderBy(*sort_columns(key_order)).rowsBetween(Window.unboundedPreceding, -1)
+    ranked_keys = part.join(F.broadcast(offsets), "_pid").select(
+        *renamed,
+        (F.col("_offset") + F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1).cast("bigint").alias(rank_col),
     )
-    local = F.rank().over(Window.partitionBy("_pid").orderBy(*ordered))
-    ranked = part.select(local.alias("_local"), *df.columns, "_pid").join(F.broadcast(offsets), "_pid")
-    return ranked.select((F.col("_offset") + F.col("_local")).cast("bigint").alias(rank_col), *df.columns, "_pid").sortWithinPartitions(
-        "_pid", rank_col
-    ).drop("_pid")
+    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(r)) for k, r in zip(keys, renamed)])
+    return df.join(ranked_keys, on=cond, how="inner").select(rank_col, *df.columns)
 
 
 def within_last(df: DataFrame, epoch_col: str, seconds: float, now: float) -> DataFrame:

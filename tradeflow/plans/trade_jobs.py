@@ -175,12 +175,16 @@ def newest_flat_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flat_trades_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole flat table, newest trade date first, with a rank shared by equal dates."""
+    """The whole flat table ranked newest trade date first; equal dates share a rank.
+
+    Rows carry their rank instead of being globally sorted, so a date shared by very many rows is
+    never gathered into one task; order by ``rank`` when reading a bounded slice.
+    """
     return monitor.global_rank(flat_trades(spark, data_dir), [("trade_date", True)]).select("rank", *FLAT)
 
 
 def trade_messages_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The message table ordered by its trade_date value, newest first, with ranks."""
+    """The message table ranked by its trade_date value, newest first (then murex trade id, USI)."""
     messages = trades.accepted(_extract(spark, data_dir)).select(
         "message",
         F.col("message")["trade_date"].alias("_d"),
