@@ -68,6 +68,8 @@ def read_topic(
         reader = (
             spark.readStream.format("kafka")
             .option("subscribe", ",".join(topics))
+            # A new stream starts with the records already on the topic.
+            .option("startingOffsets", "earliest")
             .option("maxOffsetsPerTrigger", str(MAX_RECORDS_PER_BATCH))
             .option("minPartitions", str(MAX_PARALLEL_TASKS))
         )
