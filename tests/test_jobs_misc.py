@@ -87,3 +87,29 @@ def test_sql_functions_match_dataframe_operators(spark, odd):
             spark.sql("select udf_parse_xml(trade_msg) from rejected_for_sql_test").collect()
     spark.sql("create or replace temporary view sql_built as select udf_parse_xml(trade_msg) as message from accepted_for_sql_test")
     assert spark.table("sql_built").count() == accepted.count()
+
+
+def test_sql_functions_in_table_builds_and_streams(spark, sf001):
+    from tradeflow.session import work_dir
+
+    register_functions(spark)
+    work = work_dir(spark, "test_sql_stream")
+    raw = spark.read.parquet(f"{sf001}/raw_trades.parquet")
+    accepted = trades.accepted(trades.extract_trades(raw, keep=["trade_msg"])).select("trade_msg")
+    accepted.write.parquet(f"{work}/accepted")
+    spark.read.parquet(f"{work}/accepted").createOrReplaceTempView("accepted_batch_for_sql")
+    spark.sql(f"CREATE TABLE parsed_for_sql_test USING parquet LOCATION '{work}/ctas' AS "
+              "SELECT udf_parse_xml(trade_msg) AS message FROM accepted_batch_for_sql")
+    assert spark.table("parsed_for_sql_test").count() == accepted.count()
+    spark.sql("DROP TABLE parsed_for_sql_test")
+    spark.readStream.schema("trade_msg string").parquet(f"{work}/accepted").createOrReplaceTempView("accepted_stream_for_sql")
+    query = (
+        spark.sql("SELECT udf_parse_xml(trade_msg) AS message, xml2json(trade_msg) AS doc FROM accepted_stream_for_sql")
+        .writeStream.format("parquet").option("path", f"{work}/streamed").option("checkpointLocation", f"{work}/ck")
+        .trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    streamed = spark.read.parquet(f"{work}/streamed")
+    assert Counter(tuple(sorted(r.message.items())) for r in streamed.collect()) == Counter(
+        tuple(sorted(r.message.items())) for r in trades.accepted(trades.extract_trades(raw)).collect()
+    )
