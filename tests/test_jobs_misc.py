@@ -113,3 +113,24 @@ def test_sql_functions_in_table_builds_and_streams(spark, sf001):
     assert Counter(tuple(sorted(r.message.items())) for r in streamed.collect()) == Counter(
         tuple(sorted(r.message.items())) for r in trades.accepted(trades.extract_trades(raw)).collect()
     )
+
+
+def test_latest_trade_state_matches_bruteforce(spark, odd):
+    per_trade = {}
+    for r in spark.read.parquet(f"{odd}/raw_trades.parquet").collect():
+        message, _ = bf.extract(r.trade_msg)
+        if message is None or message.get("murex_trade_id") is None:
+            continue
+        row = dict(zip(bf.FLAT, bf.flat(message)))
+        per_trade.setdefault(row["murex_trade_id"], []).append(row)
+    others = [c for c in bf.FLAT if c not in ("trade_date", "murex_trade_id")]
+
+    def sort_key(row):
+        return tuple((row[c] is not None, row[c] or "") for c in ["trade_date", *others])
+
+    expected = set()
+    for tid, rows in per_trade.items():
+        newest = max(rows, key=sort_key)
+        expected.add((tid, len(rows), newest["trade_date"], *[newest[c] for c in others]))
+    got = {tuple(r) for r in trade_jobs.latest_trade_state(spark, odd).collect()}
+    assert got == expected

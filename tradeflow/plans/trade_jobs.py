@@ -231,3 +231,18 @@ def trade_flow_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     pipeline = TradePipeline(spark, folder, work, file_glob=name, extra=extra)
     pipeline.catch_up()
     return pipeline.flat_table()
+
+
+def latest_trade_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per murex trade id: how many accepted messages carry it and the flat fields of the newest one.
+
+    A trade appears in several messages (amendments, resends). The newest is the one with the
+    greatest trade_date (its creation time); ties are broken by the remaining columns, so the
+    result is deterministic. ``max`` over a struct led by trade_date aggregates partially before
+    the shuffle, so a trade with very many messages still costs one small row per task.
+    """
+    flat = flat_trades(spark, data_dir).where(F.col("murex_trade_id").isNotNull())
+    others = [c for c in FLAT if c not in ("trade_date", "murex_trade_id")]
+    newest = F.max(F.struct(F.col("trade_date"), *[F.col(c) for c in others])).alias("_newest")
+    per_trade = flat.groupBy("murex_trade_id").agg(F.count(F.lit(1)).alias("messages"), newest)
+    return per_trade.select("murex_trade_id", "messages", *[F.col("_newest")[c].alias(c) for c in ["trade_date", *others]])
