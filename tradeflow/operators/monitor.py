@@ -152,23 +152,33 @@ def dedupe(raw: DataFrame, key=("record_topic", "record_partition", "record_offs
     return raw.dropDuplicates(list(key))
 
 
+# Largest number of repeated-text hashes broadcast to select their texts (64 hex characters each,
+# about 100 MB at this bound); beyond it the selection is a shuffle join.
+BROADCAST_HASH_LIMIT = 1_000_000
+
+
 def repeated_messages(raw: DataFrame, xml_col: str = "trade_msg", message_ids=None) -> DataFrame:
     """Texts found at two or more distinct positions: SHA-256, first message id and position count.
 
-    Only hashes and positions are shuffled to find the repeats; the texts of repeated hashes are
-    then selected with a semi-join (which a runtime bloom filter can prune before its shuffle) and
-    parsed once per distinct text.
+    Only hashes and positions are shuffled to find the repeats. The repeated hashes are
+    checkpointed and counted; when there are at most :data:`BROADCAST_HASH_LIMIT` of them they are
+    broadcast to pick out their texts, so the texts never cross a shuffle before that filter;
+    otherwise a shuffle semi-join does it. Each distinct repeated text is parsed once.
     """
+    from tradeflow.session import shared_root
+
+    shared_root(raw.sparkSession)
     hashed = raw.where(F.col(xml_col).isNotNull()).select(
         F.sha2(F.col(xml_col), 256).alias("msg_sha256"), "record_partition", "record_offset", xml_col
     )
     positions = hashed.select("msg_sha256", "record_partition", "record_offset").distinct()
-    repeats = positions.groupBy("msg_sha256").agg(F.count(F.lit(1)).alias("records")).where(F.col("records") >= 2)
-    texts = (
-        hashed.join(repeats.select("msg_sha256"), "msg_sha256", "left_semi")
-        .groupBy("msg_sha256")
-        .agg(F.any_value(xml_col).alias(xml_col))
-    )
+    repeats = (
+        positions.groupBy("msg_sha256").agg(F.count(F.lit(1)).alias("records")).where(F.col("records") >= 2)
+    ).checkpoint(eager=True)
+    keys = repeats.select("msg_sha256")
+    if repeats.count() <= BROADCAST_HASH_LIMIT:
+        keys = F.broadcast(keys)
+    texts = hashed.join(keys, "msg_sha256", "left_semi").groupBy("msg_sha256").agg(F.any_value(xml_col).alias(xml_col))
     ids = message_ids(texts, xml_col, keep=["msg_sha256"]) if message_ids else texts.select("msg_sha256", F.lit(None).cast("string").alias("message_id"))
     return repeats.join(ids, "msg_sha256").select("msg_sha256", "message_id", "records")
 
