@@ -134,3 +134,21 @@ def test_latest_trade_state_matches_bruteforce(spark, odd):
         expected.add((tid, len(rows), newest["trade_date"], *[newest[c] for c in others]))
     got = {tuple(r) for r in trade_jobs.latest_trade_state(spark, odd).collect()}
     assert got == expected
+
+
+def test_counterparty_counts_match_bruteforce(spark, odd):
+    messages, trades_seen = Counter(), {}
+    for r in spark.read.parquet(f"{odd}/raw_trades.parquet").collect():
+        message, _ = bf.extract(r.trade_msg)
+        if message is None:
+            continue
+        for role in ["party1", "party2", "clearingDCO", "clearingBroker1", "tradeSource"]:
+            pid = message.get(role)
+            if pid is None:
+                continue
+            messages[(role, pid)] += 1
+            if message.get("murex_trade_id") is not None:
+                trades_seen.setdefault((role, pid), set()).add(message["murex_trade_id"])
+    expected = {(k[0], k[1], n, len(trades_seen.get(k, ()))) for k, n in messages.items()}
+    got = {tuple(r) for r in trade_jobs.counterparty_trade_counts(spark, odd).collect()}
+    assert got == expected

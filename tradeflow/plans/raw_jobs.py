@@ -93,3 +93,37 @@ SELECT * FROM (
     AND scheduled_time >= bound.t - INTERVAL 1 HOUR AND scheduled_time <= bound.t
 ) WHERE rank <= 10
 """
+
+
+def job_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per job name, over the run log with each run counted once: runs by state, rows read, mean run
+    time of finished runs and the latest scheduled time, to see how each scheduled job behaves."""
+    runs = read_table(spark, data_dir, TASK_RUNS).dropDuplicates(["run_id"])
+    seconds = F.unix_micros(F.col("completed_time")) - F.unix_micros(F.col("scheduled_time"))
+    return runs.groupBy("name").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count_if(F.col("state") == "SUCCEEDED").alias("succeeded"),
+        F.count_if(F.col("state") == "SKIPPED").alias("skipped"),
+        F.count_if(F.col("state") == "FAILED").alias("failed"),
+        F.count_if(F.col("state") == "CANCELLED").alias("cancelled"),
+        F.count_if(F.col("state") == "EXECUTING").alias("executing"),
+        F.coalesce(F.sum("input_rows"), F.lit(0)).cast("bigint").alias("input_rows"),
+        F.round(F.avg(seconds / F.lit(1e6)), 3).alias("mean_seconds"),
+        F.max("scheduled_time").alias("last_scheduled_time"),
+    )
+
+
+JOB_RUN_SUMMARY_SQL = """
+WITH runs AS (SELECT DISTINCT ON (run_id) * FROM task_runs)
+SELECT name,
+       count(*) AS runs,
+       count(*) FILTER (WHERE state = 'SUCCEEDED') AS succeeded,
+       count(*) FILTER (WHERE state = 'SKIPPED') AS skipped,
+       count(*) FILTER (WHERE state = 'FAILED') AS failed,
+       count(*) FILTER (WHERE state = 'CANCELLED') AS cancelled,
+       count(*) FILTER (WHERE state = 'EXECUTING') AS executing,
+       coalesce(sum(input_rows), 0) AS input_rows,
+       round(avg(epoch_us(completed_time) - epoch_us(scheduled_time)) / 1e6, 3) AS mean_seconds,
+       max(scheduled_time) AS last_scheduled_time
+FROM runs GROUP BY name
+"""

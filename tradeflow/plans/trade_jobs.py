@@ -246,3 +246,21 @@ def latest_trade_state(spark: SparkSession, data_dir: str) -> DataFrame:
     newest = F.max(F.struct(F.col("trade_date"), *[F.col(c) for c in others])).alias("_newest")
     per_trade = flat.groupBy("murex_trade_id").agg(F.count(F.lit(1)).alias("messages"), newest)
     return per_trade.select("murex_trade_id", "messages", *[F.col("_newest")[c].alias(c) for c in ["trade_date", *others]])
+
+
+def counterparty_trade_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per party role and party id: accepted messages naming it and distinct trades among them.
+
+    Roles are the five flat party columns. Party ids are long-tailed and one portfolio can appear
+    in a large share of messages; message counts aggregate partially before the shuffle, and the
+    distinct-trade count first de-duplicates (role, party, trade) so a busy party is spread by trade.
+    """
+    flat = flat_trades(spark, data_dir)
+    roles = ["party1", "party2", "clearingDCO", "clearingBroker1", "tradeSource"]
+    pairs = F.explode(F.array(*[F.struct(F.lit(r).alias("role"), F.col(r).alias("party_id")) for r in roles]))
+    long = flat.select("murex_trade_id", pairs.alias("p")).select("p.role", "p.party_id", "murex_trade_id").where(
+        F.col("party_id").isNotNull()
+    )
+    return long.groupBy("role", "party_id").agg(
+        F.count(F.lit(1)).alias("messages"), F.count_distinct("murex_trade_id").alias("trades")
+    )
