@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tradeflow.functions import fpml
 from tradeflow.functions.documents import document_json_udf
-from tradeflow.functions.xml import _LAST_END_TAG, _MISC, _ROOT_TAG, _ROOT_TAG_WHOLE, _TAIL_END_TAG, _XMLNS_PATTERN, EXACT_TEXT_OPTIONS, ROOT_PATTERN
+from tradeflow.functions.xml import LAST_END_TAG_PATTERN, TRAILING_MISC_PATTERN, ROOT_TAG_PATTERN, ROOT_TAG_CAPTURE_PATTERN, TAIL_END_TAG_PATTERN, XMLNS_PATTERN, EXACT_TEXT_OPTIONS, ROOT_PATTERN
 from tradeflow.operators.trades import EXTRACTION_SCHEMA
 
 
@@ -54,25 +54,25 @@ def statements() -> list[str]:
     return [
         # Root start tag of the text, scanned once.
         "CREATE OR REPLACE TEMPORARY FUNCTION tradeflow_root_tag(content STRING) RETURNS STRING "
-        f"RETURN regexp_extract(content, {_q(_ROOT_TAG_WHOLE)}, 1)",
+        f"RETURN regexp_extract(content, {_q(ROOT_TAG_CAPTURE_PATTERN)}, 1)",
         # Namespace URI bound to the root's prefix.
         "CREATE OR REPLACE TEMPORARY FUNCTION tradeflow_root_namespace(tag_name STRING, attrs STRING) RETURNS STRING "
-        f"RETURN nullif(concat(get(filter(arrays_zip(regexp_extract_all(attrs, {_q(_XMLNS_PATTERN)}, 1), "
-        f"regexp_extract_all(attrs, {_q(_XMLNS_PATTERN)}, 2), regexp_extract_all(attrs, {_q(_XMLNS_PATTERN)}, 3)), "
-        f"d -> d['0'] = {prefix}), 0)['1'], get(filter(arrays_zip(regexp_extract_all(attrs, {_q(_XMLNS_PATTERN)}, 1), "
-        f"regexp_extract_all(attrs, {_q(_XMLNS_PATTERN)}, 2), regexp_extract_all(attrs, {_q(_XMLNS_PATTERN)}, 3)), "
+        f"RETURN nullif(concat(get(filter(arrays_zip(regexp_extract_all(attrs, {_q(XMLNS_PATTERN)}, 1), "
+        f"regexp_extract_all(attrs, {_q(XMLNS_PATTERN)}, 2), regexp_extract_all(attrs, {_q(XMLNS_PATTERN)}, 3)), "
+        f"d -> d['0'] = {prefix}), 0)['1'], get(filter(arrays_zip(regexp_extract_all(attrs, {_q(XMLNS_PATTERN)}, 1), "
+        f"regexp_extract_all(attrs, {_q(XMLNS_PATTERN)}, 2), regexp_extract_all(attrs, {_q(XMLNS_PATTERN)}, 3)), "
         f"d -> d['0'] = {prefix}), 0)['2']), '')",
         # Rejection reason from the text, its root tag and its parse.
         f"CREATE OR REPLACE TEMPORARY FUNCTION tradeflow_reason(content STRING, tag STRING, p {ptype}) RETURNS STRING RETURN "
         "CASE WHEN content IS NULL THEN 'null_message' "
-        f"WHEN p._corrupt_record IS NOT NULL OR tag = '' OR NOT (CASE WHEN regexp_extract(tag, {_q('^' + _ROOT_TAG)}, 3) = '/' "
-        f"THEN content RLIKE {_q(ROOT_PATTERN + _MISC + '$')} "
-        f"WHEN regexp_extract(substring_index(content, '</', -1), {_q(_TAIL_END_TAG)}, 1) = regexp_extract(tag, {_q('^' + _ROOT_TAG)}, 1) THEN true "
-        f"ELSE regexp_extract(content, {_q(_LAST_END_TAG)}, 1) = regexp_extract(tag, {_q('^' + _ROOT_TAG)}, 1) END) "
+        f"WHEN p._corrupt_record IS NOT NULL OR tag = '' OR NOT (CASE WHEN regexp_extract(tag, {_q('^' + ROOT_TAG_PATTERN)}, 3) = '/' "
+        f"THEN content RLIKE {_q(ROOT_PATTERN + TRAILING_MISC_PATTERN + '$')} "
+        f"WHEN regexp_extract(substring_index(content, '</', -1), {_q(TAIL_END_TAG_PATTERN)}, 1) = regexp_extract(tag, {_q('^' + ROOT_TAG_PATTERN)}, 1) THEN true "
+        f"ELSE regexp_extract(content, {_q(LAST_END_TAG_PATTERN)}, 1) = regexp_extract(tag, {_q('^' + ROOT_TAG_PATTERN)}, 1) END) "
         "THEN 'malformed_xml' "
-        f"WHEN substring_index(regexp_extract(tag, {_q('^' + _ROOT_TAG)}, 1), ':', -1) <> {_q(fpml.ROOT_ELEMENT)} "
-        f"OR NOT coalesce(tradeflow_root_namespace(regexp_extract(tag, {_q('^' + _ROOT_TAG)}, 1), "
-        f"regexp_extract(tag, {_q('^' + _ROOT_TAG)}, 2)) = {_q(fpml.REPORTING_NAMESPACE)}, false) THEN 'wrong_root' "
+        f"WHEN substring_index(regexp_extract(tag, {_q('^' + ROOT_TAG_PATTERN)}, 1), ':', -1) <> {_q(fpml.ROOT_ELEMENT)} "
+        f"OR NOT coalesce(tradeflow_root_namespace(regexp_extract(tag, {_q('^' + ROOT_TAG_PATTERN)}, 1), "
+        f"regexp_extract(tag, {_q('^' + ROOT_TAG_PATTERN)}, 2)) = {_q(fpml.REPORTING_NAMESPACE)}, false) THEN 'wrong_root' "
         f"WHEN size({_timestamps('p')}) = 0 THEN 'missing_field:trade_date' "
         f"WHEN {murex} IS NULL THEN 'missing_field:murex_trade_id' "
         f"WHEN {usins} IS NULL THEN 'missing_field:usinamespace' "

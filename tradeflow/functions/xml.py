@@ -21,24 +21,24 @@ EXACT_TEXT_OPTIONS = {
 
 # Optional byte-order mark, then XML declaration, processing instructions, comments, white space and
 # a document type declaration, in any order; possessive so that a failed match cannot backtrack.
-_PROLOG = (
+PROLOG_PATTERN = (
     r"^\x{FEFF}?(?:\s|<\?(?:[^?]|\?(?!>))*\?>|<!--(?:[^-]|-(?!->))*-->"
     r"|<!DOCTYPE(?:[^\[>]|\[[^\]]*\])*>)*+"
 )
 # Root start tag: qualified name, attributes, optional self-closing slash.
-_ROOT_TAG = r"<([A-Za-z_][^\s/>]*)((?:\s+[^\s=/>]+\s*=\s*(?:\"[^\"]*\"|'[^']*'))*+)\s*(/?)>"
-ROOT_PATTERN = _PROLOG + _ROOT_TAG
+ROOT_TAG_PATTERN = r"<([A-Za-z_][^\s/>]*)((?:\s+[^\s=/>]+\s*=\s*(?:\"[^\"]*\"|'[^']*'))*+)\s*(/?)>"
+ROOT_PATTERN = PROLOG_PATTERN + ROOT_TAG_PATTERN
 # The same start tag captured whole, so that the long text is scanned once.
-_ROOT_TAG_WHOLE = _PROLOG + "(" + _ROOT_TAG.replace("(", "(?:").replace("(?:?", "(?") + ")"
+ROOT_TAG_CAPTURE_PATTERN = PROLOG_PATTERN + "(" + ROOT_TAG_PATTERN.replace("(", "(?:").replace("(?:?", "(?") + ")"
 # Namespace declarations among the root's attributes: prefix (empty for the default), URI.
-_XMLNS_PATTERN = r"\sxmlns(?::([^\s=]+))?\s*=\s*(?:\"([^\"]*)\"|'([^']*)')"
+XMLNS_PATTERN = r"\sxmlns(?::([^\s=]+))?\s*=\s*(?:\"([^\"]*)\"|'([^']*)')"
 # Comments, processing instructions and white space that may follow the root element.
-_MISC = r"(?:\s|<!--(?:[^-]|-(?!->))*-->|<\?(?:[^?]|\?(?!>))*\?>)*+"
+TRAILING_MISC_PATTERN = r"(?:\s|<!--(?:[^-]|-(?!->))*-->|<\?(?:[^?]|\?(?!>))*\?>)*+"
 # The last end tag of the text, followed only by such trailing content.
-_LAST_END_TAG = r"</([^\s>]+)\s*>" + _MISC + r"$"
+LAST_END_TAG_PATTERN = r"</([^\s>]+)\s*>" + TRAILING_MISC_PATTERN + r"$"
 # The same test on the text after the final "</", which is all that is needed unless trailing
 # comments themselves contain "</".
-_TAIL_END_TAG = r"^([^\s>]+)\s*>" + _MISC + r"$"
+TAIL_END_TAG_PATTERN = r"^([^\s>]+)\s*>" + TRAILING_MISC_PATTERN + r"$"
 
 
 # Root start tags are looked for in this many leading characters first; the whole text is
@@ -48,8 +48,8 @@ _ROOT_SCAN_PREFIX = 1024
 
 def root_tag(xml: Column) -> Column:
     """The root element's start tag as written ('' when there is none)."""
-    head = F.regexp_extract(F.substring(xml, 1, _ROOT_SCAN_PREFIX), _ROOT_TAG_WHOLE, 1)
-    return F.when(head != F.lit(""), head).otherwise(F.regexp_extract(xml, _ROOT_TAG_WHOLE, 1))
+    head = F.regexp_extract(F.substring(xml, 1, _ROOT_SCAN_PREFIX), ROOT_TAG_CAPTURE_PATTERN, 1)
+    return F.when(head != F.lit(""), head).otherwise(F.regexp_extract(xml, ROOT_TAG_CAPTURE_PATTERN, 1))
 
 
 def root_info(xml: Column, tag: Column | None = None) -> Column:
@@ -69,20 +69,20 @@ def root_info(xml: Column, tag: Column | None = None) -> Column:
     prefix = F.when(qname.contains(":"), F.substring_index(qname, ":", 1)).otherwise(F.lit(""))
     local = F.substring_index(qname, ":", -1)
     decls = F.arrays_zip(
-        F.regexp_extract_all(tag, F.lit(_XMLNS_PATTERN), 1).alias("prefix"),
-        F.regexp_extract_all(tag, F.lit(_XMLNS_PATTERN), 2).alias("dq"),
-        F.regexp_extract_all(tag, F.lit(_XMLNS_PATTERN), 3).alias("sq"),
+        F.regexp_extract_all(tag, F.lit(XMLNS_PATTERN), 1).alias("prefix"),
+        F.regexp_extract_all(tag, F.lit(XMLNS_PATTERN), 2).alias("dq"),
+        F.regexp_extract_all(tag, F.lit(XMLNS_PATTERN), 3).alias("sq"),
     )
     bound = F.get(F.filter(decls, lambda d: d["prefix"] == prefix), 0)
     namespace = F.nullif(F.concat(bound["dq"], bound["sq"]), F.lit(""))
     # A self-closing root may be followed only by trailing content; otherwise the last end tag
     # must close the root. The cheap tail test settles almost every row; the full scan runs only
     # for rows that fail it.
-    tail = F.regexp_extract(F.substring_index(xml, "</", -1), _TAIL_END_TAG, 1)
+    tail = F.regexp_extract(F.substring_index(xml, "</", -1), TAIL_END_TAG_PATTERN, 1)
     closed = (
-        F.when(self_closing, xml.rlike(ROOT_PATTERN + _MISC + "$"))
+        F.when(self_closing, xml.rlike(ROOT_PATTERN + TRAILING_MISC_PATTERN + "$"))
         .when(tail == qname, F.lit(True))
-        .otherwise(F.regexp_extract(xml, _LAST_END_TAG, 1) == qname)
+        .otherwise(F.regexp_extract(xml, LAST_END_TAG_PATTERN, 1) == qname)
     )
     return F.struct(
         qname.alias("qname"),
