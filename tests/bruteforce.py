@@ -1,7 +1,7 @@
 """Plain-Python versions of the XML rules, written independently of the Spark jobs.
 
-They use the standard library's ElementTree one message at a time and serve only as test oracles
-over small inputs.
+They use the standard library (ElementTree, json, and a DOM tree for documents) one message at a time
+and serve only as test oracles over small inputs.
 """
 
 from __future__ import annotations
@@ -110,42 +110,54 @@ def first_ids(msg):
 
 
 def to_document(msg, namespaces=False):
-    """Nested document of an XML text: '@' attributes, '#text', arrays for repeats, trimmed text."""
-    from xml.parsers import expat
-
-    parser = expat.ParserCreate(namespace_separator=":" if namespaces else None)
-    stack = [[{}, []]]
-
-    def start(name, attrs):
-        node = {"@" + k: v for k, v in attrs.items()}
-        stack.append([node, []])
-
-    def end(name):
-        node, chunks = stack.pop()
-        text = "".join(chunks).strip()
-        if node:
-            if text:
-                node["#text"] = text
-            value = node
-        else:
-            value = text or None
-        parent = stack[-1][0]
-        if name in parent:
-            if isinstance(parent[name], list):
-                parent[name].append(value)
-            else:
-                parent[name] = [parent[name], value]
-        else:
-            parent[name] = value
+    """Nested document of an XML text, built from a DOM tree: '@' attributes, '#text', arrays for
+    repeated names, trimmed text, None for empty elements; None when the text is malformed."""
+    from xml.dom import minidom
+    from xml.parsers.expat import ExpatError
 
-    parser.StartElementHandler = start
-    parser.EndElementHandler = end
-    parser.CharacterDataHandler = lambda d: stack[-1][1].append(d)
     try:
-        parser.Parse(msg.encode("utf-8"), True)
-    except expat.ExpatError:
+        dom = minidom.parseString(msg.encode("utf-8"))
+    except ExpatError:
         return None
-    return stack[0][0]
+    xmlns = "http://www.w3.org/2000/xmlns/"
+
+    def name_of(node):
+        if namespaces:
+            return f"{node.namespaceURI}:{node.localName}" if node.namespaceURI else node.localName
+        return node.tagName
+
+    def convert(el):
+        obj = {}
+        for i in range(el.attributes.length):
+            attr = el.attributes.item(i)
+            if namespaces:
+                if attr.namespaceURI == xmlns:
+                    continue
+                key = f"{attr.namespaceURI}:{attr.localName}" if attr.namespaceURI else attr.localName
+            else:
+                key = attr.name
+            obj["@" + key] = attr.value
+        text = []
+        for child in el.childNodes:
+            if child.nodeType == child.ELEMENT_NODE:
+                k, v = name_of(child), convert(child)
+                if k not in obj:
+                    obj[k] = v
+                elif isinstance(obj[k], list):
+                    obj[k].append(v)
+                else:
+                    obj[k] = [obj[k], v]
+            elif child.nodeType in (child.TEXT_NODE, child.CDATA_SECTION_NODE):
+                text.append(child.data)
+        joined = "".join(text).strip()
+        if obj:
+            if joined:
+                obj["#text"] = joined
+            return obj
+        return joined or None
+
+    root = dom.documentElement
+    return {name_of(root): convert(root)}
 
 
 def canonical(doc):

@@ -118,3 +118,29 @@ def test_header_fields(spark, sf001):
             continue
         assert r.creation_timestamp == (root.get("header") or {}).get("creationTimestamp")
         assert r.sequence_number == root.get("sequenceNumber")
+
+
+def test_namespaced_conversion_matches_dom_version(spark, odd):
+    raw = spark.read.parquet(f"{odd}/raw_trades.parquet")
+    rows = documents.convert(raw, namespaces=True).select("trade_msg", F.to_json("trade_msg_json").alias("j")).collect()
+    for r in rows:
+        expected = bf.to_document(r.trade_msg, namespaces=True) if r.trade_msg is not None else None
+        assert (json.loads(r.j) if r.j is not None else None) == expected
+
+
+def test_generated_documents_match_dom_version(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+    from test_fuzz_extraction import MESSAGE, render
+
+    @settings(max_examples=4, deadline=None)
+    @given(st.lists(MESSAGE, min_size=1, max_size=40))
+    def check(messages):
+        texts = [render(m) for m in messages]
+        df = spark.createDataFrame([(t,) for t in texts], "trade_msg string")
+        for ns in (False, True):
+            out = documents.convert(df, namespaces=ns).select("trade_msg", F.to_json("trade_msg_json").alias("j")).collect()
+            for r in out:
+                assert (json.loads(r.j) if r.j is not None else None) == bf.to_document(r.trade_msg, namespaces=ns)
+
+    check()
