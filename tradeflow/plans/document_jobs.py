@@ -17,14 +17,14 @@ def _documents(spark: SparkSession, data_dir: str, namespaces: bool = False) ->
     return documents.convert(raw, namespaces=namespaces)
 
 
-def convert_raw_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw message converted to a nested document, stored as a replaced snapshot table.
+def _document_snapshot(spark: SparkSession, data_dir: str, namespaces: bool) -> DataFrame:
+    """Convert every raw message and replace the documents table, malformed rows quarantined.
 
-    Malformed messages get a null document and are also kept, with their metadata, in the
-    quarantine partition of the same write.
+    One write holds both: the documents and, in the quarantine partition, the metadata of rows
+    whose XML did not parse (their document is null). The table is read back whole.
     """
     work = run_folder(spark, "trades_json")
-    converted = _documents(spark, data_dir).select(
+    converted = _documents(spark, data_dir, namespaces).select(
         *META,
         "trade_msg_json",
         F.when(F.col("trade_msg").isNotNull() & F.col("trade_msg_json").isNull(), F.lit("quarantine"))
@@ -35,9 +35,19 @@ def convert_raw_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/trades_json").select(*META, "trade_msg_json")
 
 
+def convert_raw_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw message converted to a nested document, stored as a replaced snapshot table.
+
+    Malformed messages get a null document and are also kept, with their metadata, in the
+    quarantine partition of the same write.
+    """
+    return _document_snapshot(spark, data_dir, namespaces=False)
+
+
 def convert_documents_namespaced(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw messages converted with names qualified by namespace URI instead of the prefix written."""
-    return _documents(spark, data_dir, namespaces=True).select(*META, "trade_msg_json")
+    """As the document snapshot, with element and attribute names qualified by namespace URI
+    instead of the prefix written, and without namespace declarations."""
+    return _document_snapshot(spark, data_dir, namespaces=True)
 
 
 def document_header_fields(spark: SparkSession, data_dir: str) -> DataFrame:
