@@ -152,3 +152,27 @@ def test_counterparty_counts_match_bruteforce(spark, odd):
     expected = {(k[0], k[1], n, len(trades_seen.get(k, ()))) for k, n in messages.items()}
     got = {tuple(r) for r in trade_jobs.counterparty_trade_counts(spark, odd).collect()}
     assert got == expected
+
+
+def test_table_helpers_routing_and_counts(spark, sf001):
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    from tradeflow.operators import monitor
+    from tradeflow.session import work_dir
+    from tradeflow.sources import tables
+
+    records = spark.read.parquet(f"{sf001}/topic_records.parquet")
+    routed = topic.route_topics(records, {"trades_stream": "main", "trades_stream_eu": "eu", "trades_test": "main"})
+    by_topic = {r.topic: r["count"] for r in records.groupBy("topic").count().collect()}
+    assert routed["main"].count() == by_topic["trades_stream"] + by_topic.get("trades_test", 0)
+    assert routed["eu"].count() == by_topic.get("trades_stream_eu", 0)
+
+    path = work_dir(spark, "test_tables") + "/t"
+    schema = StructType([StructField("x", LongType())])
+    assert tables.create_table(spark, path, schema).count() == 0
+    tables.append_table(spark.range(3).withColumnRenamed("id", "x"), path)
+    assert tables.append_table(spark.range(2).withColumnRenamed("id", "x"), path).count() == 5
+    assert tables.replace_table(spark.range(4).withColumnRenamed("id", "x"), path).count() == 4
+
+    counts = {r.layer: r.row_count for r in monitor.row_counts({"records": records, "eu": routed["eu"]}).collect()}
+    assert counts == {"records": records.count(), "eu": by_topic.get("trades_stream_eu", 0)}
