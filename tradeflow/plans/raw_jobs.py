@@ -108,7 +108,7 @@ def job_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("state") == "CANCELLED").alias("cancelled"),
         F.count_if(F.col("state") == "EXECUTING").alias("executing"),
         F.coalesce(F.sum("input_rows"), F.lit(0)).cast("bigint").alias("input_rows"),
-        F.round(F.avg(seconds / F.lit(1e6)), 3).alias("mean_seconds"),
+        F.round(F.avg(seconds) / F.lit(1e6), 3).alias("mean_seconds"),
         F.max("scheduled_time").alias("last_scheduled_time"),
     )
 
