@@ -60,6 +60,15 @@ CASES = {
     "empty_party_id": message(parties=[("party1", "")]),
     "spaces_kept": message(parties=[("party1", "  P1 \n")]),
     "entities_cdata_unicode": message(parties=[("party1", "A&amp;B&lt;C"), ("party2", "<![CDATA[x<y]]>"), ("tradeSource", "Zürich-東京")]),
+    "comment_before_root": message().replace('<?xml version="1.0"?>', '<?xml version="1.0"?>\n<!-- a > b -->\n'),
+    "doctype_before_root": message().replace('<?xml version="1.0"?>', '<?xml version="1.0"?><!DOCTYPE eventActivityReport>'),
+    "gt_in_root_attribute": message().replace(f'xmlns="{NS}"', f'note="a>b" xmlns="{NS}"'),
+    "no_declaration": message().replace('<?xml version="1.0"?>', ""),
+    "byte_order_mark": "\ufeff" + message(),
+    "single_quoted_namespace": message().replace(f'xmlns="{NS}"', f"xmlns='{NS}'"),
+    "dotted_prefix": message(prefix="f.p"),
+    "prefix_bound_elsewhere": message(prefix="fpml").replace(f'xmlns:fpml="{NS}"', f'xmlns="{NS}" xmlns:fpml="urn:other"'),
+    "space_in_declaration": message().replace('<?xml version="1.0"?>', '<?xml version = "1.0" ?>  \n '),
 }
 
 

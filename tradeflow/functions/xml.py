@@ -46,10 +46,27 @@ TAIL_END_TAG_PATTERN = r"^([^\s>]+)\s*>" + TRAILING_MISC_PATTERN + r"$"
 _ROOT_SCAN_PREFIX = 1024
 
 
+# An XML declaration alone, as the text before the first ">".
+_DECLARATION_ONLY = r"^\x{FEFF}?\s*<\?xml(?:[^?]|\?(?!$))*\?$"
+# A complete start tag without its closing ">", white space allowed before it.
+_START_TAG_BODY = r"^\x{FEFF}?\s*" + ROOT_TAG_PATTERN[:-1] + "$"
+
+
 def root_tag(xml: Column) -> Column:
-    """The root element's start tag as written ('' when there is none)."""
+    """The root element's start tag as written ('' when there is none).
+
+    Most messages are an XML declaration followed by the root, so the tag is the text between the
+    first and second ">" (or before the first, without a declaration). That cut is accepted only
+    when an anchored pattern confirms it is one complete start tag; anything else (comments or a
+    document type first, ">" inside an attribute value) falls back to scanning the prolog.
+    """
+    first = F.substring_index(xml, ">", 1)
+    second = F.substring_index(F.substring_index(xml, ">", 2), ">", -1)
+    candidate = F.when(first.rlike(_DECLARATION_ONLY), second).otherwise(first)
+    fast = F.concat(F.regexp_replace(candidate, r"^\x{FEFF}?\s*", ""), F.lit(">"))
     head = F.regexp_extract(F.substring(xml, 1, _ROOT_SCAN_PREFIX), ROOT_TAG_CAPTURE_PATTERN, 1)
-    return F.when(head != F.lit(""), head).otherwise(F.regexp_extract(xml, ROOT_TAG_CAPTURE_PATTERN, 1))
+    scanned = F.when(head != F.lit(""), head).otherwise(F.regexp_extract(xml, ROOT_TAG_CAPTURE_PATTERN, 1))
+    return F.when(candidate.rlike(_START_TAG_BODY), fast).otherwise(scanned)
 
 
 def root_info(xml: Column, tag: Column | None = None) -> Column:
@@ -68,13 +85,15 @@ def root_info(xml: Column, tag: Column | None = None) -> Column:
     self_closing = tag.endswith("/>")
     prefix = F.when(qname.contains(":"), F.substring_index(qname, ":", 1)).otherwise(F.lit(""))
     local = F.substring_index(qname, ":", -1)
-    decls = F.arrays_zip(
-        F.regexp_extract_all(tag, F.lit(XMLNS_PATTERN), 1).alias("prefix"),
-        F.regexp_extract_all(tag, F.lit(XMLNS_PATTERN), 2).alias("dq"),
-        F.regexp_extract_all(tag, F.lit(XMLNS_PATTERN), 3).alias("sq"),
+    # The declaration binding the root's prefix (the default namespace when there is none), read
+    # with a pattern built for that prefix; prefixes are XML names, so only "." needs escaping.
+    binding = F.concat(
+        F.lit(r"\sxmlns"),
+        F.when(prefix == F.lit(""), F.lit("")).otherwise(F.concat(F.lit(":"), F.replace(prefix, F.lit("."), F.lit(r"\.")))),
+        F.lit(r"\s*=\s*(?:\"([^\"]*)\"|'([^']*)')"),
     )
-    bound = F.get(F.filter(decls, lambda d: d["prefix"] == prefix), 0)
-    namespace = F.nullif(F.concat(bound["dq"], bound["sq"]), F.lit(""))
+    uri = [F.call_function("regexp_extract", tag, binding, F.lit(i)) for i in (1, 2)]
+    namespace = F.nullif(F.concat(*uri), F.lit(""))
     # A self-closing root may be followed only by trailing content; otherwise the last end tag
     # must close the root. The cheap tail test settles almost every row; the full scan runs only
     # for rows that fail it.
