@@ -74,3 +74,26 @@ def test_incremental_pivot_equals_batch_pivot(spark, sf001):
     got = flows.read_pivot(spark, f"{work}/pivot").select(F.to_json("trade_msg_json").alias("j"), *cols)
     expected = documents.party_pivot(documents.convert(raw)).select(F.to_json("trade_msg_json").alias("j"), *cols)
     assert _rows(got) == _rows(expected)
+
+
+def test_pipeline_runs_continuously_on_processing_time_triggers(spark, sf001):
+    from tradeflow.streaming.pipeline import TradePipeline
+
+    records = spark.read.parquet(f"{sf001}/topic_records.parquet")
+    work = work_dir(spark, "test_continuous")
+    extra = topic.infer_envelope_schema(records.where("topic = 'trades_stream'"))
+    records.where(F.pmod("offset", F.lit(2)) == 0).write.parquet(f"{work}/records")
+    pipeline = TradePipeline(spark, f"{work}/records", f"{work}/flow", extra=extra,
+                             ingest_interval="1 second", extraction_interval="1 second", flat_lag="1 second")
+    pipeline.start()
+    try:
+        pipeline.wait_until_current()
+        records.where(F.pmod("offset", F.lit(2)) == 1).write.mode("append").parquet(f"{work}/records")
+        pipeline.wait_until_current()
+    finally:
+        pipeline.stop()
+    batch = trades.to_columns(trades.accepted(trades.extract_trades(
+        topic.landed(topic.decode_records(records.where("topic = 'trades_stream'"), extra), extra))))
+    assert _rows(pipeline.flat_table()) == _rows(batch)
+    log = pipeline.run_log.read()
+    assert log.where("state = 'SUCCEEDED'").count() >= 3

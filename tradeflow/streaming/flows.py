@@ -90,6 +90,9 @@ class Flow:
         self.interval = interval
         self.query: StreamingQuery | None = None
         self._listener: StreamingQueryListener | None = None
+        # Run records of a continuously running flow, queued by the listener and written by
+        # flush_log() from the caller's thread (a listener callback must not run Spark jobs).
+        self._pending: list[dict] = []
 
     def _writer(self):
         out = self.transform(self.source())
@@ -154,17 +157,25 @@ class Flow:
         if self._listener is not None:
             self.spark.streams.removeListener(self._listener)
             self._listener = None
+        self.flush_log()
+
+    def flush_log(self) -> None:
+        """Write the queued run records of a continuously running flow to the run log."""
+        records, self._pending = self._pending, []
+        if self.run_log and records:
+            self.run_log.append(records)
 
     def refresh(self) -> list[dict]:
         """Bring the sink up to date now and return once it has caught up."""
         if self.query is not None and self.query.isActive:
             self.query.processAllAvailable()
+            self.flush_log()
             return []
         return self.run_once()
 
 
 class _RunLogListener(StreamingQueryListener):
-    """Appends a run-log row for each completed micro-batch of a continuously running flow."""
+    """Queues a run-log row for each completed micro-batch of a continuously running flow."""
 
     def __init__(self, flow: Flow):
         self.flow = flow
@@ -178,10 +189,10 @@ class _RunLogListener(StreamingQueryListener):
             return
         stamp = _now()
         rows = p.numInputRows or 0
-        self.flow.run_log.append([
+        self.flow._pending.append(
             dict(run_id=int(time.time() * 1e6), name=self.flow.name, batch_id=p.batchId, scheduled_time=stamp,
                  completed_time=stamp, state="SUCCEEDED" if rows else "SKIPPED", input_rows=int(rows), error=None)
-        ])
+        )
 
     def onQueryIdle(self, event):
         pass

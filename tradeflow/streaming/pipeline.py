@@ -26,6 +26,9 @@ class TradePipeline:
         routes: dict[str, str] | None = None,
         max_files_per_trigger: int | None = None,
         xml_stage: stage.Stage | None = None,
+        ingest_interval: str = topic.BATCH_INTERVAL,
+        extraction_interval: str = "1 minute",
+        flat_lag: str = "1 minute",
     ):
         self.spark = spark
         self.work = work
@@ -34,11 +37,14 @@ class TradePipeline:
         self.ingest = flows.ingest_flow(
             spark, records_path, self.landing, f"{work}/checkpoints/ingest", routes, extra,
             file_glob=file_glob, max_files_per_trigger=max_files_per_trigger, run_log=self.run_log,
+            interval=ingest_interval,
         )
         self.extraction = flows.extraction_flow(
-            spark, self._raw_stream, self.messages, f"{work}/checkpoints/extract", self.run_log
+            spark, self._raw_stream, self.messages, f"{work}/checkpoints/extract", self.run_log, extraction_interval
+        )
+        self.flat = flows.flat_table_flow(
+            spark, self.messages, self.flat_path, f"{work}/checkpoints/flat", self.run_log, flat_lag
         )
-        self.flat = flows.flat_table_flow(spark, self.messages, self.flat_path, f"{work}/checkpoints/flat", self.run_log)
         # Pass the stage of an earlier run of the same pipeline so that its export is replaced.
         self.stage = xml_stage or stage.Stage(spark, self.stage_path)
 
@@ -82,6 +88,11 @@ class TradePipeline:
         for flow in (self.ingest, self.extraction, self.flat):
             flow.stop()
 
+    def wait_until_current(self) -> None:
+        """While running continuously, return once every stage has processed what is available."""
+        for flow in (self.ingest, self.extraction, self.flat):
+            flow.refresh()
+
     def raw_table(self) -> DataFrame:
         return flows.read_raw(self.spark, self.landing, self.extra)
 
