@@ -18,6 +18,8 @@ DEFAULT_CONF = {
     # thousand per batch keeps a batch near 10-100 MB.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     "spark.ui.enabled": "false",
+    # Streaming state (the incremental pivot's seen documents) kept in RocksDB rather than the heap.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
