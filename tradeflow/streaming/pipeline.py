@@ -29,6 +29,8 @@ class TradePipeline:
         ingest_interval: str = topic.BATCH_INTERVAL,
         extraction_interval: str = "1 minute",
         flat_lag: str = "1 minute",
+        source: str = "files",
+        source_options: dict | None = None,
     ):
         self.spark = spark
         self.work = work
@@ -37,7 +39,7 @@ class TradePipeline:
         self.ingest = flows.ingest_flow(
             spark, records_path, self.landing, f"{work}/checkpoints/ingest", routes, extra,
             file_glob=file_glob, max_files_per_trigger=max_files_per_trigger, run_log=self.run_log,
-            interval=ingest_interval,
+            interval=ingest_interval, source=source, source_options=source_options,
         )
         self.extraction = flows.extraction_flow(
             spark, self._raw_stream, self.messages, f"{work}/checkpoints/extract", self.run_log, extraction_interval
