@@ -97,3 +97,16 @@ def test_pipeline_runs_continuously_on_processing_time_triggers(spark, sf001):
     assert _rows(pipeline.flat_table()) == _rows(batch)
     log = pipeline.run_log.read()
     assert log.where("state = 'SUCCEEDED'").count() >= 3
+
+
+def test_idle_triggers_run_log_and_batches(spark, sf001):
+    from tradeflow.plans import ingest_jobs, trade_jobs
+
+    accepted = trades.accepted(trades.extract_trades(spark.read.parquet(f"{sf001}/raw_trades.parquet"))).count()
+    idle = [tuple(r) for r in trade_jobs.skip_idle_runs(spark, sf001).orderBy("trigger").collect()]
+    assert idle == [(1, 0, 0, accepted), (2, 0, 0, accepted), (3, 0, 0, accepted)]
+    log = trade_jobs.record_run_history(spark, sf001)
+    states = {(r.name, r.state) for r in log.collect()}
+    assert ("parse_trade_message_task", "SUCCEEDED") in states and ("trade_message_flat_refresh", "SUCCEEDED") in states
+    batches = ingest_jobs.stream_ingest_batching(spark, sf001).collect()
+    assert batches and all(0 < b.input_rows <= 10_000 for b in batches)
