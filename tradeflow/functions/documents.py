@@ -75,7 +75,12 @@ def _build_converter():
         obj = to_object(text, namespaces)
         if obj is None:
             return None
-        return json.dumps(obj, ensure_ascii=False, separators=(",", ":"))
+        try:
+            return json.dumps(obj, ensure_ascii=False, separators=(",", ":"))
+        except RecursionError:
+            # Nesting deeper than the serializer can follow: treated as not convertible, so one
+            # pathological message cannot fail the task.
+            return None
 
     return to_object, to_json_text
 
