@@ -144,3 +144,21 @@ def test_generated_documents_match_dom_version(spark):
                 assert (json.loads(r.j) if r.j is not None else None) == bf.to_document(r.trade_msg, namespaces=ns)
 
     check()
+
+
+def test_document_edge_cases_match_dom_version(spark):
+    # Small documents written for the test.
+    texts = [
+        '<?xml version="1.0"?><!-- lead --><r><a>1<!-- c -->2</a><?pi data?><b>x<c/>y</b></r>',
+        "<r>\n  <a> <![CDATA[ raw ]]> tail </a>\n  <a/>\n  <a>   </a>\n</r>",
+        '<r a="&lt;&amp;&quot;" b=\'q\'><e k="1"/></r>',
+        '<p:r xmlns:p="urn:p" xmlns:q="urn:q" q:attr="v" plain="w"><p:a q:x="1">t</p:a><a>u</a></p:r>',
+        '<!DOCTYPE r [<!ENTITY e "expanded">]><r><a>&e;</a></r>',
+        "<r/>",
+        "<r><a><b><c>deep</c></b></a><a><b/></a></r>",
+    ]
+    df = spark.createDataFrame([(t,) for t in texts], "trade_msg string")
+    for ns in (False, True):
+        rows = documents.convert(df, namespaces=ns).select("trade_msg", F.to_json("trade_msg_json").alias("j")).collect()
+        for r in rows:
+            assert (json.loads(r.j) if r.j is not None else None) == bf.to_document(r.trade_msg, namespaces=ns), r.trade_msg
