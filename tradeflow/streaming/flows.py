@@ -108,15 +108,29 @@ class Flow:
         return writer
 
     def run_once(self) -> list[dict]:
-        """Process every row available now, then stop; returns the run-log records of this trigger."""
+        """Process every row available now, then stop; returns the run-log records of this trigger.
+
+        Every micro-batch is captured through a listener (a backlog drained in capped batches can
+        take far more batches than the query keeps in its recent progress).
+        """
         scheduled = _now()
-        query = self._writer().trigger(availableNow=True).start()
+        listener = _ProgressCollector()
+        self.spark.streams.addListener(listener)
         error = None
         try:
-            query.awaitTermination()
-        except Exception as exc:  # recorded in the run log, then raised again
-            error = exc
-        records = self._records(query.recentProgress, scheduled, error)
+            query = self._writer().trigger(availableNow=True).start()
+            listener.query_id = str(query.id)
+            try:
+                query.awaitTermination()
+            except Exception as exc:  # recorded in the run log, then raised again
+                error = exc
+            if listener.query_id in listener.terminated:
+                listener.finished.set()
+            listener.finished.wait(timeout=30)
+        finally:
+            self.spark.streams.removeListener(listener)
+        progress = listener.of_query() or list(query.recentProgress)
+        records = self._records(progress, scheduled, error)
         if self.run_log:
             self.run_log.append(records)
         if error is not None:
@@ -174,6 +188,36 @@ class Flow:
         return self.run_once()
 
 
+class _ProgressCollector(StreamingQueryListener):
+    """Collects the progress of one query until it terminates."""
+
+    def __init__(self):
+        import threading
+
+        self.query_id: str | None = None
+        self.progress: list = []
+        self.terminated: set[str] = set()
+        self.finished = threading.Event()
+
+    def onQueryStarted(self, event):
+        pass
+
+    def onQueryProgress(self, event):
+        # Kept with the query id and filtered afterwards: events can arrive before the id is known.
+        self.progress.append((str(event.progress.id), event.progress))
+
+    def onQueryIdle(self, event):
+        pass
+
+    def onQueryTerminated(self, event):
+        self.terminated.add(str(event.id))
+        if self.query_id is not None and self.query_id in self.terminated:
+            self.finished.set()
+
+    def of_query(self) -> list:
+        return [p for qid, p in self.progress if qid == self.query_id]
+
+
 class _RunLogListener(StreamingQueryListener):
     """Queues a run-log row for each completed micro-batch of a continuously running flow."""
 
