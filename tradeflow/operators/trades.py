@@ -48,6 +48,22 @@ EXTRACTION_SCHEMA = (
     "_corrupt_record STRING"
 )
 
+# Narrower still, for jobs that read only the parties or only the trade identifiers.
+PARTY_SCHEMA = "party ARRAY<STRUCT<_id: STRING, partyId: ARRAY<STRING>>>, _corrupt_record STRING"
+TRADE_ID_SCHEMA = (
+    "trade ARRAY<STRUCT<tradeHeader: ARRAY<STRUCT<partyTradeIdentifier: ARRAY<STRUCT<"
+    "tradeId: ARRAY<STRUCT<_tradeIdScheme: STRING, _VALUE: STRING>>>>>>>>, "
+    "_corrupt_record STRING"
+)
+
+# The header paths read by path_texts by default.
+HEADER_PATH_SCHEMA = (
+    "header ARRAY<STRUCT<messageId: ARRAY<STRING>, sentBy: ARRAY<STRING>, creationTimestamp: ARRAY<STRING>>>, "
+    "correlationId ARRAY<STRING>, "
+    "trade ARRAY<STRUCT<tradeHeader: ARRAY<STRUCT<tradeDate: ARRAY<STRING>>>>>, "
+    "_corrupt_record STRING"
+)
+
 PARSED = "_xml"
 ROOT = "_root"
 REASON = "reason"
@@ -230,24 +246,32 @@ def flatten_trades(df: DataFrame, xml_col: str = "trade_msg", keep: list[str] |
 def party_id_map(df: DataFrame, xml_col: str = "trade_msg", keep: list[str] | None = None) -> DataFrame:
     """For qualifying messages: ``parties`` = role to partyId text, later duplicates winning.
 
-    Parties without an id attribute are skipped; an empty or missing partyId gives null.
+    Parties without an id attribute are skipped; an empty or missing partyId gives null. Only the
+    parties are parsed.
     """
     keep = list(keep or [])
-    parsed = parse_trades(df.select(*dict.fromkeys(keep + [xml_col])), xml_col)
-    parts = with_parts(parsed, xml_col, keep)
-    return parts.where(_part("status") == "ok").select(
-        *keep, entries_to_map(party_entries(_part("parties"), skip_without_id=True)).alias("parties")
+    parsed = parse_trades(df.select(*dict.fromkeys(keep + [xml_col])), xml_col, PARTY_SCHEMA)
+    checked = parsed.select(
+        *keep, F.explode(F.array(F.struct(status_column(xml_col).alias("status"), F.col(PARSED)["party"].alias("party")))).alias("_p")
+    )
+    parties = F.coalesce(F.col("_p.party"), F.array())
+    return checked.where(F.col("_p.status") == "ok").select(
+        *keep, entries_to_map(party_entries(parties, skip_without_id=True)).alias("parties")
     )
 
 
 def first_trade_id_by_scheme(df: DataFrame, xml_col: str = "trade_msg", keep: list[str] | None = None) -> DataFrame:
     """One row per (qualifying message, distinct tradeIdScheme): first trade id and occurrences.
 
-    Computed inside each row with array functions, so no shuffle is needed.
+    Computed inside each row with array functions, so no shuffle is needed; only the trade
+    identifiers are parsed.
     """
     keep = list(keep or [])
-    parts = with_parts(parse_trades(df.select(*dict.fromkeys(keep + [xml_col])), xml_col), xml_col, keep)
-    ids = _part("ids")
+    parsed = parse_trades(df.select(*dict.fromkeys(keep + [xml_col])), xml_col, TRADE_ID_SCHEMA)
+    checked = parsed.select(
+        *keep, F.explode(F.array(F.struct(status_column(xml_col).alias("status"), _identifiers("tradeId").alias("ids")))).alias("_p")
+    )
+    ids = F.col("_p.ids")
     schemes = F.array_distinct(F.transform(ids, lambda t: t["_tradeIdScheme"]))
     per_scheme = F.transform(
         schemes,
@@ -258,7 +282,7 @@ def first_trade_id_by_scheme(df: DataFrame, xml_col: str = "trade_msg", keep: li
         ),
     )
     return (
-        parts.where(_part("status") == "ok")
+        checked.where(F.col("_p.status") == "ok")
         .select(*keep, F.explode(per_scheme).alias("s"))
         .select(*keep, "s.scheme", "s.trade_id", "s.occurrences")
     )
@@ -274,14 +298,20 @@ HEADER_PATHS = {
 }
 
 
-def path_texts(df: DataFrame, paths: dict[str, tuple[str, ...]] = HEADER_PATHS, xml_col: str = "trade_msg", keep: list[str] | None = None) -> DataFrame:
+def path_texts(
+    df: DataFrame,
+    paths: dict[str, tuple[str, ...]] = HEADER_PATHS,
+    xml_col: str = "trade_msg",
+    keep: list[str] | None = None,
+    schema: str = HEADER_PATH_SCHEMA,
+) -> DataFrame:
     """Text of the first element on each path under the root, for qualifying messages only.
 
-    Paths must be covered by :data:`TRADE_SCHEMA`. Text is not trimmed; an empty element or a
-    missing path gives null.
+    Paths must be covered by ``schema`` (:data:`TRADE_SCHEMA` covers every path used here). Text is
+    not trimmed; an empty element or a missing path gives null.
     """
     keep = list(keep or [])
-    parsed = parse_trades(df.select(*dict.fromkeys(keep + [xml_col])), xml_col, TRADE_SCHEMA)
+    parsed = parse_trades(df.select(*dict.fromkeys(keep + [xml_col])), xml_col, schema)
     cols = []
     for name, steps in paths.items():
         top = F.col(PARSED)[steps[0]]
