@@ -117,19 +117,20 @@ class Flow:
         listener = _ProgressCollector()
         self.spark.streams.addListener(listener)
         error = None
+        query = None
         try:
             query = self._writer().trigger(availableNow=True).start()
             listener.query_id = str(query.id)
-            try:
-                query.awaitTermination()
-            except Exception as exc:  # recorded in the run log, then raised again
-                error = exc
-            if listener.query_id in listener.terminated:
-                listener.finished.set()
-            listener.finished.wait(timeout=30)
+            query.awaitTermination()
+        except Exception as exc:  # recorded in the run log, then raised again
+            error = exc
         finally:
+            if query is not None:
+                if listener.query_id in listener.terminated:
+                    listener.finished.set()
+                listener.finished.wait(timeout=30)
             self.spark.streams.removeListener(listener)
-        progress = listener.of_query() or list(query.recentProgress)
+        progress = listener.of_query() or (list(query.recentProgress) if query is not None else [])
         records = self._records(progress, scheduled, error)
         if self.run_log:
             self.run_log.append(records)
