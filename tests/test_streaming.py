@@ -110,3 +110,21 @@ def test_idle_triggers_run_log_and_batches(spark, sf001):
     assert ("parse_trade_message_task", "SUCCEEDED") in states and ("trade_message_flat_refresh", "SUCCEEDED") in states
     batches = ingest_jobs.stream_ingest_batching(spark, sf001).collect()
     assert batches and all(0 < b.input_rows <= 10_000 for b in batches)
+
+
+def test_failed_runs_are_logged_and_raised(spark):
+    import pytest
+
+    work = work_dir(spark, "test_failures")
+    spark.range(3).write.parquet(f"{work}/src")
+    log = flows.RunLog(spark, f"{work}/log")
+
+    def source():
+        return spark.readStream.schema("id long").parquet(f"{work}/src")
+
+    unresolved = flows.Flow(spark, "unresolved", source, lambda df: df.select(F.col("missing")), f"{work}/a", f"{work}/ca", run_log=log)
+    failing = flows.Flow(spark, "failing", source, lambda df: df.select(F.raise_error(F.lit("boom")).alias("x")), f"{work}/b", f"{work}/cb", run_log=log)
+    for flow in (unresolved, failing):
+        with pytest.raises(Exception):
+            flow.run_once()
+    assert sorted((r.name, r.state) for r in log.read().collect()) == [("failing", "FAILED"), ("unresolved", "FAILED")]
