@@ -18,16 +18,24 @@ DEFAULT_CONF = {
     # thousand per batch keeps a batch near 10-100 MB.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     "spark.ui.enabled": "false",
+    # Parquet columns hold whole messages (up to about 100 KB); 512 rows per vectorized batch keeps a
+    # reader batch near 50 MB instead of 400 MB at the default 4,096.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Streaming state (the incremental pivot's seen documents) kept in RocksDB rather than the heap.
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
 def build_session(master: str | None = None, app_name: str = "tradeflow", conf: dict | None = None) -> SparkSession:
-    """Get or create a session with :data:`DEFAULT_CONF` plus ``conf``."""
+    """Get or create a session with :data:`DEFAULT_CONF` plus ``conf``.
+
+    In local mode the driver is the only JVM, so it gets 8 GB unless ``conf`` says otherwise.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if master.startswith("local") and "spark.driver.memory" not in (conf or {}):
+            builder = builder.config("spark.driver.memory", "8g")
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
