@@ -143,3 +143,17 @@ def test_stage_replaces_its_previous_export(spark):
     assert os.listdir(local) == [os.path.basename(xml_data_out.current)] and not os.path.exists(first.replace("file:", ""))
     assert xml_data_out.read().count() == 4
     assert all(f.length > 0 for f in xml_data_out.list().collect())
+
+
+def test_stage_listing_sizes_and_checksums(spark):
+    import hashlib
+
+    flat = spark.createDataFrame(_flat_rows(), FLAT_DDL)
+    xml_data_out = stage.Stage(spark, work_dir(spark, "test_stage_list"))
+    xml_data_out.export(flat)
+    listed = xml_data_out.list().collect()
+    assert listed
+    for f in listed:
+        data = open(f.path.replace("file:", ""), "rb").read()
+        assert f.length == len(data) > 0
+        assert f.md5 == hashlib.md5(data).hexdigest()
