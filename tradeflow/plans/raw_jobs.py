@@ -127,3 +127,27 @@ SELECT name,
        max(scheduled_time) AS last_scheduled_time
 FROM runs GROUP BY name
 """
+
+
+def late_arrivals_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and partition of the raw table: rows with an envelope time, rows that landed more
+    than an hour after it, and the largest delay in seconds, to size watermarks and lags.
+
+    Delay is broker time minus envelope time; rows without an envelope time are left out.
+    """
+    raw = raw_trades(spark, data_dir, parse=False).where(F.col("timestamp").isNotNull())
+    delay = F.unix_micros(F.col("record_timestamp")) / F.lit(1e6) - F.col("timestamp")
+    return raw.groupBy(F.col("record_topic").alias("topic"), F.col("record_partition").alias("partition")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(delay > F.lit(3600.0)).alias("late_rows"),
+        F.round(F.max(delay), 3).alias("max_delay_seconds"),
+    )
+
+
+LATE_ARRIVALS_SQL = """
+SELECT record_topic AS topic, record_partition AS "partition", count(*) AS rows,
+       count(*) FILTER (WHERE epoch_us(record_timestamp) / 1e6 - "timestamp" > 3600.0) AS late_rows,
+       round(max(epoch_us(record_timestamp) / 1e6 - "timestamp"), 3) AS max_delay_seconds
+FROM raw_trades WHERE "timestamp" IS NOT NULL
+GROUP BY record_topic, record_partition
+"""
