@@ -157,3 +157,13 @@ def test_stage_listing_sizes_and_checksums(spark):
         data = open(f.path.replace("file:", ""), "rb").read()
         assert f.length == len(data) > 0
         assert f.md5 == hashlib.md5(data).hexdigest()
+
+
+def test_export_then_list_stage(spark, sf001):
+    import hashlib
+
+    listed = stage_jobs.export_then_list_stage(spark, sf001).collect()
+    assert listed and all(f.length > 0 for f in listed)
+    for f in listed:
+        data = open(f.path.replace("file:", ""), "rb").read()
+        assert f.md5 == hashlib.md5(data).hexdigest()
