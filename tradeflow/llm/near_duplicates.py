@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +22,8 @@ WIDTH = 5
 SIMILARITY = 0.8
 # At similarity 0.8 a pair shares none of 24 bands of 5 components in about 1 of 14,000 cases.
 BANDS, ROWS = 24, 5
+# Texts of similarity 0.8 differ in a tenth of their outlines' bits, and in more than this many in about 1 of 30,000 cases.
+OUTLINE_BITS, MAX_DIFFERING = 1024, 141
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -62,12 +64,11 @@ def signature(elements: np.ndarray, weights: np.ndarray, size: int = BANDS * ROW
     return winner
 
 
-def band_keys(words: np.ndarray) -> list[int]:
-    """One key per band of the text's signature; none for a text without words."""
-    found, counts = np.unique(shingles(words), return_counts=True)
-    if not len(found):
-        return []
-    rows = signature(found, counts.astype(float)).reshape(BANDS, ROWS)
+def band_keys(elements: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """One key per band of the signature of a text's shingles; none for a text without any."""
+    if not len(elements):
+        return np.empty(0, np.int64)
+    rows = signature(elements, counts.astype(float)).reshape(BANDS, ROWS)
     keys = np.arange(1, BANDS + 1, dtype=np.uint64)
     for column in rows.T:
         keys = _mixed(keys * np.uint64(0x9E3779B97F4A7C15) + column)
@@ -76,7 +77,15 @@ def band_keys(words: np.ndarray) -> list[int]:
 
 @F.pandas_udf(T.StructType().add("n", T.IntegerType()).add("bands", T.ArrayType(T.LongType())))
 def _banded(words: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame({"n": [len(np.unique(shingles(w))) for w in words], "bands": [band_keys(w) for w in words]})
+    found = [np.unique(shingles(w), return_counts=True) for w in words]
+    return pd.DataFrame({"n": [len(elements) for elements, _ in found], "bands": [band_keys(*f) for f in found]})
+
+
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def _outline(words: pd.Series) -> pd.Series:
+    """One bit of each component of a long signature, for texts compared as plain sets."""
+    found = [np.unique(shingles(w)) for w in words]
+    return pd.Series([np.packbits((signature(f, np.ones(len(f)), OUTLINE_BITS) & np.uint64(1)).astype(bool)).view(np.int64) for f in found])
 
 
 @F.pandas_udf(T.ArrayType(T.IntegerType()))
@@ -96,6 +105,13 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                   .where(shared >= SIMILARITY * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b"))
 
 
+def _placed(members: DataFrame, roots: DataFrame, order: Column) -> DataFrame:
+    """``members`` with their class ``root``, and the ``hub`` of their band (the first by ``order``) with its own."""
+    rooted = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    hubs = rooted.groupBy("band").agg(F.min(F.struct(order.alias("order"), F.col("id").alias("hub"), F.col("root").alias("hub_root"))).alias("h"))
+    return rooted.join(hubs.select("band", "h.hub", "h.hub_root"), "band")
+
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, ``class_id`` (the smallest id of its class) and ``class_size``.
 
@@ -109,20 +125,31 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
                   .select("id", "digest", "s.n", "s.bands"))
     distinct = stored(rows.groupBy("digest").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("bands").alias("bands")))
     banded = distinct.select("id", "n", F.explode("bands").alias("band"))
-    # The member with the smallest id stands for its band; the others are compared with it first.
-    hubs = (banded.groupBy("band").agg(F.min("id").alias("hub"), F.count("*").alias("members")).where("members > 1")
-            .select("band", "hub"))
-    members = stored(banded.join(hubs, "band"))
-    links = _verified(members.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), texts)
-    # What is not yet connected with its band's hub is compared with every member of another class.
-    roots = components(links)
-    placed = stored(members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-                    .join(roots.select(F.col("id").alias("hub"), F.col("root").alias("hub_root")), "hub", "left")
-                    .withColumn("hub_root", F.coalesce("hub_root", "hub")))
+    shared = banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1").select("band")
+    members = stored(banded.join(shared, "band"))
+    links, roots = None, members.select("id", F.col("id").alias("root")).limit(0)
+    # One member stands for its band and the others are compared with it, in turn the one with the
+    # smallest id and one picked by hash. That connects large classes without comparing all their pairs.
+    for order in (F.col("id"), F.xxhash64("band", "id")):
+        placed = _placed(members, roots, order)
+        near = _verified(placed.where("root <> hub_root").select(
+            F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct(), texts)
+        links = near if links is None else links.union(near)
+        roots = components(links)
+    # What is still apart from its band's class is compared with every member of another class.
+    placed = stored(_placed(members, roots, F.col("id")))
     apart = placed.where("root <> hub_root").select("band", F.col("id").alias("x"), F.col("n").alias("x_n"), F.col("root").alias("x_root"))
-    others = placed.where("id <> hub").select("band", "id", "n", "root")
-    alike_in_size = F.least("n", "x_n") >= SIMILARITY * F.greatest("n", "x_n")
-    rest = (apart.join(others, "band").where((F.col("root") != F.col("x_root")) & alike_in_size)
+    near = stored(placed.join(apart.select("band").distinct(), "band", "left_semi").join(distinct.select("id", "bands"), "id"))
+    outlined = stored(texts.join(sized(stored(near.select("id").distinct())), "id", "left_semi")
+                      .select("id", _outline(word_hashes(F.col("text"))).alias("outline"))
+                      .select("id", *(F.col("outline")[k].alias(f"o{k}") for k in range(OUTLINE_BITS // 64))))
+    outlines = [f"o{k}" for k in range(OUTLINE_BITS // 64)]
+    apart = apart.join(distinct.select(F.col("id").alias("x"), F.col("bands").alias("x_bands")), "x").join(
+        outlined.select(F.col("id").alias("x"), *(F.col(o).alias(f"x_{o}") for o in outlines)), "x")
+    differing = sum((F.bit_count(F.col(o).bitwiseXOR(F.col(f"x_{o}"))) for o in outlines), F.lit(0))
+    alike = (F.least("n", "x_n") >= SIMILARITY * F.greatest("n", "x_n")) & (differing <= MAX_DIFFERING)
+    first_shared = F.get(F.array_intersect("bands", "x_bands"), F.lit(0)) == F.col("band")  # a pair meets once
+    rest = (apart.join(near.join(outlined, "id").drop("hub", "hub_root"), "band").where((F.col("root") != F.col("x_root")) & alike & first_shared)
             .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct())
     roots = components(links.union(_verified(rest, texts)))
     classes = (distinct.select("digest", "id").join(roots, "id", "left")
