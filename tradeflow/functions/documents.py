@@ -32,7 +32,7 @@ def _build_converter():
     from xml.parsers import expat
 
     def to_object(text, namespaces=False):
-        parser = expat.ParserCreate(namespace_separator=":" if namespaces else None)
+        parser = expat.ParserCreate("utf-8", namespace_separator=":" if namespaces else None)
         # Each frame: [element object, text chunks]; the bottom frame collects the root.
         frames = [[{}, []]]
 

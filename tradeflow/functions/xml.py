@@ -186,5 +186,6 @@ def _resolve_repeated_keys(entries: Column) -> Column:
 
 
 def xml_escape(value: Column) -> Column:
-    """Escape text for use as XML element content."""
-    return F.replace(F.replace(F.replace(value, F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;")), F.lit(">"), F.lit("&gt;"))
+    """Escape text for use as XML element content; readers would turn a bare carriage return into a line feed."""
+    value = F.replace(F.replace(F.replace(value, F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;")), F.lit(">"), F.lit("&gt;"))
+    return F.replace(value, F.lit("\r"), F.lit("&#13;"))

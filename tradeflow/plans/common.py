@@ -25,17 +25,13 @@ def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TOPIC_RECORDS)
 
 
-def topic_records_file(data_dir: str) -> tuple[str, str]:
-    """(folder, file name) of the topic records, for reading them as a file stream."""
-    path = table_path(data_dir, TOPIC_RECORDS)
-    folder, name = path.rsplit("/", 1)
-    return folder, name
+def stream_path(data_dir: str, table: str) -> str:
+    """Path from which a file stream reads ``table``, whether it is stored as one file or as a folder.
 
-
-def raw_trades_file(data_dir: str) -> tuple[str, str]:
-    path = table_path(data_dir, RAW_TRADES)
-    folder, name = path.rsplit("/", 1)
-    return folder, name
+    Streams take a folder or a pattern; the braces make the table's own path a pattern.
+    """
+    folder, name = table_path(data_dir, table).rsplit("/", 1)
+    return f"{folder}/{{{name}}}"
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradeflow.functions import fpml
 from tradeflow.functions.sql import register_functions
 from tradeflow.operators import monitor, trades
-from tradeflow.plans.common import raw_trades, raw_trades_file, run_folder
+from tradeflow.plans.common import RAW_TRADES, TOPIC_RECORDS, raw_trades, run_folder, stream_path, topic_records
 from tradeflow.sources import topic
 from tradeflow.sources.tables import append_table
 from tradeflow.streaming import flows
@@ -110,11 +110,11 @@ def trades_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _build_flat_table(spark: SparkSession, data_dir: str, work: str) -> tuple[flows.Flow, flows.Flow]:
     """Extraction stream into the message table, then the derived flat table stream over it."""
-    folder, name = raw_trades_file(data_dir)
+    source = stream_path(data_dir, RAW_TRADES)
     log = flows.RunLog(spark, f"{work}/run_log")
 
     def raw_stream():
-        return spark.readStream.schema(topic.raw_schema()).option("pathGlobFilter", name).parquet(folder).select(
+        return spark.readStream.schema(topic.raw_schema()).parquet(source).select(
             *META, "trade_msg"
         )
 
@@ -175,16 +175,16 @@ def newest_flat_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flat_trades_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole flat table ranked newest trade date first; equal dates share a rank.
+    """The whole flat table sorted by trade date, newest first; equal dates share a rank.
 
-    Rows carry their rank instead of being globally sorted, so a date shared by very many rows is
-    never gathered into one task; order by ``rank`` when reading a bounded slice.
+    The other columns break ties, so a date shared by very many rows is sorted by several tasks.
     """
-    return monitor.global_rank(flat_trades(spark, data_dir), [("trade_date", True)]).select("rank", *FLAT)
+    ranked = monitor.global_rank(flat_trades(spark, data_dir), [("trade_date", True)]).select("rank", *FLAT)
+    return ranked.orderBy("rank", "murex_trade_id", "usi", *(c for c in FLAT if c not in ("trade_date", "murex_trade_id", "usi")))
 
 
 def trade_messages_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The message table ranked by its trade_date value, newest first (then murex trade id, USI)."""
+    """The message table sorted by its trade_date value, newest first (then murex trade id, USI), with ranks."""
     messages = trades.accepted(_extract(spark, data_dir)).select(
         "message",
         F.col("message")["trade_date"].alias("_d"),
@@ -192,7 +192,7 @@ def trade_messages_newest_first(spark: SparkSession, data_dir: str) -> DataFrame
         F.col("message")["usi"].alias("_u"),
     )
     ranked = monitor.global_rank(messages, [("_d", True), ("_m", False), ("_u", False)])
-    return ranked.select("rank", "message")
+    return ranked.select("rank", "message").orderBy("rank", F.to_json("message"))
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,15 +220,12 @@ def register_trade_functions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_flow_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole flow from topic records through raw, message and flat tables to an XML export."""
-    from tradeflow.plans.common import topic_records_file
     from tradeflow.plans.ingest_jobs import MAIN_TOPIC
     from tradeflow.streaming.pipeline import TradePipeline
 
     work = run_folder(spark, "trade_flow")
-    folder, name = topic_records_file(data_dir)
-    records = spark.read.schema(topic.RECORD_SCHEMA).option("pathGlobFilter", name).parquet(folder)
-    extra = topic.infer_envelope_schema(records.where(F.col("topic") == MAIN_TOPIC))
-    pipeline = TradePipeline(spark, folder, work, file_glob=name, extra=extra)
+    extra = topic.infer_envelope_schema(topic_records(spark, data_dir).where(F.col("topic") == MAIN_TOPIC))
+    pipeline = TradePipeline(spark, stream_path(data_dir, TOPIC_RECORDS), work, extra=extra)
     pipeline.catch_up()
     return pipeline.flat_table()
 

@@ -138,7 +138,7 @@ def decode_records(records: DataFrame, extra: StructType | None = None) -> DataF
     records that go to the quarantine, which also keeps ``value_text`` (invalid UTF-8 replaced).
     """
     schema = raw_schema(extra)
-    envelope_fields = StructType([f for f in schema.fields if not f.name.startswith("record_")])
+    envelope_fields = StructType([f for f in schema.fields if f.name not in METADATA_COLUMNS])
     parsed = envelope.with_parsed(with_record_metadata(records))
     return parsed.select(
         *METADATA_COLUMNS,
