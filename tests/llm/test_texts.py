@@ -61,7 +61,9 @@ def test_signatures_estimate_probability_jaccard():
     x[:200], y[100:] = a / a.sum(), b / b.sum()
     both = (x > 0) & (y > 0)
     expected = sum(1 / np.maximum(x / x[i], y / y[i]).sum() for i in np.flatnonzero(both))
-    agree = near_duplicates.signature(ids[:200], a, 4000) == near_duplicates.signature(ids[100:], b, 4000)
+    elements, text = np.concatenate([ids[:200], ids[100:]]), np.repeat([0, 1], 200)
+    first, second = near_duplicates.signatures(elements, np.concatenate([a, b]), text, 2, 4000)
+    agree = first == second
     assert abs(agree.mean() - expected) < 0.03
 
 

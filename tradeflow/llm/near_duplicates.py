@@ -22,8 +22,10 @@ WIDTH = 5
 SIMILARITY = 0.8
 # At similarity 0.8 a pair shares none of 24 bands of 5 components in about 1 of 14,000 cases.
 BANDS, ROWS = 24, 5
-# Texts of similarity 0.8 differ in a tenth of their outlines' bits, and in more than this many in about 1 of 30,000 cases.
-OUTLINE_BITS, MAX_DIFFERING = 1024, 141
+# Bits of a text's outline; each shingle flips one, so two outlines differ in at most as many bits as the sets in shingles.
+OUTLINE_BITS = 1024
+# Texts are hashed together in blocks of about this many words, which take some 100 MB.
+BLOCK_WORDS = 500_000
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -33,65 +35,105 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingles(words: np.ndarray) -> np.ndarray:
-    """Hashes of all runs of five words; a shorter text is one shingle, an empty one has none."""
-    words = np.asarray(words, np.int64).view(np.uint64)
-    width = min(WIDTH, len(words))
-    out = np.zeros(len(words) - width + 1 if width else 0, np.uint64)
-    for k in range(width):
-        out = _mixed(out * np.uint64(0x9E3779B97F4A7C15) + words[k : k + len(out)])
-    return out
+def blocks(texts: pd.Series) -> Iterator[pd.Series]:
+    """``texts`` (arrays of word hashes) in runs of about :data:`BLOCK_WORDS` words, never splitting a text."""
+    lengths = texts.map(len).to_numpy(np.int64)
+    return (block for _, block in texts.groupby((np.cumsum(lengths) - lengths) // BLOCK_WORDS))
 
 
-def signature(elements: np.ndarray, weights: np.ndarray, size: int = BANDS * ROWS) -> np.ndarray:
-    """For each component the element that arrives there first.
+def shingles(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct runs of five words of each text, as hashes in ascending order, with their counts and text's position.
+
+    A shorter text is one shingle, an empty one has none.
+    """
+    lengths = texts.map(len).to_numpy(np.int64)
+    words = np.concatenate([*texts, np.empty(0, np.int64)]).astype(np.int64).view(np.uint64)
+    text, ends = np.repeat(np.arange(len(texts)), lengths), np.cumsum(lengths)
+    left = ends[text] - np.arange(len(words))  # words from here to the text's end
+    hashes = np.zeros(len(words), np.uint64)
+    for k in range(min(WIDTH, len(words))):
+        longer = _mixed(hashes[: len(words) - k] * np.uint64(0x9E3779B97F4A7C15) + words[k:])
+        hashes[: len(longer)] = np.where(left[: len(longer)] > k, longer, hashes[: len(longer)])
+    whole = (left >= WIDTH) | (left == lengths[text])
+    hashes, text = hashes[whole], text[whole]
+    borders = np.searchsorted(text, np.arange(len(texts) + 1))
+    for start, end in zip(borders, borders[1:]):
+        hashes[start:end].sort()
+    first = np.flatnonzero(np.r_[True, (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])][: len(hashes)])
+    return hashes[first], np.diff(np.r_[first, len(hashes)]), text[first]
+
+
+def signatures(elements: np.ndarray, weights: np.ndarray, text: np.ndarray, texts: int, size: int = BANDS * ROWS) -> np.ndarray:
+    """For each text (a row) and component the element that arrives there first; ``text`` ascends.
 
     Every element arrives again and again at random components, at exponential intervals whose rate is
-    its weight. An element is done once its next arrival is later than the latest first arrival.
+    its weight. An element is done once its next arrival is later than its text's latest first arrival.
     """
-    first, winner = np.full(size, np.inf), np.zeros(size, np.uint64)
+    first, winner = np.full((texts, size), np.inf), np.zeros((texts, size), np.uint64)
     times, turn = np.zeros(len(elements)), 0
     while len(elements):
         turn += 1
         draw = _mixed(elements + np.uint64(turn * 0xD1342543DE82EF95 % 2**64))
         times = times - np.log(((draw >> np.uint64(11)).astype(float) + 0.5) / 2.0**53) / weights
-        active = np.flatnonzero(times < first.max())
-        elements, weights, times = elements[active], weights[active], times[active]
-        at = (_mixed(draw[active] ^ np.uint64(0xA0761D6478BD642F)) % np.uint64(size)).astype(np.int64)
-        np.minimum.at(first, at, times)
-        won = first[at] == times
-        winner[at[won]] = elements[won]
+        starts = np.flatnonzero(np.r_[True, text[1:] != text[:-1]])
+        latest = np.repeat(first[text[starts]].max(axis=1), np.diff(np.r_[starts, len(text)]))
+        active = np.flatnonzero(times < latest)
+        elements, weights, times, text = elements[active], weights[active], times[active], text[active]
+        at = (_mixed(draw[active] ^ np.uint64(0xA0761D6478BD642F)) % np.uint64(size)).astype(np.int64) + text * size
+        np.minimum.at(first.reshape(-1), at, times)
+        won = first.reshape(-1)[at] == times
+        winner.reshape(-1)[at[won]] = elements[won]
     return winner
 
 
-def band_keys(elements: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """One key per band of the signature of a text's shingles; none for a text without any."""
-    if not len(elements):
-        return np.empty(0, np.int64)
-    rows = signature(elements, counts.astype(float)).reshape(BANDS, ROWS)
-    keys = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for column in rows.T:
-        keys = _mixed(keys * np.uint64(0x9E3779B97F4A7C15) + column)
-    return keys.view(np.int64)
-
+@F.pandas_udf(T.StructType().add("n", T.IntegerType()).add("bands", T.ArrayType(T.LongType())).add("outline", T.ArrayType(T.LongType())))
+def _hashed(words: pd.Series) -> pd.DataFrame:
+    """The number of distinct shingles, one key per band of the signature, and the outline.
 
-@F.pandas_udf(T.StructType().add("n", T.IntegerType()).add("bands", T.ArrayType(T.LongType())))
-def _banded(words: pd.Series) -> pd.DataFrame:
-    found = [np.unique(shingles(w), return_counts=True) for w in words]
-    return pd.DataFrame({"n": [len(elements) for elements, _ in found], "bands": [band_keys(*f) for f in found]})
-
-
-@F.pandas_udf(T.ArrayType(T.LongType()))
-def _outline(words: pd.Series) -> pd.Series:
-    """One bit of each component of a long signature, for texts compared as plain sets."""
-    found = [np.unique(shingles(w)) for w in words]
-    return pd.Series([np.packbits((signature(f, np.ones(len(f)), OUTLINE_BITS) & np.uint64(1)).astype(bool)).view(np.int64) for f in found])
+    A text without words has no keys.
+    """
+    sizes, bands, outlines = [], [], []
+    for block in blocks(words):
+        elements, counts, text = shingles(block)
+        rows = signatures(elements, counts.astype(float), text, len(block)).reshape(len(block), BANDS, ROWS)
+        keys = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(block), 1))
+        for k in range(ROWS):
+            keys = _mixed(keys * np.uint64(0x9E3779B97F4A7C15) + rows[:, :, k])
+        n = np.bincount(text, minlength=len(block))
+        sizes += n.tolist()
+        bands += [row if some else row[:0] for row, some in zip(keys.view(np.int64), n)]
+        flips = np.bincount(text * OUTLINE_BITS + (elements % np.uint64(OUTLINE_BITS)).astype(np.int64), minlength=len(block) * OUTLINE_BITS)
+        outlines += list(np.packbits((flips & 1).astype(bool).reshape(len(block), OUTLINE_BITS), axis=1).view(np.int64))
+    return pd.DataFrame({"n": sizes, "bands": bands, "outline": outlines})
 
 
 @F.pandas_udf(T.ArrayType(T.IntegerType()))
 def _shingle_set(words: pd.Series) -> pd.Series:
     # 32 bits tell a text's shingles apart well enough: a chance match moves the similarity by less than a thousandth.
-    return pd.Series([np.unique((shingles(w) >> np.uint64(32)).astype(np.uint32)).view(np.int32) for w in words])
+    out = []
+    for block in blocks(words):
+        elements, _, text = shingles(block)
+        short = (elements >> np.uint64(32)).astype(np.uint32).view(np.int32)
+        out += [np.unique(part) for part in np.split(short, np.searchsorted(text, np.arange(1, len(block))))]
+    return pd.Series(out)
+
+
+def _may_match(n: str, outline: str, other_n: str, other_outline: str) -> Column:
+    """False only for texts that are less alike than :data:`SIMILARITY`, by their sizes and outlines."""
+    differing = sum((F.bit_count(F.col(outline)[k].bitwiseXOR(F.col(other_outline)[k])) for k in range(OUTLINE_BITS // 64)), F.lit(0))
+    return ((F.least(n, other_n) >= SIMILARITY * F.greatest(n, other_n))
+            & (differing * (1 + SIMILARITY) <= (F.col(n) + F.col(other_n)) * (1 - SIMILARITY) + 1e-6))
+
+
+def _sides(table: DataFrame, *columns: str) -> list[DataFrame]:
+    """``table`` by ``a`` and by ``b``, the two ids of a pair."""
+    return [table.select(F.col("id").alias(k), *(F.col(c).alias(f"{c}_{k}") for c in columns)) for k in "ab"]
+
+
+def _outlined(pairs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The pairs (a, b) that their outlines leave open."""
+    left, right = _sides(distinct, "n", "outline")
+    return pairs.join(left, "a").join(right, "b").where(_may_match("n_a", "outline_a", "n_b", "outline_b")).select("a", "b")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -99,7 +141,7 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     pairs = stored(pairs)
     ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
     sets = stored(texts.join(sized(ids), "id", "left_semi").select("id", _shingle_set(word_hashes(F.col("text"))).alias("set")))
-    left, right = (sets.select(F.col("id").alias(k), F.col("set").alias(f"set_{k}")) for k in "ab")
+    left, right = _sides(sets, "set")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return stored(pairs.join(left, "a").join(right, "b")
                   .where(shared >= SIMILARITY * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b"))
@@ -121,10 +163,10 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
     rows = stored(texts.where("text is not null").select("id", F.md5(F.col("text").cast("binary")).alias("digest"),
-                                                         _banded(word_hashes(F.col("text"))).alias("s"))
-                  .select("id", "digest", "s.n", "s.bands"))
-    distinct = stored(rows.groupBy("digest").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("bands").alias("bands")))
-    banded = distinct.select("id", "n", F.explode("bands").alias("band"))
+                                                         _hashed(word_hashes(F.col("text"))).alias("s"))
+                  .select("id", "digest", "s.*"))
+    distinct = stored(rows.groupBy("digest").agg(F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("n", "bands", "outline"))))
+    banded = distinct.select("id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1").select("band")
     members = stored(banded.join(shared, "band"))
     links, roots = None, members.select("id", F.col("id").alias("root")).limit(0)
@@ -132,24 +174,18 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     # smallest id and one picked by hash. That connects large classes without comparing all their pairs.
     for order in (F.col("id"), F.xxhash64("band", "id")):
         placed = _placed(members, roots, order)
-        near = _verified(placed.where("root <> hub_root").select(
-            F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct(), texts)
+        pairs = placed.where("root <> hub_root").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+        near = _verified(_outlined(pairs, distinct), texts)
         links = near if links is None else links.union(near)
         roots = components(links)
     # What is still apart from its band's class is compared with every member of another class.
     placed = stored(_placed(members, roots, F.col("id")))
-    apart = placed.where("root <> hub_root").select("band", F.col("id").alias("x"), F.col("n").alias("x_n"), F.col("root").alias("x_root"))
-    near = stored(placed.join(apart.select("band").distinct(), "band", "left_semi").join(distinct.select("id", "bands"), "id"))
-    outlined = stored(texts.join(sized(stored(near.select("id").distinct())), "id", "left_semi")
-                      .select("id", _outline(word_hashes(F.col("text"))).alias("outline"))
-                      .select("id", *(F.col("outline")[k].alias(f"o{k}") for k in range(OUTLINE_BITS // 64))))
-    outlines = [f"o{k}" for k in range(OUTLINE_BITS // 64)]
-    apart = apart.join(distinct.select(F.col("id").alias("x"), F.col("bands").alias("x_bands")), "x").join(
-        outlined.select(F.col("id").alias("x"), *(F.col(o).alias(f"x_{o}") for o in outlines)), "x")
-    differing = sum((F.bit_count(F.col(o).bitwiseXOR(F.col(f"x_{o}"))) for o in outlines), F.lit(0))
-    alike = (F.least("n", "x_n") >= SIMILARITY * F.greatest("n", "x_n")) & (differing <= MAX_DIFFERING)
+    apart = placed.where("root <> hub_root").select("band", F.col("id").alias("x"), F.col("root").alias("x_root"))
+    near = placed.join(apart.select("band").distinct(), "band", "left_semi").select("band", "id", "root").join(distinct.drop("digest"), "id")
+    apart = apart.join(distinct.select(F.col("id").alias("x"), *(F.col(c).alias(f"x_{c}") for c in ("n", "bands", "outline"))), "x")
     first_shared = F.get(F.array_intersect("bands", "x_bands"), F.lit(0)) == F.col("band")  # a pair meets once
-    rest = (apart.join(near.join(outlined, "id").drop("hub", "hub_root"), "band").where((F.col("root") != F.col("x_root")) & alike & first_shared)
+    rest = (apart.join(near, "band")
+            .where((F.col("root") != F.col("x_root")) & _may_match("n", "outline", "x_n", "x_outline") & first_shared)
             .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct())
     roots = components(links.union(_verified(rest, texts)))
     classes = (distinct.select("digest", "id").join(roots, "id", "left")
