@@ -120,6 +120,17 @@ def test_header_fields(spark, sf001):
         assert r.sequence_number == root.get("sequenceNumber")
 
 
+def test_path_values(spark):
+    # Made-up documents: a list, a lone element, empty and malformed text.
+    texts = ['<r><a id="x">1</a><a id="y"><b>z</b></a><c/></r>', '<r><a id="x">007</a></r>', None, "<r>"]
+    docs = documents.convert(spark.createDataFrame(list(enumerate(texts)), "n int, trade_msg string"))
+    paths = [["r", "a", 1, "@id"], ["r", "a", "#text"], ["r", "a", 1], ["r", "c"], ["r", "A"]]
+    got = {(r.n, r.path): r.value for r in documents.path_values(docs, paths, keep=["n"]).collect()}
+    assert len(got) == len(texts) * len(paths)
+    assert {k: v for k, v in got.items() if v is not None} == {
+        (0, "r/a/1/@id"): "y", (0, "r/a/1"): '{"@id":"y","b":"z"}', (1, "r/a/#text"): "007"}
+
+
 def test_namespaced_conversion_matches_dom_version(spark, odd):
     raw = spark.read.parquet(f"{odd}/raw_trades.parquet")
     rows = documents.convert(raw, namespaces=True).select("trade_msg", F.to_json("trade_msg_json").alias("j")).collect()

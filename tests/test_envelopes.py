@@ -6,6 +6,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from tradeflow.functions import envelope
 from tradeflow.sources import topic
 
 
@@ -136,3 +137,12 @@ def test_generated_envelopes_match_python(spark):
         assert got == expected
 
     check()
+
+
+def test_text_after_the_value_is_bad_json(spark):
+    # Made-up record values.
+    good = ['{"a": 1}', ' {"a": [1, 2]}\n', "[1]", "7"]
+    bad = ['{"a": 1} junk', '{"a": 1}{"a": 2}', '{"a": 1}, 2', '{"a": 1}]', "", " ", "{", None]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(good + bad)], "i int, v string")
+    parsed = envelope.with_parsed(df.select("i", F.col("v").cast("binary").alias("value")))
+    assert {r.i for r in parsed.where("_env is not null").select("i").collect()} == set(range(len(good)))

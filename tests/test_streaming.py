@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from tradeflow.operators import documents, trades
+from tradeflow.plans import trade_jobs
 from tradeflow.session import work_dir
 from tradeflow.sources import topic
 from tradeflow.streaming import flows
@@ -128,3 +130,11 @@ def test_failed_runs_are_logged_and_raised(spark):
         with pytest.raises(Exception):
             flow.run_once()
     assert sorted((r.name, r.state) for r in log.read().collect()) == [("failing", "FAILED"), ("unresolved", "FAILED")]
+
+
+def test_freshness_measures_the_lag(spark, sf001):
+    began = time.time()
+    layers = {r.layer: r for r in trade_jobs.flat_table_freshness(spark, sf001).collect()}
+    assert layers["raw"].lag_seconds == 0 and layers["raw"].rows > layers["message"].rows == layers["flat"].rows > 0
+    assert 0 < layers["message"].lag_seconds < layers["flat"].lag_seconds < time.time() - began
+    assert all(r.within_target == (r.lag_seconds <= 60) for r in layers.values())

@@ -118,17 +118,21 @@ def document(xml: Column, namespaces: bool = False) -> Column:
     return F.try_parse_json(document_json(xml, namespaces))
 
 
-def _path(*keys: str) -> str:
+def _path(*keys: str | int) -> str:
     parts = []
     for key in keys:
+        if isinstance(key, int):
+            parts.append(f"[{key}]")
+            continue
         escaped = key.replace("\\", "\\\\").replace("'", "\\'")
         parts.append(f"['{escaped}']")
     return "$" + "".join(parts)
 
 
-def doc_get(doc: Column, *keys: str, as_type: str = "string") -> Column:
+def doc_get(doc: Column, *keys: str | int, as_type: str = "string") -> Column:
     """Value at a key path of a document, cast to ``as_type``; null when any key is missing.
 
+    A whole number steps into an array, from 0.
     As text, a JSON null gives null and an object or array gives its JSON text.
     """
     return F.try_variant_get(doc, _path(*keys), as_type)

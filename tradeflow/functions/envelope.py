@@ -21,6 +21,10 @@ _INTEGRAL = ("tinyint", "smallint", "int", "bigint")
 _FRACTIONAL = ("float", "double")
 
 
+# Marks the end of a record value while it is parsed.
+_END = "end of value"
+
+
 def value_text(value: Column) -> Column:
     """The record value as text when it is valid UTF-8, else null."""
     text = value.cast("string")
@@ -28,8 +32,14 @@ def value_text(value: Column) -> Column:
 
 
 def parse_value(value: Column) -> Column:
-    """VARIANT of a record value that is UTF-8 JSON; null for tombstones, bad UTF-8 or bad JSON."""
-    return F.try_parse_json(value_text(value))
+    """VARIANT of a record value that is UTF-8 JSON; null for tombstones, bad UTF-8 or bad JSON.
+
+    Spark's parser stops at the end of the first value. Read as the first of two array elements, a value
+    with anything but white space after it is bad JSON or moves the second element.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), value_text(value), F.lit(f',"{_END}"]')))
+    alone = lambda p: F.try_variant_get(p, "$[1]", "string") == _END
+    return F.get(F.transform(F.array(pair), lambda p: F.when(alone(p), F.try_variant_get(p, "$[0]", "variant"))), 0)
 
 
 # JSON kinds by the leading word of a VARIANT schema; decimals are integral only with scale 0.

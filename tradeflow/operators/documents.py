@@ -34,6 +34,18 @@ def header_fields(docs: DataFrame, doc_col: str = "trade_msg_json", keep: list[s
     )
 
 
+def path_values(docs: DataFrame, paths: list[list[str | int]], doc_col: str = "trade_msg_json", keep: list[str] | None = None) -> DataFrame:
+    """One row per document and path: the path's keys joined by ``/`` and the text found there.
+
+    Each path lists keys from the document's top; a whole number steps into an array, from 0. An object
+    or array gives its JSON text. A null document or a step that leads nowhere gives null.
+    """
+    found = F.array(*[
+        F.struct(F.lit("/".join(map(str, path))).alias("path"), doc_get(F.col(doc_col), *path).alias("value")) for path in paths
+    ])
+    return docs.select(*(keep or []), F.explode(found).alias("_found")).select(*(keep or []), "_found.path", "_found.value")
+
+
 def parties(doc: Column) -> Column:
     """``array<variant>`` of the document's top-level party elements (a lone party counts as one)."""
     return as_list(doc_node(doc, ROOT, "party"))

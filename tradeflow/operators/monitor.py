@@ -44,37 +44,24 @@ def _at_or_before(ordering: Ordering, bound: tuple) -> Column:
 def top_ranked(df: DataFrame, ordering: Ordering, n: int, rank_col: str = "rank") -> DataFrame:
     """Rows whose rank (1 + rows strictly before them) is at most ``n``, ties included, with the rank.
 
-    One top-k pass (``TakeOrderedAndProject``, a bounded heap per task) returns the first ``2n``
-    rows, so ties at the ``n``-th row are usually all among them. Only when the tie runs to the end
-    of that window does a second pass select every row equal to the ``n``-th key, all of which rank
-    at most ``n``. Ranks of the at most ``2n`` kept rows are computed from their keys.
+    A first pass over the sort columns alone finds the first ``n`` keys (a bounded heap per task), the
+    only values that reach the driver. The rows are then filtered by the last of these keys, a condition
+    that reaches the scan, so wide columns are read for the result only. ``df`` is read twice: give it a
+    stored table rather than a costly derivation.
     """
     keys = [c for c, _ in ordering]
-    window = 2 * n
-    head = df.orderBy(*sort_columns(ordering)).limit(window).collect()
-    spark = df.sparkSession
-    schema = df.select(F.lit(1).cast("bigint").alias(rank_col), *df.columns).schema
+    narrow = df.select(*keys)
+    head = narrow.orderBy(*sort_columns(ordering)).limit(n).collect()
     if not head:
-        return spark.createDataFrame([], schema)
-
-    def key(row):
-        return tuple(row[k] for k in keys)
-
-    boundary = key(head[min(n, len(head)) - 1])
-    unfinished = len(head) == window and key(head[-1]) == boundary
-    kept = [r for r in head if not (unfinished and key(r) == boundary)]
-    ranked, previous = [], None
-    for i, row in enumerate(kept):
-        rank = ranked[-1][0] if previous is not None and key(row) == previous else i + 1
-        if rank > n:
-            break
-        ranked.append((rank, row))
-        previous = key(row)
-    out = spark.createDataFrame([(rank, *row) for rank, row in ranked], schema)
-    if unfinished:
-        ties = df.where(reduce(lambda a, b: a & b, [_equal(k, v) for k, v in zip(keys, boundary)]))
-        out = out.unionByName(ties.select(F.lit(len(ranked) + 1).cast("bigint").alias(rank_col), *df.columns))
-    return out
+        return df.select(F.lit(1).cast("bigint").alias(rank_col), *df.columns).limit(0)
+    first = df.sparkSession.createDataFrame(head, narrow.schema)
+    ranks = first.select(
+        F.rank().over(Window.orderBy(*sort_columns(ordering))).cast("bigint").alias("_rank"),
+        *[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)],
+    ).distinct()
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)])
+    near = df.where(_at_or_before(ordering, tuple(head[-1])))
+    return near.join(F.broadcast(ranks), same).select(F.col("_rank").alias(rank_col), *df.columns)
 
 
 def global_rank(df: DataFrame, ordering: Ordering, rank_col: str = "rank", partitions: int | None = None) -> DataFrame:

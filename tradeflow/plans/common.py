@@ -34,6 +34,13 @@ def stream_path(data_dir: str, table: str) -> str:
     return f"{folder}/{{{name}}}"
 
 
+def written(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """``df`` written as a table of this run of ``job`` and read back, so that later passes do not derive it again."""
+    path = f"{run_folder(spark, job)}/rows"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh working folder for one run of ``job`` (tables, stages and checkpoints it writes)."""
     return work_dir(spark, job)

@@ -55,6 +55,20 @@ def document_header_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.header_fields(_documents(spark, data_dir), keep=META)
 
 
+# Identifiers, trade date and second leg of a trade report, as key paths of its document.
+REPORT_PATHS = [
+    ["eventActivityReport", "header", "messageId", "#text"],
+    ["eventActivityReport", "correlationId"],
+    ["eventActivityReport", "trade", "tradeHeader", "tradeDate"],
+    ["eventActivityReport", "trade", "swap", "swapStream", 1, "@id"],
+]
+
+
+def document_path_values(spark: SparkSession, data_dir: str, paths: list[list[str | int]] = REPORT_PATHS) -> DataFrame:
+    """Text at each of ``paths`` in every converted document, one row per document and path."""
+    return documents.path_values(_documents(spark, data_dir), paths, keep=META)
+
+
 def flatten_document_parties(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per party element of each document, with the document's message id."""
     return documents.flatten_parties(_documents(spark, data_dir))

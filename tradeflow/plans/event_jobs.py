@@ -9,7 +9,7 @@ from tradeflow.functions import fpml
 from tradeflow.functions.render import event_epoch_seconds, render_event_messages
 from tradeflow.operators import monitor, trades
 from tradeflow.operators.partitioning import spread
-from tradeflow.plans.common import EVENTS
+from tradeflow.plans.common import EVENTS, written
 from tradeflow.sources import topic
 from tradeflow.sources.tables import read_table
 
@@ -44,7 +44,7 @@ def newest_trades_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events rendered, wrapped, decoded and extracted; the 100 newest trades by trade date."""
     values = event_envelopes(events(spark, data_dir))
     decoded = values.select(*topic.envelope.decode_columns(topic.envelope.parse_value(F.col("value"))))
-    flat = trades.flatten_trades(decoded)
+    flat = written(spark, trades.flatten_trades(decoded), "newest_trades_from_events")
     return monitor.top_ranked(flat, [("trade_date", True), ("murex_trade_id", False)], 100).select("rank", *FLAT)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradeflow.functions import fpml
 from tradeflow.functions.sql import register_functions
 from tradeflow.operators import monitor, trades
-from tradeflow.plans.common import RAW_TRADES, TOPIC_RECORDS, raw_trades, run_folder, stream_path, topic_records
+from tradeflow.plans.common import RAW_TRADES, TOPIC_RECORDS, raw_trades, run_folder, stream_path, topic_records, written
 from tradeflow.sources import topic
 from tradeflow.sources.tables import append_table
 from tradeflow.streaming import flows
@@ -153,25 +153,40 @@ def skip_idle_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "trigger int, input_rows bigint, rows_appended bigint, table_rows bigint")
 
 
+# The flat table should follow the raw table within this many seconds.
+TARGET_LAG_SECONDS = 60.0
+
+
 def flat_table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the flat table lags the raw table after a refresh: per layer, rows and newest times."""
+    """How far the message and flat tables lag behind the raw table, from the run log of a refresh.
+
+    Per layer: its rows, ``lag_seconds`` from the start of the run that picked up the raw rows to the
+    moment the layer held them, and whether that is within :data:`TARGET_LAG_SECONDS`.
+    """
     work = run_folder(spark, "freshness")
-    _build_flat_table(spark, data_dir, work)
-    raw = raw_trades(spark, data_dir, parse=False)
-    messages = flows.read_messages(spark, f"{work}/messages")
-    flat = flows.read_flat(spark, f"{work}/flat")
-    return (
-        raw.agg(F.lit("raw").alias("layer"), F.count(F.lit(1)).alias("rows"), F.max("record_timestamp").cast("string").alias("newest"))
-        .unionByName(messages.agg(F.lit("message").alias("layer"), F.count(F.lit(1)).alias("rows"),
-                                  F.max(F.col("message")["trade_date"]).alias("newest")))
-        .unionByName(flat.agg(F.lit("flat").alias("layer"), F.count(F.lit(1)).alias("rows"), F.max("trade_date").alias("newest")))
+    extraction, flat = _build_flat_table(spark, data_dir, work)
+    runs = flows.RunLog(spark, f"{work}/run_log").read()
+    times = runs.agg(
+        F.min(F.when(F.col("name") == extraction.name, F.col("scheduled_time"))).alias("started"),
+        *[F.max(F.when(F.col("name") == flow.name, F.col("completed_time"))).alias(layer)
+          for layer, flow in (("message", extraction), ("flat", flat))],
     )
+    lags = times.select(F.expr("stack(3, 'raw', started, 'message', message, 'flat', flat) as (layer, held)"), "started").select(
+        "layer", ((F.unix_micros("held") - F.unix_micros("started")) / F.lit(1e6)).alias("lag_seconds"))
+    rows = monitor.row_counts({
+        "raw": raw_trades(spark, data_dir, parse=False),
+        "message": flows.read_messages(spark, f"{work}/messages"),
+        "flat": flows.read_flat(spark, f"{work}/flat"),
+    })
+    return rows.join(lags, "layer").select(
+        "layer", F.col("row_count").alias("rows"), "lag_seconds", (F.col("lag_seconds") <= TARGET_LAG_SECONDS).alias("within_target"))
 
 
 def newest_flat_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 newest flat trades by trade date, then murex trade id and USI, ties sharing a rank."""
     ordering = [("trade_date", True), ("murex_trade_id", False), ("usi", False)]
-    return monitor.top_ranked(flat_trades(spark, data_dir), ordering, 100).select("rank", *FLAT)
+    flat = written(spark, flat_trades(spark, data_dir), "newest_flat_trades")
+    return monitor.top_ranked(flat, ordering, 100).select("rank", *FLAT)
 
 
 def flat_trades_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +194,8 @@ def flat_trades_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The other columns break ties, so a date shared by very many rows is sorted by several tasks.
     """
-    ranked = monitor.global_rank(flat_trades(spark, data_dir), [("trade_date", True)]).select("rank", *FLAT)
+    flat = written(spark, flat_trades(spark, data_dir), "flat_trades_newest_first")
+    ranked = monitor.global_rank(flat, [("trade_date", True)]).select("rank", *FLAT)
     return ranked.orderBy("rank", "murex_trade_id", "usi", *(c for c in FLAT if c not in ("trade_date", "murex_trade_id", "usi")))
 
 
@@ -191,6 +207,7 @@ def trade_messages_newest_first(spark: SparkSession, data_dir: str) -> DataFrame
         F.col("message")["murex_trade_id"].alias("_m"),
         F.col("message")["usi"].alias("_u"),
     )
+    messages = written(spark, messages, "trade_messages_newest_first")
     ranked = monitor.global_rank(messages, [("_d", True), ("_m", False), ("_u", False)])
     return ranked.select("rank", "message").orderBy("rank", F.to_json("message"))
 
