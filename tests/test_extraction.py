@@ -153,3 +153,17 @@ def test_layer_counts_add_up(spark, sf001):
     rejected = trade_jobs.quarantine_unparseable_messages(spark, sf001).count()
     assert counts["flat"] == counts["message"]
     assert counts["message"] + rejected == counts["raw"]
+
+
+def test_elements_of_other_namespaces_are_ignored(spark):
+    # Made-up messages: a party and a header of another namespace come first.
+    own = "http://www.fpml.org/FpML-5/reporting"
+    plain = (f'<eventActivityReport xmlns="{own}" xmlns:x="urn:other"><x:header><x:messageId>no</x:messageId></x:header>'
+             '<header><x:messageId>no</x:messageId><messageId>yes</messageId></header>'
+             '<party id="party1"><partyId>A</partyId></party><x:party id="party1"><x:partyId>B</x:partyId></x:party></eventActivityReport>')
+    prefixed = (f'<f:eventActivityReport xmlns:f="{own}" xmlns:x="urn:other"><header><messageId>no</messageId></header>'
+                '<f:header><x:messageId>no</x:messageId><f:messageId>yes</f:messageId></f:header>'
+                '<f:party id="party1"><f:partyId>A</f:partyId></f:party><party id="party1"><partyId>B</partyId></party></f:eventActivityReport>')
+    df = spark.createDataFrame([(0, plain), (1, prefixed)], "i int, trade_msg string")
+    assert {r.message_id for r in trades.path_texts(df, keep=["i"]).collect()} == {"yes"}
+    assert [r.parties for r in trades.party_id_map(df, keep=["i"]).collect()] == [{"party1": "A"}] * 2

@@ -112,6 +112,22 @@ def root_info(xml: Column, tag: Column | None = None) -> Column:
     )
 
 
+def _without_foreign_names(xml: Column) -> Column:
+    """XML text in which no element of another prefix than the root's can pass for one of the root's namespace.
+
+    ``from_xml`` drops prefixes. Here ``x:name`` becomes ``x.name``, and under a prefixed root ``name`` becomes
+    ``_.name``. Messages without prefixed elements, the usual case, stay as they are. So do those that bind
+    the root's namespace twice or hold CDATA, whose text must not change.
+    """
+    root = root_info(xml)
+    prefix = F.concat(F.lit(r"(?!\Q"), root["prefix"], F.lit(r":\E)"))
+    others = F.regexp_replace(xml, F.concat(F.lit("(</?)"), prefix, F.lit(r"([A-Za-z_][^\s/>:]*):")), F.lit("$1$2."))
+    plain = F.regexp_replace(others, r"(</?)([A-Za-z_][^\s/>:]*)(?=[\s/>])", "$1_.$2")
+    renamed = F.when(root["prefix"] == "", others).otherwise(plain)
+    bound_once = F.length(xml) - F.length(F.replace(xml, root["namespace"], F.lit(""))) == F.length(root["namespace"])
+    return F.when(xml.rlike(r"<[A-Za-z_][^\s/>:]*:") & ~xml.contains("<![CDATA[") & bound_once, renamed).otherwise(xml)
+
+
 def parse_once(df, xml_col: str, schema: str, alias: str = "_xml", options: dict | None = None, root: str | None = None):
     """Add ``alias`` = ``from_xml(xml_col, schema)`` as a column that is computed once per row.
 
@@ -123,7 +139,7 @@ def parse_once(df, xml_col: str, schema: str, alias: str = "_xml", options: dict
     opts = dict(EXACT_TEXT_OPTIONS)
     if options:
         opts.update(options)
-    parsed = F.from_xml(F.col(xml_col), schema, opts)
+    parsed = F.from_xml(_without_foreign_names(F.col(xml_col)), schema, opts)
     if root is None:
         return df.select("*", F.explode(F.array(parsed)).alias(alias))
     once = F.explode(F.array(F.struct(parsed.alias("p"), root_tag(F.col(xml_col)).alias("t")))).alias("_once")
