@@ -125,7 +125,7 @@ def _without_foreign_names(xml: Column) -> Column:
     plain = F.regexp_replace(others, r"(</?)([A-Za-z_][^\s/>:]*)(?=[\s/>])", "$1_.$2")
     renamed = F.when(root["prefix"] == "", others).otherwise(plain)
     bound_once = F.length(xml) - F.length(F.replace(xml, root["namespace"], F.lit(""))) == F.length(root["namespace"])
-    return F.when(xml.rlike(r"<[A-Za-z_][^\s/>:]*:") & ~xml.contains("<![CDATA[") & bound_once, renamed).otherwise(xml)
+    return F.when(xml.contains("xmlns:") & xml.rlike(r"<[A-Za-z_][^\s/>:]*:") & ~xml.contains("<![CDATA[") & bound_once, renamed).otherwise(xml)
 
 
 def parse_once(df, xml_col: str, schema: str, alias: str = "_xml", options: dict | None = None, root: str | None = None):
