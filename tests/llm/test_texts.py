@@ -85,6 +85,21 @@ def test_repeated_passages_leave_their_first_copy(spark):
     assert line_dedup.remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_short_passages_go_between_differing_neighbours(spark):
+    rng = random.Random(17)
+    line = lambda n=12: " ".join(words(rng, n))
+    passages = [[line(60)], [line(), line()], [line(), "", line()], [line(), line(), line()]]
+    texts = ["\n".join(x for p in passages for x in [line(), *p, line()]) for _ in range(12)]
+    texts += ["\n".join(["again", "again", "again", line()]), "\n".join([line(), passages[1][0], line()])]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    out = {r.doc_id: r for r in line_dedup.remove_repeated_passages(docs).collect()}
+    shared = {x for p in passages for x in p if x}
+    assert out[0].text == texts[0]
+    for i in range(1, 12):
+        assert out[i].text.split("\n") == [x for x in texts[i].split("\n") if x and x not in shared]
+    assert all((out[i].text, out[i].n_removed) == (texts[i], 0) for i in (12, 13))
+
+
 def test_wavelet_matrix_answers_like_the_sequence():
     rng = np.random.default_rng(8)
     for n in (0, 1, 8, 513, 3000):

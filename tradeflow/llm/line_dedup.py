@@ -1,15 +1,16 @@
-"""Removal of multi-line passages that repeat across documents.
+"""Removal of passages that repeat across documents.
 
 A rolling hash over the lines' hashes decides where a document is cut into chunks, so equal passages
-are cut alike wherever they stand. Of every chunk of two or more lines that occurs again, the first
-copy stays; a later one goes only after its bytes were compared with the first.
+are mostly cut alike wherever they stand. Passages whose borders fall inside a chunk are found by every
+two neighbouring lines and every long line. Of what occurs again, the first copy stays; a later one goes
+only after its bytes were compared with the first.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -19,49 +20,89 @@ from pyspark.sql import types as T
 from tradeflow.llm.common import read, sized, stored
 
 MIN_LINES = 2
+# A line of this many words is a passage by itself.
+LONG_LINE = 50
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
 
+def _hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.rstrip("\r\n").encode("utf-8", "surrogatepass"))
+
+
+def _borders(lines: list[str]) -> list[int]:
+    """Where chunks begin and end: after each line whose rolling hash (over itself and the line before) is
+    smaller than its neighbours', which makes chunks of two lines or more, three on average."""
+    own = [_hash(line) for line in lines]
+    rolling = [(a * _MULTIPLIER + b) % 2**64 for a, b in zip([0, *own], own)]
+    return [0, *(i + 1 for i in range(1, len(lines) - 1) if rolling[i - 1] > rolling[i] <= rolling[i + 1]), len(lines)]
+
+
 def chunks(text: str) -> list[str]:
-    """``text`` cut at line ends chosen by content; the chunks joined give the text back.
+    """``text`` cut at line ends chosen by content; the chunks joined give the text back."""
+    lines = text.splitlines(keepends=True)
+    borders = _borders(lines)
+    return ["".join(lines[a:b]) for a, b in zip(borders, borders[1:])]
+
+
+def passages(lines: list[str]) -> dict[tuple[int, int], int]:
+    """What is removed when it repeats, as (first line, key) with the line after its end.
 
-    A cut follows each line whose rolling hash (over itself and the line before) is smaller than its
-    neighbours', which makes chunks of two lines or more, three on average.
+    These are the chunks of two or more lines with text, every two neighbouring lines with text (and the
+    blank ones between) and every line of :data:`LONG_LINE` words. The key is a hash of the text without
+    its final line break, which a text's last line lacks.
     """
-    lines = text.splitlines(keepends=True)
-    own = [xxhash.xxh3_64_intdigest(line.rstrip("\r\n").encode("utf-8", "surrogatepass")) for line in lines]
-    rolling = [(a * _MULTIPLIER + b) % 2**64 for a, b in zip([0, *own], own)]
-    cuts = [i + 1 for i in range(1, len(lines) - 1) if rolling[i - 1] > rolling[i] <= rolling[i + 1]]
-    return ["".join(lines[a:b]) for a, b in zip([0, *cuts], [*cuts, len(lines)])]
+    worded = [i for i, line in enumerate(lines) if not line.isspace()]
+    borders = _borders(lines)
+    spans = [(i, i + 1) for i in worded if len(lines[i]) >= 2 * LONG_LINE - 1 and len(lines[i].split()) >= LONG_LINE]
+    spans += [(i, k + 1) for i, k in zip(worded, worded[1:])]
+    spans += [(a, b) for a, b in zip(borders, borders[1:]) if bisect_left(worded, b) - bisect_left(worded, a) >= MIN_LINES]
+    return {(a, _signed(_hash("".join(lines[a:b])))): b for a, b in spans}
 
 
-def repeatable(chunk: str) -> bool:
-    """Whether a chunk has enough lines with text to be removed when it repeats."""
-    return sum(not line.isspace() for line in chunk.splitlines()) >= MIN_LINES
+def _signed(key: int) -> int:
+    return key - 2**64 if key >= 2**63 else key
 
 
-def _key(chunk: str) -> int:
-    """Hash of a chunk without its final line break, which a text's last line lacks."""
-    return int(np.uint64(xxhash.xxh3_64_intdigest(chunk.rstrip("\r\n").encode("utf-8", "surrogatepass"))).view(np.int64))
+_PLACE = T.StructType().add("no", T.IntegerType()).add("key", T.LongType())
+_PLACES = T.ArrayType(_PLACE)
+_COPIES = T.ArrayType(T.StructType([*_PLACE.fields]).add("original", T.BooleanType()).add("passage", T.StringType()))
 
 
-_CHUNK = T.StructType().add("no", T.IntegerType()).add("key", T.LongType())
+def _listed(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for texts in parts:
+        yield pd.Series([[{"no": no, "key": key} for no, key in passages(t.splitlines(keepends=True))] if t else [] for t in texts], dtype=object)
 
 
-def _listed(with_text: bool):
-    def listed(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for series in texts:
-            yield pd.Series([
-                [{"no": i, "key": _key(c)} | ({"chunk": c.rstrip("\r\n")} if with_text else {}) for i, c in enumerate(chunks(t)) if repeatable(c)]
-                if t else [] for t in series], dtype=object)
+def _copies(text: str, places: list[dict]) -> list[dict]:
+    """The first copies among ``places``, and as few of the later copies as cover the same lines, with their text.
 
-    fields = T.StructType(_CHUNK.fields + [T.StructField("chunk", T.StringType())]) if with_text else _CHUNK
-    return F.pandas_udf(listed, T.ArrayType(fields))
+    A later copy that overlaps its own first one, as in a run of equal lines, is none.
+    """
+    lines = text.splitlines(keepends=True)
+    ends = passages(lines)
+    known = [(p["no"], ends[p["no"], p["key"]], p["key"], p["original"]) for p in places if (p["no"], p["key"]) in ends]
+    first = {key: end for _, end, key, original in known if original}
+    cover: list[tuple] = []
+    for place in sorted((p for p in known if not p[3] and p[0] >= first.get(p[2], 0)), key=lambda p: (p[0], -p[1])):
+        if cover and place[1] <= cover[-1][1]:
+            continue
+        if len(cover) > 1 and place[0] <= cover[-2][1]:
+            cover.pop()
+        cover.append(place)
+    return [{"no": a, "key": key, "original": original, "passage": "".join(lines[a:b]).rstrip("\r\n")}
+            for a, b, key, original in [*(p for p in known if p[3]), *cover]]
+
+
+def _with_text(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    for texts, places in parts:
+        yield pd.Series([_copies(t, p) for t, p in zip(texts, places)], dtype=object)
 
 
 def _remaining(text: str, removed: list[dict]) -> str:
-    gone = {(r["no"], r["key"]) for r in removed}
-    return "".join(c for i, c in enumerate(chunks(text)) if (i, _key(c)) not in gone)
+    lines = text.splitlines(keepends=True)
+    ends = passages(lines)
+    gone = {i for r in removed for i in range(r["no"], ends.get((r["no"], r["key"]), 0))}
+    return "".join(line for i, line in enumerate(lines) if i not in gone)
 
 
 def _without(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -70,27 +111,29 @@ def _without(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with repeated chunks cut out of the text and ``n_removed`` chunks counted.
+    """``docs`` with repeated passages cut out of the text and ``n_removed`` pieces counted.
 
-    The copy with the smallest (id, position) stays. Texts without a repeated chunk, null and empty
+    The copy with the smallest (id, position) stays. Texts without a repeated passage, null and empty
     texts are unchanged; a text of which nothing is left is empty. Rows that are equal in id and text
     count as one document. Other columns are kept; one named ``n_removed`` is replaced.
     """
-    row = [F.col(id_col).alias("id"), F.col(text_col).alias("text")]
-    positions = stored(docs.select(*row).select("id", F.inline(_listed(False)(F.col("text")))))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    positions = stored(texts.select("id", F.inline(F.pandas_udf(_listed, _PLACES)(F.col("text")))))
     first = (positions.groupBy("key").agg(F.min(F.struct("id", "no")).alias("first"), F.max(F.struct("id", "no")).alias("last"))
              .where(F.col("first") != F.col("last")).select("key", "first"))
-    found = stored(docs.select(*row).select("id", F.inline(_listed(True)(F.col("text")))).join(sized(stored(first)), "key")
-                   .withColumn("original", F.struct("id", "no") == F.col("first")))
-    originals = found.where("original").select("key", F.col("chunk").alias("original_chunk")).distinct()
-    gone = stored(found.where("not original").join(originals, "key").where("chunk = original_chunk")
+    places = stored(positions.join(sized(stored(first)), "key")
+                    .groupBy("id").agg(F.collect_set(F.struct("no", "key", (F.struct("id", "no") == F.col("first")).alias("original"))).alias("places")))
+    found = stored(texts.where("text is not null").join(places, "id")
+                   .select("id", F.inline(F.pandas_udf(_with_text, _COPIES)(F.col("text"), F.col("places")))))
+    originals = found.where("original").select("key", F.col("passage").alias("original_passage")).distinct()
+    gone = stored(found.where("not original").join(originals, "key").where("passage = original_passage")
                   .groupBy("id").agg(F.collect_set(F.struct("no", "key")).alias("_gone"))
                   .select(F.col("id").alias("_id"), "_gone"))
     edited = F.pandas_udf(_without, T.StringType())
     has = F.col("_gone").isNotNull()
     joined = docs.drop("n_removed").join(sized(gone, 100_000), F.col(id_col).eqNullSafe(F.col("_id")), "left")
     # Only texts with something to remove travel to Python.
-    return (joined.withColumn("_edited", edited(F.when(has, F.col(text_col)), F.coalesce("_gone", F.array().cast(T.ArrayType(_CHUNK)))))
+    return (joined.withColumn("_edited", edited(F.when(has, F.col(text_col)), F.coalesce("_gone", F.array().cast(_PLACES))))
             .withColumn(text_col, F.when(has, F.col("_edited")).otherwise(F.col(text_col)))
             .withColumn("n_removed", F.coalesce(F.size("_gone"), F.lit(0))).drop("_id", "_gone", "_edited"))
 
