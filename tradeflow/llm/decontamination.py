@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tradeflow.llm.common import bound, read, sized, stored, word_hashes
 
-# Seeds are three pairs of words; each mask gives the places of the pairs in the window.
-MASKS = [(0, 3, 6), (0, 4, 7)]
-SPAN = 9
-# Documents are probed at every second word and items at every word: equal runs of SPAN + 1 words always meet.
-STRIDE = 2
+# Places of the hashed words in a window. Every overlap that EQUAL_SHARE accepts has all words of one of these
+# masks in place somewhere, whichever words are replaced.
+MASKS = [(0, 1, 2, 3), (0, 1, 3, 4)]
+# Shorter items have to be found word for word.
+LEAST_WORDS = 9
 # An overlap is a stretch of this many words (or the whole item, if shorter) of which this share is equal.
 STRETCH = 20
 EQUAL_SHARE = 0.8
@@ -25,27 +25,20 @@ def _row_key(id_col: str, text_col: str) -> Column:
     return F.xxhash64(F.col(id_col), F.col(text_col))
 
 
-def seeds(words: Column, stride: int) -> Column:
-    """Seeds of a word-hash array as (mask, place, seed) hashes laid mask after mask, null where a window passes the end."""
+def seeds(words: Column, masks: list[tuple[int, ...]]) -> Column:
+    """Seeds of a word-hash array at every word, laid mask after mask, null where a window passes the end."""
 
-    def of_mask(pairs: Column, m: int) -> Column:
-        starts = F.sequence(F.lit(0), F.greatest(F.size(pairs) - 1, F.lit(0)), F.lit(stride))
-        return F.transform(starts, lambda i: F.when(
-            F.get(pairs, i + MASKS[m][-1]).isNotNull(), F.xxhash64(F.lit(m), *(F.get(pairs, i + k) for k in MASKS[m]))))
+    def of_mask(w: Column, mask: tuple[int, ...]) -> Column:
+        return F.transform(w, lambda _, i: F.when(i + mask[-1] < F.size(w), F.xxhash64(*(F.get(w, i + k) for k in mask))))
 
-    def hashed(pairs: Column) -> Column:
-        return F.concat(*(of_mask(pairs, m) for m in range(len(MASKS))))
+    return bound(words, lambda w: F.concat(*(of_mask(w, mask) for mask in masks)))
 
-    return bound(bound(words, lambda w: F.zip_with(w, F.slice(w, 2, F.greatest(F.size(w), F.lit(1))),
-                                                   lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))), hashed)
 
-
-def _placed_seeds(rows: DataFrame, key: str, stride: int, place: str) -> DataFrame:
+def _placed_seeds(rows: DataFrame, key: str, masks: list[tuple[int, ...]], place: str) -> DataFrame:
     """One row per seed: ``key``, ``place`` (index of its first word) and ``seed``."""
-    listed = rows.select(key, seeds(F.col("words"), stride).alias("seeds"))
-    per_mask = F.col("n") / len(MASKS)
-    return (listed.select(key, F.size("seeds").alias("n"), F.posexplode("seeds").alias("at", "seed")).where("seed is not null")
-            .select(key, (F.col("at") % per_mask * stride).cast("int").alias(place), "seed"))
+    listed = rows.select(key, seeds(F.col("words"), masks).alias("seeds"))
+    return (listed.select(key, (F.size("seeds") / len(masks)).alias("n"), F.posexplode("seeds").alias("at", "seed")).where("seed is not null")
+            .select(key, (F.col("at") % F.col("n")).cast("int").alias(place), "seed"))
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -53,14 +46,20 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, id_col: str =
     """One row per document and benchmark item that it contains: ``row_key``, id, item, ``equal_words``.
 
     Words are compared without regard to case and punctuation. ``equal_words`` counts the item's words
-    found in place. Items under :data:`SPAN` words are too short to tell from chance and match nothing,
-    as do null texts. Repeated items are reported once per item id.
+    found in place. Items under :data:`LEAST_WORDS` words match only word for word; null texts and items
+    without words match nothing. Repeated items are reported once per item id.
     """
     items = stored(benchmark.select(F.col(item_col).alias("item"), word_hashes(F.col(item_text_col)).alias("words"))
-                   .where(F.size("words") >= SPAN).withColumn("item_key", F.xxhash64("item", "words")).dropDuplicates(["item_key"]))
-    probes = stored(_placed_seeds(items, "item_key", 1, "item_place"))
+                   .where(F.size("words") > 0).withColumn("item_key", F.xxhash64("item", "words")).dropDuplicates(["item_key"]))
+    size = F.size("words")
+    short = [r.n for r in items.where(size < LEAST_WORDS).select(size.alias("n")).distinct().collect()]
+    probes = _placed_seeds(items.where(size >= LEAST_WORDS), "item_key", MASKS, "item_place")
+    for n in short:
+        probes = probes.union(_placed_seeds(items.where(size == n), "item_key", [tuple(range(n))], "item_place"))
+    probes = stored(probes)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), _row_key(id_col, text_col).alias("row_key"))
-    hits = (_placed_seeds(texts.select("row_key", word_hashes(F.col("text")).alias("words")), "row_key", STRIDE, "place")
+    hits = (_placed_seeds(texts.select("row_key", word_hashes(F.col("text")).alias("words")), "row_key",
+                          [*MASKS, *(tuple(range(n)) for n in short)], "place")
             .join(sized(probes), "seed")
             .select("row_key", "item_key", (F.col("place") - F.col("item_place")).alias("shift")).distinct())
     # A repeated alignment of one item is checked with the others of its document, so each text is split once.
@@ -71,9 +70,10 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, id_col: str =
     def overlap(words: Column, item: Column, shift: Column) -> Column:
         equal = F.transform(item, lambda w, i: F.coalesce(F.get(words, i + shift) == w, F.lit(False)))
         width = F.least(F.lit(STRETCH), F.size(item))
+        needed = F.when(width < LEAST_WORDS, width).otherwise(EQUAL_SHARE * width)
         return bound(equal, lambda e: F.when(
             F.exists(F.sequence(F.lit(1), F.size(item) - width + 1),
-                     lambda i: F.size(F.filter(F.slice(e, i, width), lambda x: x)) >= EQUAL_SHARE * width),
+                     lambda i: F.size(F.filter(F.slice(e, i, width), lambda x: x)) >= needed),
             F.size(F.filter(e, lambda x: x))))
 
     checked = bound(F.col("doc_words"), lambda words: F.array_max(F.transform(F.col("shifts"), lambda s: overlap(words, F.col("words"), s))))
