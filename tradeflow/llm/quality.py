@@ -17,10 +17,12 @@ BREAK_CHARACTERS = "\x20\x09\x0a\x0b\x0c\x0d"
 SYMBOLS = "#*$%&|<>"
 CAPITAL_RUN = r"\p{Lu}{3,}"
 
-# Measure: the least spread that is assumed around its median, so that a group of nearly equal
-# documents does not reject small deviations.
-SPREADS = {"word_length": 0.5, "symbol_share": 0.02, "capital_share": 0.04, "repeat_share": 0.05, "line_repeat_share": 0.1}
-REACH = 5.0
+# Measure: the least distance from the median to a limit. It spares a few stray symbols, capitals or lines
+# and one repeated phrase where nearly all documents of a group have none.
+FLOORS = {"word_length": 0.5, "symbol_share": 0.02, "capital_share": 0.02, "repeat_share": 0.05, "line_repeat_share": 0.1}
+# Limits lie this many times as far from the median as the lowest and highest tenth of the documents begin.
+REACH = 4.0
+TENTHS = (0.1, 0.5, 0.9)
 MIN_GROUP = 200
 SKETCH_K = 400
 
@@ -90,12 +92,12 @@ def thresholds(rows: DataFrame) -> DataFrame:
     """Lowest and highest accepted value of each measure per (lang, source), one row per group.
 
     Limits are the median plus and minus :data:`REACH` times the distance between median and upper
-    (lower) quartile. Groups under :data:`MIN_GROUP` documents take the limits of their language, or
+    (lower) decile, at least :data:`FLOORS`. Groups under :data:`MIN_GROUP` documents take the limits of their language, or
     of the whole corpus when that is small too; all come from merged sketches. Documents that fail
     the base rules are left out. Null languages and sources form groups of their own.
     """
     m = lambda name: F.col(f"m.{name}")
-    names = list(SPREADS)
+    names = list(FLOORS)
     sketches = stored(rows.where(~_base_failed(m)).select("lang", "source", *(c.alias(k) for k, c in _shares(m).items()))
                       .groupBy("lang", "source")
                       .agg(F.count("*").alias("n"), *(F.kll_sketch_agg_double(k, SKETCH_K).alias(k) for k in names)))
@@ -103,10 +105,10 @@ def thresholds(rows: DataFrame) -> DataFrame:
 
     def limits(sketch: DataFrame, name: str, *by: str) -> DataFrame:
         columns = []
-        for k, spread in SPREADS.items():
-            low, middle, high = (F.kll_sketch_get_quantile_double(k, F.lit(q)) for q in (0.25, 0.5, 0.75))
-            columns.append(F.struct((middle - REACH * F.greatest(middle - low, F.lit(spread))).alias("low"),
-                                    (middle + REACH * F.greatest(high - middle, F.lit(spread))).alias("high")).alias(k))
+        for k, floor in FLOORS.items():
+            low, middle, high = (F.kll_sketch_get_quantile_double(k, F.lit(q)) for q in TENTHS)
+            columns.append(F.struct((middle - F.greatest(REACH * (middle - low), F.lit(floor))).alias("low"),
+                                    (middle + F.greatest(REACH * (high - middle), F.lit(floor))).alias("high")).alias(k))
         return sketch.select(*by, F.when(F.col("n") >= (MIN_GROUP if by else 0), F.struct(*columns)).alias(name))
 
     own = limits(sketches, "own", "lang", "source")
