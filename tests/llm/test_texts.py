@@ -53,6 +53,16 @@ def test_near_duplicate_classes_match_all_pairs(spark):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_repeat_counts_do_not_part_equal_shingle_sets(spark):
+    rng = random.Random(16)
+    texts = []
+    for _ in range(16):
+        base, phrase = words(rng, 100), words(rng, 10)
+        texts += [" ".join(base + phrase * times) for times in (50, 3)]
+    out = near_duplicates.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect()
+    assert {r.doc_id: r.class_id for r in out} == {i: i - i % 2 for i in range(32)}
+
+
 def test_signatures_estimate_probability_jaccard():
     rng = np.random.default_rng(6)
     ids = rng.integers(1, 2**63, 300).astype(np.uint64)

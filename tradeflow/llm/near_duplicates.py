@@ -1,9 +1,11 @@
 """Groups of near-duplicate texts.
 
-Texts are compared as weighted sets of five-word shingles. ProbMinHash signatures, in which shingles
-arrive at random times at a rate of their weight, agree in a component with the texts' probability
-Jaccard similarity. Texts whose signatures agree in a whole band are candidates; the exact Jaccard
-similarity of their shingle sets decides, and connected texts form a class.
+Texts are compared as sets of five-word shingles. ProbMinHash signatures, in which shingles arrive at
+random times at a rate of their weight, agree in a component with the texts' probability Jaccard
+similarity. With equal weights that is the Jaccard similarity of the sets, however often a text repeats a
+passage; a text with repeats gets a second signature weighted by counts. Texts whose signatures agree in a
+whole band are candidates; the exact Jaccard similarity of their shingle sets decides, and connected
+texts form a class.
 """
 
 from __future__ import annotations
@@ -86,22 +88,32 @@ def signatures(elements: np.ndarray, weights: np.ndarray, text: np.ndarray, text
     return winner
 
 
+def band_keys(elements: np.ndarray, weights: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
+    """One key per text (a row) and band of its signature."""
+    rows = signatures(elements, weights, text, texts).reshape(texts, BANDS, ROWS)
+    keys = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (texts, 1))
+    for k in range(ROWS):
+        keys = _mixed(keys * np.uint64(0x9E3779B97F4A7C15) + rows[:, :, k])
+    return keys.view(np.int64)
+
+
 @F.pandas_udf(T.StructType().add("n", T.IntegerType()).add("bands", T.ArrayType(T.LongType())).add("outline", T.ArrayType(T.LongType())))
 def _hashed(words: pd.Series) -> pd.DataFrame:
-    """The number of distinct shingles, one key per band of the signature, and the outline.
+    """The number of distinct shingles, one key per band of the signatures, and the outline.
 
     A text without words has no keys.
     """
     sizes, bands, outlines = [], [], []
     for block in blocks(words):
         elements, counts, text = shingles(block)
-        rows = signatures(elements, counts.astype(float), text, len(block)).reshape(len(block), BANDS, ROWS)
-        keys = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(block), 1))
-        for k in range(ROWS):
-            keys = _mixed(keys * np.uint64(0x9E3779B97F4A7C15) + rows[:, :, k])
+        keys = band_keys(elements, np.ones(len(elements)), text, len(block))
+        repeats = np.bincount(text[counts > 1], minlength=len(block)) > 0
+        some, place = repeats[text], np.cumsum(repeats) - 1
+        weighted = band_keys(elements[some], counts[some].astype(float), place[text[some]], int(repeats.sum()))
         n = np.bincount(text, minlength=len(block))
         sizes += n.tolist()
-        bands += [row if some else row[:0] for row, some in zip(keys.view(np.int64), n)]
+        bands += [np.r_[row, weighted[at][weighted[at] != row]] if again else row if size else row[:0]
+                  for row, size, again, at in zip(keys, n, repeats, place)]
         flips = np.bincount(text * OUTLINE_BITS + (elements % np.uint64(OUTLINE_BITS)).astype(np.int64), minlength=len(block) * OUTLINE_BITS)
         outlines += list(np.packbits((flips & 1).astype(bool).reshape(len(block), OUTLINE_BITS), axis=1).view(np.int64))
     return pd.DataFrame({"n": sizes, "bands": bands, "outline": outlines})
