@@ -138,3 +138,17 @@ def test_freshness_measures_the_lag(spark, sf001):
     assert layers["raw"].lag_seconds == 0 and layers["raw"].rows > layers["message"].rows == layers["flat"].rows > 0
     assert 0 < layers["message"].lag_seconds < layers["flat"].lag_seconds < time.time() - began
     assert all(r.within_target == (r.lag_seconds <= 60) for r in layers.values())
+
+
+def test_extra_keys_keep_values_of_every_kind_and_any_name(spark, sf001):
+    values = ['{"trade_msg": "<a/>", "timestamp": 1, "reason": "late", "outcome": 7, "value_text": {"a": [1]}, "x": "s"}',
+              '{"trade_msg": 5, "timestamp": 2, "reason": 3, "outcome": "ok", "value_text": null, "x": [true]}', "no json"]
+    given = spark.read.parquet(f"{sf001}/topic_records.parquet").where("topic = 'trades_stream'").limit(1)
+    records = given.crossJoin(spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i long, v string"))
+    records = records.withColumn("value", F.col("v").cast("binary")).withColumn("offset", F.col("i")).select(given.columns)
+    work, extra = work_dir(spark, "test_keys"), topic.infer_envelope_schema(records)
+    records.write.parquet(f"{work}/records")
+    flows.ingest_flow(spark, f"{work}/records", f"{work}/landing", f"{work}/ck", extra=extra).run_once()
+    rows = flows.read_raw(spark, f"{work}/landing", extra).orderBy("record_offset").select("trade_msg", "reason", "outcome", "value_text", "x").collect()
+    assert [tuple(r) for r in rows] == [("<a/>", "late", "7", '{"a":[1]}', "s"), (None, "3", "ok", None, "[true]")]
+    assert [(r.reason, r.value_text) for r in flows.read_ingest_quarantine(spark, f"{work}/landing").collect()] == [("not_json", "no json")]

@@ -72,9 +72,14 @@ def _key_path(key: str) -> str:
 
 
 def field_value(parsed: Column, key: str, data_type: DataType) -> Column:
-    """Top-level ``key`` of a parsed envelope as ``data_type``, null when its JSON kind does not fit."""
+    """Top-level ``key`` of a parsed envelope as ``data_type``, null when its JSON kind does not fit.
+
+    A string column other than the envelope's fixed keys keeps values of any other kind as their JSON text.
+    """
     node = F.try_variant_get(parsed, _key_path(key), "variant")
     k = json_kind(node)
+    if isinstance(data_type, StringType) and key not in ENVELOPE_SCHEMA.names:
+        return F.when(k == "string", F.try_variant_get(node, "$", "string")).when(k != "null", F.to_json(node))
     if isinstance(data_type, StringType):
         ok = k == "string"
     elif isinstance(data_type, DoubleType):

@@ -38,6 +38,8 @@ RECORD_SCHEMA = StructType(
 )
 
 METADATA_COLUMNS = ["record_topic", "record_partition", "record_offset", "record_key", "record_timestamp"]
+# The sink's own columns, named apart from envelope keys.
+REASON, VALUE_TEXT, OUTCOME = "$reason", "$value_text", "$outcome"
 
 # Micro-batch bounds of the ingest: at most this many records per batch, and one batch per interval.
 MAX_RECORDS_PER_BATCH = 10_000
@@ -132,10 +134,10 @@ def raw_schema(extra: StructType | None = None) -> StructType:
 
 
 def decode_records(records: DataFrame, extra: StructType | None = None) -> DataFrame:
-    """Records with their envelope decoded, plus ``reason`` (null when the record lands).
+    """Records with their envelope decoded, plus :data:`REASON` (null when the record lands).
 
-    Landing rows hold the raw table's columns; ``reason`` is tombstone, not_json or not_object for
-    records that go to the quarantine, which also keeps ``value_text`` (invalid UTF-8 replaced).
+    Landing rows hold the raw table's columns; The reason is tombstone, not_json or not_object for
+    records that go to the quarantine, which also keeps :data:`VALUE_TEXT` (invalid UTF-8 replaced).
     """
     schema = raw_schema(extra)
     envelope_fields = StructType([f for f in schema.fields if f.name not in METADATA_COLUMNS])
@@ -146,24 +148,24 @@ def decode_records(records: DataFrame, extra: StructType | None = None) -> DataF
         F.when(F.col("value").isNull(), F.lit("tombstone"))
         .when(F.col("_env").isNull(), F.lit("not_json"))
         .when(~envelope.is_object(F.col("_env")), F.lit("not_object"))
-        .alias("reason"),
-        F.make_valid_utf8(F.col("value").cast("string")).alias("value_text"),
+        .alias(REASON),
+        F.make_valid_utf8(F.col("value").cast("string")).alias(VALUE_TEXT),
     )
 
 
 def landed(decoded: DataFrame, extra: StructType | None = None) -> DataFrame:
     """Rows of :func:`decode_records` that belong in the raw table, with its columns."""
-    return decoded.where(F.col("reason").isNull()).select(*[f.name for f in raw_schema(extra).fields])
+    return decoded.where(F.col(REASON).isNull()).select(*[f.name for f in raw_schema(extra).fields])
 
 
 def quarantined(decoded: DataFrame) -> DataFrame:
     """Rows of :func:`decode_records` that cannot be decoded, with position and reason."""
-    return decoded.where(F.col("reason").isNotNull()).select(
+    return decoded.where(F.col(REASON).isNotNull()).select(
         F.col("record_topic").alias("topic"),
         F.col("record_partition").alias("partition"),
         F.col("record_offset").alias("offset"),
-        "reason",
-        "value_text",
+        F.col(REASON).alias("reason"),
+        F.col(VALUE_TEXT).alias("value_text"),
     )
 
 

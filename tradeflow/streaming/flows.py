@@ -264,7 +264,7 @@ def ingest_flow(
     source: str = "files",
     source_options: dict | None = None,
 ) -> Flow:
-    """Topic records to the raw table (``outcome=raw``) and its quarantine (``outcome=quarantine``).
+    """Topic records to the raw table (outcome ``raw``) and its quarantine (outcome ``quarantine``).
 
     Only records of topics routed to the raw table are read; envelopes are decoded with the raw
     table's declared columns, ``extra`` adding inferred envelope keys.
@@ -280,10 +280,10 @@ def ingest_flow(
     def transform(records: DataFrame) -> DataFrame:
         decoded = topic.decode_records(records, extra)
         return decoded.withColumn(
-            "outcome", F.when(F.col("reason").isNull(), F.lit(RAW_OUTCOME)).otherwise(F.lit(QUARANTINE_OUTCOME))
-        ).withColumn("value_text", F.when(F.col("reason").isNotNull(), F.col("value_text")))
+            topic.OUTCOME, F.when(F.col(topic.REASON).isNull(), F.lit(RAW_OUTCOME)).otherwise(F.lit(QUARANTINE_OUTCOME))
+        ).withColumn(topic.VALUE_TEXT, F.when(F.col(topic.REASON).isNotNull(), F.col(topic.VALUE_TEXT)))
 
-    return Flow(spark, "ingest_trades_stream", read, transform, landing_path, checkpoint, ["outcome"], run_log, interval)
+    return Flow(spark, "ingest_trades_stream", read, transform, landing_path, checkpoint, [topic.OUTCOME], run_log, interval)
 
 
 def read_raw(spark: SparkSession, landing_path: str, extra: StructType | None = None, stream: bool = False) -> DataFrame:
@@ -295,21 +295,21 @@ def read_raw(spark: SparkSession, landing_path: str, extra: StructType | None =
     schema = topic.raw_schema(extra)
     full = StructType(schema.fields + _QUARANTINE_FIELDS.fields + _OUTCOME.fields)
     reader = (spark.readStream if stream else spark.read).schema(full).option("mergeSchema", "true")
-    df = reader.parquet(landing_path).where(F.col("outcome") == RAW_OUTCOME)
+    df = reader.parquet(landing_path).where(F.col(topic.OUTCOME) == RAW_OUTCOME)
     return df.select(*schema.fieldNames())
 
 
 def read_ingest_quarantine(spark: SparkSession, landing_path: str) -> DataFrame:
     """Records the ingest could not decode: topic, partition, offset, reason and value text."""
-    df = spark.read.option("mergeSchema", "true").parquet(landing_path).where(F.col("outcome") == QUARANTINE_OUTCOME)
+    df = spark.read.option("mergeSchema", "true").parquet(landing_path).where(F.col(topic.OUTCOME) == QUARANTINE_OUTCOME)
     return df.select(
         F.col("record_topic").alias("topic"), F.col("record_partition").alias("partition"),
-        F.col("record_offset").alias("offset"), "reason", "value_text",
+        F.col("record_offset").alias("offset"), F.col(topic.REASON).alias("reason"), F.col(topic.VALUE_TEXT).alias("value_text"),
     )
 
 
-_QUARANTINE_FIELDS = StructType([StructField("reason", StringType()), StructField("value_text", StringType())])
-_OUTCOME = StructType([StructField("outcome", StringType())])
+_QUARANTINE_FIELDS = StructType([StructField(topic.REASON, StringType()), StructField(topic.VALUE_TEXT, StringType())])
+_OUTCOME = StructType([StructField(topic.OUTCOME, StringType())])
 
 EXTRACTION_KEEP = topic.METADATA_COLUMNS
 
