@@ -161,6 +161,15 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     assert {r.lang_pred for r in language.label_languages(test, nothing, []).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_beside_large_ones(spark, monkeypatch):
+    monkeypatch.setattr(language, "TRAINING_DOCS", 60)
+    rng = random.Random(18)
+    rows = [(i, "abc bcd", "aa") for i in range(3000)] + [(5000 + i, " ".join(words(rng, 9, LETTERS["gr"])), "gr") for i in range(5)]
+    model = language.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model["langs"] == ["aa", "gr"]
+    assert language.even_share({"a": 1000, "b": 10, "c": 100}, 210) == {"b": 1.0, "c": 1.0, "a": 0.1}
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_best_path_matches_all_paths(seed):
     from itertools import product

@@ -53,14 +53,26 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict:
+def even_share(sizes: dict[str, int], total: int) -> dict[str, float]:
+    """The share to take of each group so that about ``total`` rows are taken: small groups whole, the others evenly."""
+    shares, left = {}, total
+    for k, (name, n) in enumerate(sorted(sizes.items(), key=lambda x: x[1])):
+        shares[name] = min(1.0, left / (len(sizes) - k) / n)
+        left -= n * shares[name]
+    return shares
+
+
+def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id") -> dict:
     """A model from rows with a text and a language; other rows are skipped.
 
-    At most about :data:`TRAINING_DOCS` rows are read, chosen by a hash of their text.
+    At most about :data:`TRAINING_DOCS` rows are read, chosen by a hash of id and text. Each language has
+    its own share of them, so a rare one is learned from all its rows.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
-    share = min(1.0, TRAINING_DOCS / max(1, rows.count()))
-    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * share))
+    rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
+    shares = even_share({r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}, TRAINING_DOCS)
+    if shares:
+        share = F.element_at(F.create_map(*(F.lit(x) for pair in shares.items() for x in pair)), F.col("lang"))
+        rows = rows.where(F.pmod(F.xxhash64("id", "text"), F.lit(2**40)) < share * 2**40)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words: Counter = Counter()
