@@ -180,6 +180,10 @@ def test_best_path_matches_all_paths(seed):
     assert value(language.best_path(scores, 4.0)) == pytest.approx(max(map(value, product(range(3), repeat=7))))
 
 
+def test_two_stretches_can_share_one_switch():
+    assert language.best_path(np.array([[10.0, 0, -20], [-20, 0, 10]]), 12.0).tolist() == [0, 2]
+
+
 def test_forest_tells_secrets_from_look_alikes(spark):
     # All values here are made up for the test.
     rng = random.Random(11)

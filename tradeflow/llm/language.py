@@ -137,7 +137,8 @@ def best_path(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray
     best = int(np.argmax(scores.sum(axis=0)))
     gains = np.cumsum(scores - scores[:, [best]], axis=0)
     lowest = np.minimum.accumulate(np.vstack([np.zeros(scores.shape[1]), gains[:-1]]), axis=0)
-    if (gains - lowest).max() <= penalty:  # no stretch in another language is worth a switch
+    # Two stretches in other languages can share one switch, so each has to gain more than half of it.
+    if (gains - lowest).max() <= penalty / 2:
         return np.full(len(scores), best)
     value, back = scores[0].tolist(), []
     for row in scores[1:].tolist():
