@@ -98,7 +98,7 @@ def test_repeated_passages_leave_their_first_copy(spark):
 def test_short_passages_go_between_differing_neighbours(spark):
     rng = random.Random(17)
     line = lambda n=12: " ".join(words(rng, n))
-    passages = [[line(60)], [line(), line()], [line(), "", line()], [line(), line(), line()]]
+    passages = [[line(60)], [line(20), line(30)], [line(25), "", line(25)], [line(10), line(10), line(30)]]
     texts = ["\n".join(x for p in passages for x in [line(), *p, line()]) for _ in range(12)]
     texts += ["\n".join(["again", "again", "again", line()]), "\n".join([line(), passages[1][0], line()])]
     docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
@@ -107,9 +107,51 @@ def test_short_passages_go_between_differing_neighbours(spark):
     assert out[0].text == texts[0]
     for i in range(1, 12):
         assert out[i].text.split("\n") == [x for x in texts[i].split("\n") if x and x not in shared]
+        assert out[i].n_removed == 4
     assert all((out[i].text, out[i].n_removed) == (texts[i], 0) for i in (12, 13))
 
 
+def test_repeated_passages_match_a_plain_scan(spark):
+    rng = random.Random(19)
+    pool = [" ".join(words(rng, rng.choice([1, 3, 12, 30, 55]))) for _ in range(40)] + ["else:", "    return 0", ""]
+    texts = []
+    for _ in range(60):
+        lines = [rng.choice(pool) if rng.random() < 0.5 else " ".join(words(rng, 9)) for _ in range(rng.randint(1, 12))]
+        start = rng.randint(0, 30)
+        texts.append("\n".join(lines + pool[start : start + rng.randint(0, 6)] + lines[:1]))
+    seen, expected = {}, []
+    pieces_of = []
+    for i, text in enumerate(texts):
+        lines = text.split("\n")
+        worded = [k for k, x in enumerate(lines) if x.strip()]
+        spans = [(k, k + 1) for k in worded if len(lines[k].split()) >= 50] + [(a, b + 1) for a, b in zip(worded, worded[1:])]
+        pieces_of.append((lines, [(a, b, "\n".join(lines[a:b])) for a, b in spans]))
+        for a, b, piece in sorted(pieces_of[-1][1]):
+            seen.setdefault(piece, (i, a, b))
+    for i, (lines, spans) in enumerate(pieces_of):
+        repeated = {k for a, b, piece in spans if seen[piece][:2] != (i, a) and (seen[piece][0] != i or a >= seen[piece][2]) for k in range(a, b)}
+        out, k = [], 0
+        while k < len(lines):
+            end = k
+            while end < len(lines) and (end in repeated or end > k and not lines[end].strip() and repeated & set(range(end, next((m for m in range(end, len(lines)) if lines[m].strip()), end) + 1))):
+                end += 1
+            if sum(len(x.split()) for x in lines[k:end]) < 50:
+                end = max(end, k + 1)
+                out += lines[k:end]
+            k = end
+        expected.append("".join(out).replace(" ", ""))
+    docs = spark.createDataFrame([(i or None, t) for i, t in enumerate(texts)], DOCS).repartition(4)
+    found = {r.doc_id or 0: r.text for r in line_dedup.remove_repeated_passages(docs).collect()}
+    assert [found[i].replace("\n", "").replace(" ", "") for i in range(60)] == expected
+    assert sum(len(found[i]) < len(t) for i, t in enumerate(texts)) > 10
+
+
+def test_common_code_lines_stay(spark):
+    code = "def f{0}(x):\n    y = x + {0}\n    if y:\n        return {0}\n    else:\n        return 0\n"
+    docs = spark.createDataFrame([(i, code.format(i)) for i in range(8)], DOCS)
+    assert {r.doc_id: r.text for r in line_dedup.remove_repeated_passages(docs).collect()} == {i: code.format(i) for i in range(8)}
+
+
 def test_wavelet_matrix_answers_like_the_sequence():
     rng = np.random.default_rng(8)
     for n in (0, 1, 8, 513, 3000):
@@ -212,6 +254,9 @@ def test_pieces_equal_the_library_and_round_trip(spark):
     rng, pool = random.Random(12), list(transducer.ids)
     texts = ["".join(rng.choice(pool) for _ in range(rng.randint(1, 8))) for _ in range(1500)]
     texts += ["".join(rng.choice("ab cdeéü  \n\t▁漢字☃🎉.,!1230THEthe") for _ in range(30)) for _ in range(500)] + [" " * 37, "a" * 3000, "\x00\r\n"]
+    # Long runs without a space: digits, as in base64, Chinese, Thai, one rare symbol.
+    base64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    texts += ["".join(rng.choice(letters) for _ in range(5000)) for letters in ("0123456789", base64, "漢字仮名交文章中国人", "กขคงจฉชซ", "☃")]
     for text in texts:
         ids = transducer.encode(text)
         assert ids.tolist() == transducer.processor.encode(text), text

@@ -2,8 +2,9 @@
 
 A rolling hash over the lines' hashes decides where a document is cut into chunks, so equal passages
 are mostly cut alike wherever they stand. Passages whose borders fall inside a chunk are found by every
-two neighbouring lines and every long line. Of what occurs again, the first copy stays; a later one goes
-only after its bytes were compared with the first.
+two neighbouring lines and every long line. Of what occurs again, the first copy stays; a later one counts
+only after its bytes were compared with the first. Repeated pieces that touch make one passage, which is
+removed if it is long enough: stock lines of code or a greeting stay.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql import types as T
 from tradeflow.llm.common import read, sized, stored
 
 MIN_LINES = 2
+# A repeated passage is removed from this many words on.
+PASSAGE_WORDS = 50
 # A line of this many words is a passage by itself.
 LONG_LINE = 50
 _MULTIPLIER = 0x9E3779B97F4A7C15
@@ -98,44 +101,63 @@ def _with_text(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Seri
         yield pd.Series([_copies(t, p) for t, p in zip(texts, places)], dtype=object)
 
 
-def _remaining(text: str, removed: list[dict]) -> str:
+def _remaining(text: str, repeated: list[dict]) -> tuple[str, int]:
+    """``text`` without its long repeated passages, and their number. Blank lines between repeated lines belong to the passage."""
     lines = text.splitlines(keepends=True)
     ends = passages(lines)
-    gone = {i for r in removed for i in range(r["no"], ends.get((r["no"], r["key"]), 0))}
-    return "".join(line for i, line in enumerate(lines) if i not in gone)
+    known = {i for r in repeated for i in range(r["no"], ends.get((r["no"], r["key"]), 0))}
+    kept, passage, n_removed = [], [], 0
+    for i, line in enumerate([*lines, None]):
+        if i in known or passage and line is not None and line.isspace():
+            passage.append(i)
+            continue
+        while passage and passage[-1] not in known:  # blank lines after the passage stay
+            kept.append(passage.pop())
+        if sum(len(lines[k].split()) for k in passage) >= PASSAGE_WORDS:
+            n_removed += 1
+        else:
+            kept += passage
+        kept.append(i)
+        passage = []
+    return "".join(lines[k] for k in sorted(kept) if k < len(lines)), n_removed
+
+
+_EDITED = T.StructType().add("text", T.StringType()).add("n_removed", T.IntegerType())
 
 
-def _without(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-    for texts, removed in parts:
-        yield pd.Series([None if t is None else _remaining(t, gone) for t, gone in zip(texts, removed)], dtype=object)
+def _without(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+    for texts, repeated in parts:
+        yield pd.DataFrame([(None, 0) if t is None else _remaining(t, found) for t, found in zip(texts, repeated)], columns=["text", "n_removed"])
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with repeated passages cut out of the text and ``n_removed`` pieces counted.
+    """``docs`` with repeated passages of :data:`PASSAGE_WORDS` words or more cut out of the text, and their number ``n_removed``.
 
-    The copy with the smallest (id, position) stays. Texts without a repeated passage, null and empty
-    texts are unchanged; a text of which nothing is left is empty. Rows that are equal in id and text
-    count as one document. Other columns are kept; one named ``n_removed`` is replaced.
+    The copy with the smallest (id, position) stays; a null id comes first. Texts without a repeated passage,
+    null and empty texts are unchanged; a text of which nothing is left is empty. Rows that are equal in id
+    and text count as one document. Other columns are kept; one named ``n_removed`` is replaced.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     positions = stored(texts.select("id", F.inline(F.pandas_udf(_listed, _PLACES)(F.col("text")))))
     first = (positions.groupBy("key").agg(F.min(F.struct("id", "no")).alias("first"), F.max(F.struct("id", "no")).alias("last"))
              .where(F.col("first") != F.col("last")).select("key", "first"))
-    places = stored(positions.join(sized(stored(first)), "key")
-                    .groupBy("id").agg(F.collect_set(F.struct("no", "key", (F.struct("id", "no") == F.col("first")).alias("original"))).alias("places")))
-    found = stored(texts.where("text is not null").join(places, "id")
+    places = (positions.join(sized(stored(first)), "key")
+              .groupBy(F.col("id").alias("place_id")).agg(F.collect_set(F.struct("no", "key", (F.struct("id", "no") == F.col("first")).alias("original"))).alias("places")))
+    found = stored(texts.where("text is not null").join(stored(places), F.col("id").eqNullSafe(F.col("place_id")))
                    .select("id", F.inline(F.pandas_udf(_with_text, _COPIES)(F.col("text"), F.col("places")))))
-    originals = found.where("original").select("key", F.col("passage").alias("original_passage")).distinct()
-    gone = stored(found.where("not original").join(originals, "key").where("passage = original_passage")
-                  .groupBy("id").agg(F.collect_set(F.struct("no", "key")).alias("_gone"))
-                  .select(F.col("id").alias("_id"), "_gone"))
-    edited = F.pandas_udf(_without, T.StringType())
-    has = F.col("_gone").isNotNull()
-    joined = docs.drop("n_removed").join(sized(gone, 100_000), F.col(id_col).eqNullSafe(F.col("_id")), "left")
+    originals = stored(found.where("original").select("key", F.col("passage").alias("first_passage")).dropDuplicates(["key"]))
+    # Compared as a filter, so that long texts are no join keys; the join can then split a passage that most documents share.
+    same = F.col("passage").startswith(F.col("first_passage")) & (F.octet_length("passage") <= F.octet_length("first_passage"))
+    repeated = stored(found.where("not original").join(sized(originals, 100_000), "key").where(same)
+                      .groupBy("id").agg(F.collect_set(F.struct("no", "key")).alias("_repeated"))
+                      .select(F.col("id").alias("_id"), "_repeated"))
+    edited = F.pandas_udf(_without, _EDITED)
+    has = F.col("_repeated").isNotNull()
+    joined = docs.drop("n_removed").join(sized(repeated, 100_000), F.col(id_col).eqNullSafe(F.col("_id")), "left")
     # Only texts with something to remove travel to Python.
-    return (joined.withColumn("_edited", edited(F.when(has, F.col(text_col)), F.coalesce("_gone", F.array().cast(_PLACES))))
-            .withColumn(text_col, F.when(has, F.col("_edited")).otherwise(F.col(text_col)))
-            .withColumn("n_removed", F.coalesce(F.size("_gone"), F.lit(0))).drop("_id", "_gone", "_edited"))
+    return (joined.withColumn("_edited", edited(F.when(has, F.col(text_col)), F.coalesce("_repeated", F.array().cast(_PLACES))))
+            .withColumn(text_col, F.when(has, F.col("_edited.text")).otherwise(F.col(text_col)))
+            .withColumn("n_removed", F.coalesce("_edited.n_removed", F.lit(0))).drop("_id", "_repeated", "_edited"))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,8 @@ from tradeflow.llm.common import read
 
 SPACE = "▁"
 CACHED_WORDS = 700_000
+# Longer words hardly ever come again.
+CACHED_LENGTH = 40
 INSIDE = "inside"
 
 
@@ -136,9 +138,17 @@ class PieceTransducer(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) > CACHED_WORDS:
             self.clear()
-        if len(word) > 1 and word[-2:] not in self.pairs:  # no piece reaches across, as before a full stop
-            self[word] = self[word[:-1]] + self[word[-1]]
-            return self[word]
+        # The path parts wherever no piece reaches across, as before a full stop or between rare symbols.
+        borders = [k for k in range(1, len(word)) if word[k - 1 : k + 1] not in self.pairs]
+        if borders:
+            ids = b"".join([self[word[a:b]] for a, b in zip([0, *borders], [*borders, len(word)])])
+        else:
+            ids = self._ids(word)
+        if len(word) <= CACHED_LENGTH:
+            self[word] = ids
+        return ids
+
+    def _ids(self, word: str) -> bytes:
         out = array("i")
         for piece in self.shortest_path(word):
             if piece in self.ids:
@@ -147,8 +157,7 @@ class PieceTransducer(dict):
                 out.extend(self.bytes[b] for b in piece.encode())
             else:
                 out.append(self.unknown)
-        self[word] = out.tobytes()
-        return self[word]
+        return out.tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(b"".join([self[w] for w in self.word.findall(self.processor.normalize(text))]), np.int32)

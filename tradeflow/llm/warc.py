@@ -249,8 +249,9 @@ def fetch(spark: SparkSession, folder: str, keys: DataFrame, with_payload: bool
                     data = memoryview(archive.read_at(end - begin, begin))
                     yield _batch([_parsed(data[start - begin : start - begin + length], with_payload) for start, length in run], names, kinds)
 
-    stretch = F.floor(F.col("start") / (8 * READ_BYTES))
-    return find(spark, folder, keys).repartition("file", stretch).sortWithinPartitions("file", "start").mapInArrow(records, RECORDS)
+    # A range is a few bytes that stand for a whole record, so the number of tasks must not follow the bytes shuffled.
+    tasks, stretch = int(spark.conf.get("spark.sql.shuffle.partitions")), F.floor(F.col("start") / (8 * READ_BYTES))
+    return find(spark, folder, keys).repartition(tasks, "file", stretch).sortWithinPartitions("file", "start").mapInArrow(records, RECORDS)
 
 
 def _runs(ranges: Iterator[tuple[int, int]], most: int) -> Iterator[list[tuple[int, int]]]:
