@@ -248,6 +248,16 @@ def test_forest_tells_secrets_from_look_alikes(spark):
     assert all(texts[r.doc_id][1][r.start : r.end] == held_out[r.doc_id][1] for r in out)
 
 
+def test_without_labels_of_both_kinds_every_candidate_counts(spark):
+    # The value is made up for the test.
+    schema = "before string, value string, after string, path string, is_secret boolean"
+    docs = spark.createDataFrame([(1, "key=abcdef123456", "x"), (2, None, None)], "doc_id long, text string, source string")
+    for rows in ([], [("a", "b12345678", "c", "d", True)]):
+        model = secret_scan.train(spark.createDataFrame(rows, schema), frozenset())
+        assert [(r.doc_id, r.is_secret) for r in secret_scan.scan(docs, model, frozenset(), [F.col("doc_id")]).collect()] == [(1, True)]
+    assert secret_scan.common_words(docs.limit(0)) == frozenset()
+
+
 def test_pieces_equal_the_library_and_round_trip(spark):
     model = pieces.default_model()
     transducer = pieces.PieceTransducer(model)

@@ -14,8 +14,10 @@ from tradeflow.llm.common import bound, read, sized, stored, word_hashes
 # Places of the hashed words in a window. Every overlap that EQUAL_SHARE accepts has all words of one of these
 # masks in place somewhere, whichever words are replaced.
 MASKS = [(0, 1, 2, 3), (0, 1, 3, 4)]
-# Shorter items have to be found word for word.
+# Shorter items have to be a whole sentence or line, word for word; under LEAST_EVIDENCE words they tell nothing.
 LEAST_WORDS = 9
+LEAST_EVIDENCE = 3
+SENTENCE_END = r"[.!?\u2026\u3002\uff01\uff1f\n\r]+"
 # An overlap is a stretch of this many words (or the whole item, if shorter) of which this share is equal.
 STRETCH = 20
 EQUAL_SHARE = 0.8
@@ -41,25 +43,29 @@ def _placed_seeds(rows: DataFrame, key: str, masks: list[tuple[int, ...]], place
             .select(key, (F.col("at") % F.col("n")).cast("int").alias(place), "seed"))
 
 
+def _whole_sentences(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """Texts of which a sentence or line is one of the short ``items``: row_key, id, item, ``equal_words``."""
+    sentences = texts.select("row_key", "id", F.explode(F.array_distinct(F.split("text", SENTENCE_END))).alias("sentence"))
+    found = sentences.select("row_key", "id", word_hashes(F.col("sentence")).alias("said")).where(F.size("said").between(LEAST_EVIDENCE, LEAST_WORDS - 1))
+    keyed = items.select("item", "words", F.xxhash64("words").alias("sentence_key"))
+    return (found.withColumn("sentence_key", F.xxhash64("said")).join(sized(stored(keyed)), "sentence_key").where("said = words")
+            .select("row_key", "id", "item", F.size("words").alias("equal_words")))
+
+
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                            item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """One row per document and benchmark item that it contains: ``row_key``, id, item, ``equal_words``.
 
     Words are compared without regard to case and punctuation. ``equal_words`` counts the item's words
-    found in place. Items under :data:`LEAST_WORDS` words match only word for word; null texts and items
-    without words match nothing. Repeated items are reported once per item id.
+    found in place. Items under :data:`LEAST_WORDS` words match only a whole sentence or line; null texts and
+    items under :data:`LEAST_EVIDENCE` words match nothing. Repeated items are reported once per item id.
     """
     items = stored(benchmark.select(F.col(item_col).alias("item"), word_hashes(F.col(item_text_col)).alias("words"))
-                   .where(F.size("words") > 0).withColumn("item_key", F.xxhash64("item", "words")).dropDuplicates(["item_key"]))
-    size = F.size("words")
-    short = [r.n for r in items.where(size < LEAST_WORDS).select(size.alias("n")).distinct().collect()]
-    probes = _placed_seeds(items.where(size >= LEAST_WORDS), "item_key", MASKS, "item_place")
-    for n in short:
-        probes = probes.union(_placed_seeds(items.where(size == n), "item_key", [tuple(range(n))], "item_place"))
-    probes = stored(probes)
+                   .where(F.size("words") >= LEAST_EVIDENCE).withColumn("item_key", F.xxhash64("item", "words")).dropDuplicates(["item_key"]))
+    long, short = (items.where(F.size("words") >= LEAST_WORDS), items.where(F.size("words") < LEAST_WORDS))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), _row_key(id_col, text_col).alias("row_key"))
-    hits = (_placed_seeds(texts.select("row_key", word_hashes(F.col("text")).alias("words")), "row_key",
-                          [*MASKS, *(tuple(range(n)) for n in short)], "place")
+    probes = stored(_placed_seeds(long, "item_key", MASKS, "item_place"))
+    hits = (_placed_seeds(texts.select("row_key", word_hashes(F.col("text")).alias("words")), "row_key", MASKS, "place")
             .join(sized(probes), "seed")
             .select("row_key", "item_key", (F.col("place") - F.col("item_place")).alias("shift")).distinct())
     # A repeated alignment of one item is checked with the others of its document, so each text is split once.
@@ -70,15 +76,16 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, id_col: str =
     def overlap(words: Column, item: Column, shift: Column) -> Column:
         equal = F.transform(item, lambda w, i: F.coalesce(F.get(words, i + shift) == w, F.lit(False)))
         width = F.least(F.lit(STRETCH), F.size(item))
-        needed = F.when(width < LEAST_WORDS, width).otherwise(EQUAL_SHARE * width)
         return bound(equal, lambda e: F.when(
             F.exists(F.sequence(F.lit(1), F.size(item) - width + 1),
-                     lambda i: F.size(F.filter(F.slice(e, i, width), lambda x: x)) >= needed),
+                     lambda i: F.size(F.filter(F.slice(e, i, width), lambda x: x)) >= EQUAL_SHARE * width),
             F.size(F.filter(e, lambda x: x))))
 
     checked = bound(F.col("doc_words"), lambda words: F.array_max(F.transform(F.col("shifts"), lambda s: overlap(words, F.col("words"), s))))
-    return (aligned.select("row_key", "id", "item", checked.alias("equal_words")).where("equal_words is not null")
-            .groupBy("row_key", F.col("id").alias(id_col), F.col("item").alias(item_col)).agg(F.max("equal_words").alias("equal_words")))
+    found = aligned.select("row_key", "id", "item", checked.alias("equal_words")).where("equal_words is not null")
+    if not short.isEmpty():  # spares most benchmarks another pass over all texts
+        found = found.union(_whole_sentences(texts, short))
+    return found.groupBy("row_key", F.col("id").alias(id_col), F.col("item").alias(item_col)).agg(F.max("equal_words").alias("equal_words"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -80,14 +80,17 @@ def common_words(docs: DataFrame, text_col: str = "text") -> frozenset[str]:
     return frozenset(r.word for r in top.collect())
 
 
-def train(findings: DataFrame, dictionary: frozenset[str]) -> RandomForestClassificationModel:
+def train(findings: DataFrame, dictionary: frozenset[str]) -> RandomForestClassificationModel | None:
     """A forest from labelled findings: before, value, after, path (texts) and is_secret.
 
     At most about :data:`TRAINING_FINDINGS` rows are used, chosen by a hash. Rows without a value or
-    label are skipped. There must be findings of both kinds.
+    label are skipped. Without findings of both kinds there is nothing to tell apart, and no forest.
     """
     rows = findings.where("value <> '' and is_secret is not null")
-    share = min(1.0, TRAINING_FINDINGS / max(1, rows.count()))
+    counts = {r.is_secret: r["count"] for r in rows.groupBy("is_secret").count().collect()}
+    if len(counts) < 2:
+        return None
+    share = min(1.0, TRAINING_FINDINGS / sum(counts.values()))
     rows = rows.where(F.pmod(F.xxhash64("before", "value"), F.lit(1_000_000)) < int(1_000_000 * share))
     shared = findings.sparkSession.sparkContext.broadcast(dictionary)
 
@@ -101,11 +104,12 @@ def train(findings: DataFrame, dictionary: frozenset[str]) -> RandomForestClassi
     return RandomForestClassifier(numTrees=30, maxDepth=8, seed=7).fit(labelled)
 
 
-def scan(docs: DataFrame, model: RandomForestClassificationModel, dictionary: frozenset[str], keep: list[Column],
+def scan(docs: DataFrame, model: RandomForestClassificationModel | None, dictionary: frozenset[str], keep: list[Column],
          text_col: str = "text", path_col: str = "source") -> DataFrame:
     """Every candidate of every text: ``keep``, ``start`` and ``end`` (characters), ``probability`` and ``is_secret``.
 
     Values are not returned. Null and empty texts have no candidates; a null path counts as an empty one.
+    Without a model every candidate has to be looked at: it counts as a secret, with a null probability.
     """
     shared = docs.sparkSession.sparkContext.broadcast(dictionary)  # bounded by DICTIONARY_WORDS
 
@@ -118,5 +122,7 @@ def scan(docs: DataFrame, model: RandomForestClassificationModel, dictionary: fr
     listed = F.pandas_udf(found, "array<struct<start: int, end: int, features: array<double>>>")
     rows = (docs.select(F.struct(*keep).alias("kept"), F.explode(listed(F.col(text_col), F.col(path_col))).alias("c"))
             .select("kept", "c.start", "c.end", array_to_vector("c.features").alias("features")))
+    if model is None:
+        return rows.select("kept.*", "start", "end", F.lit(None).cast("double").alias("probability"), F.lit(True).alias("is_secret"))
     return (model.transform(rows).select("kept.*", "start", "end", vector_to_array("probability")[1].alias("probability"))
             .withColumn("is_secret", F.col("probability") >= 0.5))
