@@ -144,7 +144,9 @@ def _sides(table: DataFrame, *columns: str) -> list[DataFrame]:
 
 def _outlined(pairs: DataFrame, distinct: DataFrame) -> DataFrame:
     """The pairs (a, b) that their outlines leave open."""
-    left, right = _sides(distinct, "n", "outline")
+    pairs = stored(pairs)
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    left, right = (sized(side, 100_000) for side in _sides(stored(distinct.join(sized(ids), "id", "left_semi").select("id", "n", "outline")), "n", "outline"))
     return pairs.join(left, "a").join(right, "b").where(_may_match("n_a", "outline_a", "n_b", "outline_b")).select("a", "b")
 
 
