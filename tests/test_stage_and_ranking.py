@@ -6,6 +6,7 @@ import random
 import xml.etree.ElementTree as ET
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tradeflow.operators import monitor
@@ -130,19 +131,44 @@ def test_top_ranked_and_global_rank_with_ties(spark):
         assert top == Counter((rank, *r) for rank, r in expected if rank <= n)
 
 
-def test_stage_replaces_its_previous_export(spark):
+def test_stage_holds_the_last_export_only(spark):
     import os
 
     flat = spark.createDataFrame(_flat_rows(), FLAT_DDL)
     root = work_dir(spark, "test_stage_replace")
     xml_data_out = stage.Stage(spark, root)
     xml_data_out.export(flat.limit(1))
-    first = xml_data_out.current
+    first = xml_data_out.own
     assert xml_data_out.export(flat).first().rows_written == 4
-    local = root.replace("file:", "")
-    assert os.listdir(local) == [os.path.basename(xml_data_out.current)] and not os.path.exists(first.replace("file:", ""))
-    assert xml_data_out.read().count() == 4
+    assert not os.path.exists(first.replace("file:", "")) and xml_data_out.read().count() == 4
     assert all(f.length > 0 for f in xml_data_out.list().collect())
+    # Another object, as in a later process, finds the export by the stage's name and takes its place.
+    later = stage.Stage(spark, root)
+    assert later.read().count() == 4
+    later.export(flat.limit(2))
+    assert later.read().count() == xml_data_out.read().count() == 2
+    assert {os.path.dirname(f.path.replace("file:", "")) for f in xml_data_out.list().collect()} == {later.own.replace("file:", "")}
+    assert later.unused() == [xml_data_out.own]
+
+
+@pytest.mark.parametrize("attributes", [False, True])
+def test_exported_files_escape_every_mark(spark, attributes):
+    import glob
+    import xml.etree.ElementTree as ET
+
+    values = ["0<1 & 2>1", 'say "hi"', " spaced\ttab\nline\r", "ü漢", None, "", "'", "]]>"]
+    flat = spark.createDataFrame([tuple(values + ["x"])], FLAT_DDL)
+    folder = work_dir(spark, "test_escapes")
+    stage.write_xml(flat, folder, attributes)
+    (file,) = glob.glob(folder.replace("file:", "") + "/part-*.xml")
+    text = open(file, encoding="utf-8", newline="").read()
+    (row,) = ET.fromstring(text.encode()).findall("row")
+    found = dict(row.attrib) if attributes else {e.tag: e.text for e in row}
+    expected = {name: getattr(flat.first(), src) for name, src in [stage.fpml.EXPORT_KEY, *stage.fpml.EXPORT_COLUMNS]}
+    assert {k: v or None for k, v in found.items()} == {k: v or None for k, v in expected.items() if not attributes or v is not None}
+    assert "&gt;" in text and list(found)[0] == "MUREX_TRADE_ID"
+    back = stage.read_stage(spark, folder)
+    assert attributes or back.first().asDict() == {k: v or None for k, v in expected.items()}
 
 
 def test_stage_listing_sizes_and_checksums(spark):

@@ -15,15 +15,10 @@ from pyspark.sql.types import StructType
 
 from tradeflow.functions import fpml
 from tradeflow.functions.documents import document_json_udf
-from tradeflow.functions.xml import LAST_END_TAG_PATTERN, TRAILING_MISC_PATTERN, ROOT_TAG_PATTERN, ROOT_TAG_CAPTURE_PATTERN, TAIL_END_TAG_PATTERN, XMLNS_PATTERN, EXACT_TEXT_OPTIONS, ROOT_PATTERN
+from tradeflow.functions.xml import LAST_END_TAG_PATTERN, TRAILING_MISC_PATTERN, ROOT_TAG_PATTERN, ROOT_TAG_CAPTURE_PATTERN, TAIL_END_TAG_PATTERN, XMLNS_PATTERN, EXACT_TEXT_OPTIONS, ROOT_PATTERN, own_elements_sql, sql_text
 from tradeflow.operators.trades import EXTRACTION_SCHEMA
 
 
-def _q(text: str) -> str:
-    """SQL string literal, with backslashes and quotes escaped."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _parsed_type() -> str:
     return StructType.fromDDL(EXTRACTION_SCHEMA).simpleString()
 
@@ -36,7 +31,7 @@ def _ids(p: str, field: str) -> str:
 
 
 def _first(p: str, field: str, attr: str, value: str) -> str:
-    return f"get(filter({_ids(p, field)}, x -> x.{attr} = {_q(value)}), 0)"
+    return f"get(filter({_ids(p, field)}, x -> x.{attr} = {sql_text(value)}), 0)"
 
 
 def _timestamps(p: str) -> str:
@@ -49,30 +44,30 @@ def statements() -> list[str]:
     murex = _first("p", "tradeId", "_tradeIdScheme", fpml.MUREX_TRADE_ID_SCHEME)
     usins = _first("p", "issuer", "_issuerIdScheme", fpml.USI_NAMESPACE_ISSUER_SCHEME)
     usi = _first("p", "tradeId", "_tradeIdScheme", fpml.USI_SCHEME)
-    opts = ", ".join(f"{_q(k)}, {_q(v)}" for k, v in EXACT_TEXT_OPTIONS.items())
+    opts = ", ".join(f"{sql_text(k)}, {sql_text(v)}" for k, v in EXACT_TEXT_OPTIONS.items())
     prefix = f"CASE WHEN tag_name LIKE '%:%' THEN substring_index(tag_name, ':', 1) ELSE '' END"
     return [
         # Root start tag of the text, scanned once.
         "CREATE OR REPLACE TEMPORARY FUNCTION tradeflow_root_tag(content STRING) RETURNS STRING "
-        f"RETURN regexp_extract(content, {_q(ROOT_TAG_CAPTURE_PATTERN)}, 1)",
+        f"RETURN regexp_extract(content, {sql_text(ROOT_TAG_CAPTURE_PATTERN)}, 1)",
         # Namespace URI bound to the root's prefix.
         "CREATE OR REPLACE TEMPORARY FUNCTION tradeflow_root_namespace(tag_name STRING, attrs STRING) RETURNS STRING "
-        f"RETURN nullif(concat(get(filter(arrays_zip(regexp_extract_all(attrs, {_q(XMLNS_PATTERN)}, 1), "
-        f"regexp_extract_all(attrs, {_q(XMLNS_PATTERN)}, 2), regexp_extract_all(attrs, {_q(XMLNS_PATTERN)}, 3)), "
-        f"d -> d['0'] = {prefix}), 0)['1'], get(filter(arrays_zip(regexp_extract_all(attrs, {_q(XMLNS_PATTERN)}, 1), "
-        f"regexp_extract_all(attrs, {_q(XMLNS_PATTERN)}, 2), regexp_extract_all(attrs, {_q(XMLNS_PATTERN)}, 3)), "
+        f"RETURN nullif(concat(get(filter(arrays_zip(regexp_extract_all(attrs, {sql_text(XMLNS_PATTERN)}, 1), "
+        f"regexp_extract_all(attrs, {sql_text(XMLNS_PATTERN)}, 2), regexp_extract_all(attrs, {sql_text(XMLNS_PATTERN)}, 3)), "
+        f"d -> d['0'] = {prefix}), 0)['1'], get(filter(arrays_zip(regexp_extract_all(attrs, {sql_text(XMLNS_PATTERN)}, 1), "
+        f"regexp_extract_all(attrs, {sql_text(XMLNS_PATTERN)}, 2), regexp_extract_all(attrs, {sql_text(XMLNS_PATTERN)}, 3)), "
         f"d -> d['0'] = {prefix}), 0)['2']), '')",
         # Rejection reason from the text, its root tag and its parse.
         f"CREATE OR REPLACE TEMPORARY FUNCTION tradeflow_reason(content STRING, tag STRING, p {ptype}) RETURNS STRING RETURN "
         "CASE WHEN content IS NULL THEN 'null_message' "
-        f"WHEN p._corrupt_record IS NOT NULL OR tag = '' OR NOT (CASE WHEN regexp_extract(tag, {_q('^' + ROOT_TAG_PATTERN)}, 3) = '/' "
-        f"THEN content RLIKE {_q(ROOT_PATTERN + TRAILING_MISC_PATTERN + '$')} "
-        f"WHEN regexp_extract(substring_index(content, '</', -1), {_q(TAIL_END_TAG_PATTERN)}, 1) = regexp_extract(tag, {_q('^' + ROOT_TAG_PATTERN)}, 1) THEN true "
-        f"ELSE regexp_extract(content, {_q(LAST_END_TAG_PATTERN)}, 1) = regexp_extract(tag, {_q('^' + ROOT_TAG_PATTERN)}, 1) END) "
+        f"WHEN p._corrupt_record IS NOT NULL OR tag = '' OR NOT (CASE WHEN regexp_extract(tag, {sql_text('^' + ROOT_TAG_PATTERN)}, 3) = '/' "
+        f"THEN content RLIKE {sql_text(ROOT_PATTERN + TRAILING_MISC_PATTERN + '$')} "
+        f"WHEN regexp_extract(substring_index(content, '</', -1), {sql_text(TAIL_END_TAG_PATTERN)}, 1) = regexp_extract(tag, {sql_text('^' + ROOT_TAG_PATTERN)}, 1) THEN true "
+        f"ELSE regexp_extract(content, {sql_text(LAST_END_TAG_PATTERN)}, 1) = regexp_extract(tag, {sql_text('^' + ROOT_TAG_PATTERN)}, 1) END) "
         "THEN 'malformed_xml' "
-        f"WHEN substring_index(regexp_extract(tag, {_q('^' + ROOT_TAG_PATTERN)}, 1), ':', -1) <> {_q(fpml.ROOT_ELEMENT)} "
-        f"OR NOT coalesce(tradeflow_root_namespace(regexp_extract(tag, {_q('^' + ROOT_TAG_PATTERN)}, 1), "
-        f"regexp_extract(tag, {_q('^' + ROOT_TAG_PATTERN)}, 2)) = {_q(fpml.REPORTING_NAMESPACE)}, false) THEN 'wrong_root' "
+        f"WHEN substring_index(regexp_extract(tag, {sql_text('^' + ROOT_TAG_PATTERN)}, 1), ':', -1) <> {sql_text(fpml.ROOT_ELEMENT)} "
+        f"OR NOT coalesce(tradeflow_root_namespace(regexp_extract(tag, {sql_text('^' + ROOT_TAG_PATTERN)}, 1), "
+        f"regexp_extract(tag, {sql_text('^' + ROOT_TAG_PATTERN)}, 2)) = {sql_text(fpml.REPORTING_NAMESPACE)}, false) THEN 'wrong_root' "
         f"WHEN size({_timestamps('p')}) = 0 THEN 'missing_field:trade_date' "
         f"WHEN {murex} IS NULL THEN 'missing_field:murex_trade_id' "
         f"WHEN {usins} IS NULL THEN 'missing_field:usinamespace' "
@@ -97,7 +92,7 @@ def statements() -> list[str]:
         "CASE WHEN tradeflow_reason(content, tag, p) IS NULL THEN tradeflow_trade_map(p) "
         "ELSE raise_error(concat('trade message rejected: ', tradeflow_reason(content, tag, p))) END",
         "CREATE OR REPLACE TEMPORARY FUNCTION udf_parse_xml(content STRING) RETURNS MAP<STRING, STRING> RETURN "
-        f"tradeflow_checked(content, {root}, from_xml(content, {_q(EXTRACTION_SCHEMA)}, map({opts})))",
+        f"tradeflow_checked(content, {root}, from_xml({own_elements_sql('content')}, {sql_text(EXTRACTION_SCHEMA)}, map({opts})))",
         "CREATE OR REPLACE TEMPORARY FUNCTION xml2json(xml_string STRING) RETURNS VARIANT RETURN "
         "try_parse_json(tradeflow_xml2json_text(xml_string))",
     ]

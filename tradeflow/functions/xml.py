@@ -112,20 +112,51 @@ def root_info(xml: Column, tag: Column | None = None) -> Column:
     )
 
 
-def _without_foreign_names(xml: Column) -> Column:
-    """XML text in which no element of another prefix than the root's can pass for one of the root's namespace.
+def sql_text(text: str) -> str:
+    """SQL string literal, with backslashes and quotes escaped."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    ``from_xml`` drops prefixes. Here ``x:name`` becomes ``x.name``, and under a prefixed root ``name`` becomes
-    ``_.name``. Messages without prefixed elements, the usual case, stay as they are. So do those that bind
-    the root's namespace twice or hold CDATA, whose text must not change.
+
+# Everything in angle brackets: comments, CDATA, instructions and declarations first, then tags.
+_MARKUP = r"""<!--(?s:.*?)-->|<!\[CDATA\[(?s:.*?)\]\]>|<\?(?s:.*?)\?>|<![^>]*>|</?[^\s/>!?](?:[^"'>]++|"[^"]*"|'[^']*')*+>"""
+
+
+def own_elements_sql(xml: str) -> str:
+    """SQL for the XML text ``xml`` (itself SQL) with elements outside the root's namespace renamed to ``_foreign``.
+
+    ``from_xml`` matches names whatever their namespace, so such elements could pass for the root's own. Most
+    messages declare namespaces only in their root tag and use no prefix; they are told by three searches
+    for plain text and stay as they are. For others, one pass over the tags keeps the declarations in scope.
     """
-    root = root_info(xml)
-    prefix = F.concat(F.lit(r"(?!\Q"), root["prefix"], F.lit(r":\E)"))
-    others = F.regexp_replace(xml, F.concat(F.lit("(</?)"), prefix, F.lit(r"([A-Za-z_][^\s/>:]*):")), F.lit("$1$2."))
-    plain = F.regexp_replace(others, r"(</?)([A-Za-z_][^\s/>:]*)(?=[\s/>])", "$1_.$2")
-    renamed = F.when(root["prefix"] == "", others).otherwise(plain)
-    bound_once = F.length(xml) - F.length(F.replace(xml, root["namespace"], F.lit(""))) == F.length(root["namespace"])
-    return F.when(xml.contains("xmlns:") & xml.rlike(r"<[A-Za-z_][^\s/>:]*:") & ~xml.contains("<![CDATA[") & bound_once, renamed).otherwise(xml)
+    declared, tag_name = sql_text(XMLNS_PATTERN), "regexp_extract(tag, '^</?([^\\\\s/>]+)', 1)"
+    head = f"substring_index({xml}, '>', CASE WHEN startswith({xml}, '<?xml') THEN 2 ELSE 1 END)"
+    other_scopes = (
+        f"(substring_index({xml}, 'xmlns', size(split({head}, 'xmlns'))) <> {xml} "
+        f"OR exists(regexp_extract_all({head}, 'xmlns:([^\\\\s=]+)', 1), prefix -> contains({xml}, concat('<', prefix, ':'))))"
+    )
+    added = (
+        f"transform(arrays_zip(regexp_extract_all(tag, {declared}, 1), regexp_extract_all(tag, {declared}, 2), regexp_extract_all(tag, {declared}, 3)), "
+        "d -> struct(s.depth + 1 AS depth, coalesce(d['0'], '') AS prefix, concat(coalesce(d['1'], ''), coalesce(d['2'], '')) AS uri))"
+    )
+    in_scope = f"CASE WHEN tag LIKE '</%' OR NOT contains(tag, 'xmlns') THEN s.scopes ELSE concat(s.scopes, {added}) END"
+    uri = f"coalesce(try_element_at(filter(scopes, x -> x.prefix = CASE WHEN contains({tag_name}, ':') THEN substring_index({tag_name}, ':', 1) ELSE '' END), -1).uri, '')"
+    after = (
+        "named_struct('depth', CASE WHEN tag LIKE '</%' THEN s.depth - 1 WHEN tag LIKE '%/>' THEN s.depth ELSE s.depth + 1 END, "
+        "'scopes', CASE WHEN tag LIKE '</%' THEN filter(scopes, x -> x.depth < s.depth) WHEN tag LIKE '%/>' THEN s.scopes ELSE scopes END, "
+        "'root', coalesce(s.root, uri), 'foreign', concat(s.foreign, CASE WHEN uri = coalesce(s.root, uri) THEN '0' ELSE '1' END))"
+    )
+    step = f"element_at(transform(array({in_scope}), scopes -> element_at(transform(array({uri}), uri -> {after}), 1)), 1)"
+    foreign = (
+        "aggregate(tags, named_struct('depth', 0, 'scopes', array(struct(0 AS depth, '' AS prefix, '' AS uri)), 'root', CAST(NULL AS STRING), 'foreign', ''), "
+        "(s, tag) -> CASE WHEN tag LIKE '<!%' OR tag LIKE '<?%' "
+        f"THEN named_struct('depth', s.depth, 'scopes', s.scopes, 'root', s.root, 'foreign', concat(s.foreign, '0')) ELSE {step} END, s -> s.foreign)"
+    )
+    renamed = "transform(tags, (t, i) -> CASE WHEN substr(flags, i + 1, 1) = '1' THEN regexp_replace(t, '^(</?)[^\\\\s/>]+', '$1_foreign') ELSE t END)"
+    rebuilt = (
+        f"element_at(transform(array(regexp_extract_all({xml}, {sql_text(_MARKUP)}, 0)), tags -> element_at(transform(array({foreign}), flags -> "
+        f"array_join(zip_with(split({xml}, {sql_text(_MARKUP)}), concat({renamed}, array('')), (a, b) -> concat(coalesce(a, ''), coalesce(b, ''))), '')), 1)), 1)"
+    )
+    return f"CASE WHEN {other_scopes} THEN {rebuilt} ELSE {xml} END"
 
 
 def parse_once(df, xml_col: str, schema: str, alias: str = "_xml", options: dict | None = None, root: str | None = None):
@@ -139,7 +170,7 @@ def parse_once(df, xml_col: str, schema: str, alias: str = "_xml", options: dict
     opts = dict(EXACT_TEXT_OPTIONS)
     if options:
         opts.update(options)
-    parsed = F.from_xml(_without_foreign_names(F.col(xml_col)), schema, opts)
+    parsed = F.from_xml(F.expr(own_elements_sql(f"`{xml_col}`")), schema, opts)
     if root is None:
         return df.select("*", F.explode(F.array(parsed)).alias(alias))
     once = F.explode(F.array(F.struct(parsed.alias("p"), root_tag(F.col(xml_col)).alias("t")))).alias("_once")

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradeflow.functions import fpml
 from tradeflow.functions.documents import as_list, doc_get, doc_node, document, text_of
@@ -46,6 +50,42 @@ def path_values(docs: DataFrame, paths: list[list[str | int]], doc_col: str = "t
     return docs.select(*(keep or []), F.explode(found).alias("_found")).select(*(keep or []), "_found.path", "_found.value")
 
 
+_PATH_COUNTS = T.StructType().add("path", T.StringType()).add("objects", T.IntegerType()).add("texts", T.IntegerType()).add("nulls", T.IntegerType())
+
+
+@F.pandas_udf(T.ArrayType(_PATH_COUNTS))
+def _paths(documents: pd.Series) -> pd.Series:
+    """The key paths of each JSON text, with the number of values of each kind."""
+
+    def counted(text: str) -> list[tuple]:
+        found: dict[str, list[int]] = {}
+        waiting = [("", json.loads(text))]
+        while waiting:
+            at, value = waiting.pop()
+            if isinstance(value, list):
+                waiting += [(at, item) for item in value]
+                continue
+            if at:
+                found.setdefault(at, [0, 0, 0])[0 if isinstance(value, dict) else 2 if value is None else 1] += 1
+            if isinstance(value, dict):
+                waiting += [(f"{at}/{key}" if at else key, item) for key, item in value.items()]
+        return [(path, *kinds) for path, kinds in found.items()]
+
+    return documents.map(counted, na_action="ignore")
+
+
+def path_profile(docs: DataFrame, doc_col: str = "trade_msg_json") -> DataFrame:
+    """One row per key path (keys joined by ``/``): ``documents``, ``objects``, ``texts``, ``nulls``, ``most_per_document``.
+
+    Elements of an array are values at the array's own path. Each document is reduced to its distinct
+    paths before the shuffle. Null documents are left out.
+    """
+    found = docs.where(F.col(doc_col).isNotNull()).select(F.inline(_paths(F.to_json(doc_col))))
+    return found.groupBy("path").agg(
+        F.count("*").alias("documents"), *(F.sum(kind).alias(kind) for kind in ("objects", "texts", "nulls")),
+        F.max(F.col("objects") + F.col("texts") + F.col("nulls")).cast("bigint").alias("most_per_document"))
+
+
 def parties(doc: Column) -> Column:
     """``array<variant>`` of the document's top-level party elements (a lone party counts as one)."""
     return as_list(doc_node(doc, ROOT, "party"))

@@ -205,3 +205,25 @@ def run_history(runs: DataFrame, name: str, now, hours: float = 1.0, limit: int
     ordering = [F.col("scheduled_time").desc(), F.col("run_id").desc()]
     top = recent.orderBy(*ordering).limit(limit)
     return top.select(F.row_number().over(Window.orderBy(*ordering)).alias("rank"), *runs.columns)
+
+
+def refresh_lag(runs: DataFrame, refresh_job: str, source_job: str) -> DataFrame:
+    """How far behind its source each refresh left the table: run_id, refreshed_at, raw_as_of, lag_seconds.
+
+    A run that succeeded, or was skipped for want of new rows, brings its table up to date as of its
+    scheduled time. ``raw_as_of`` is the latest such time of ``source_job`` among the runs that had ended when
+    the refresh was due, null if there is none. Both jobs' runs are put in order once, and the latest time is
+    carried forward: within a day by a running maximum, from day to day by one row per day.
+    """
+    counted = runs.dropDuplicates(["run_id"]).where(
+        F.col("name").isin(refresh_job, source_job) & F.col("state").isin("SUCCEEDED", "SKIPPED") & F.col("completed_time").isNotNull())
+    refresh = F.col("name") == refresh_job
+    events = counted.select("run_id", "completed_time", refresh.alias("refresh"), F.when(refresh, F.col("scheduled_time")).otherwise(F.col("completed_time")).alias("at"),
+                            F.when(~refresh, F.col("scheduled_time")).alias("as_of")).withColumn("day", F.to_date("at"))
+    before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = events.groupBy("day").agg(F.max("as_of").alias("latest")).select("day", F.max("latest").over(before).alias("earlier"))
+    # At equal times a source run that has just ended counts.
+    so_far = Window.partitionBy("day").orderBy("at", "refresh").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = events.withColumn("today", F.max("as_of").over(so_far)).where("refresh").join(days, "day").withColumn("raw_as_of", F.greatest("today", "earlier"))
+    lag = (F.unix_micros("completed_time") - F.unix_micros("raw_as_of")) / 1e6
+    return known.select("run_id", F.col("completed_time").alias("refreshed_at"), "raw_as_of", lag.alias("lag_seconds"))

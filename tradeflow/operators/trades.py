@@ -94,11 +94,11 @@ def _identifiers(field: str) -> Column:
 DERIVED = "_parts"
 
 
-def with_parts(parsed: DataFrame, xml_col: str = "trade_msg", keep: list[str] | None = None) -> DataFrame:
+def with_parts(parsed: DataFrame, xml_col: str = "trade_msg", keep: list[str] | None = None, also: dict[str, Column] | None = None) -> DataFrame:
     """Parsed rows plus ``_parts``: status, trade ids, issuers, creation timestamps and parties.
 
     They are computed once, behind a generator, so the rules below read plain columns instead of
-    re-walking the parsed tree (and re-testing the root) for every field.
+    re-walking the parsed tree (and re-testing the root) for every field. ``also`` adds fields by name.
     """
     keep = list(keep or [])
     parts = F.struct(
@@ -107,6 +107,7 @@ def with_parts(parsed: DataFrame, xml_col: str = "trade_msg", keep: list[str] |
         _identifiers("issuer").alias("issuers"),
         flat_path(F.col(PARSED)["header"], "creationTimestamp").alias("timestamps"),
         F.coalesce(F.col(PARSED)["party"], F.array()).alias("parties"),
+        *(column.alias(name) for name, column in (also or {}).items()),
     )
     return parsed.select(*keep, F.explode(F.array(parts)).alias(DERIVED))
 
@@ -186,15 +187,18 @@ def extract_trades(
     murex_scheme: str = fpml.MUREX_TRADE_ID_SCHEME,
     usi_scheme: str = fpml.USI_SCHEME,
     usi_namespace_scheme: str = fpml.USI_NAMESPACE_ISSUER_SCHEME,
+    schema: str = EXTRACTION_SCHEMA,
+    also: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Every input row with ``message`` (map, null when rejected) and ``reason`` (null when accepted).
 
     ``keep`` names input columns to carry along, for example the record metadata used by a quarantine.
-    The plan holds a single parse and no exchange.
+    ``schema`` may hold more than the extraction reads, and ``also`` returns columns of the parsed message
+    beside the map. The plan holds a single parse and no exchange.
     """
     keep = list(keep or [])
-    parsed = parse_trades(df.select(*dict.fromkeys(keep + [xml_col])), xml_col)
-    parts = with_parts(parsed, xml_col, keep)
+    parsed = parse_trades(df.select(*dict.fromkeys(keep + [xml_col])), xml_col, schema)
+    parts = with_parts(parsed, xml_col, keep, also)
     reason = rejection_reason(murex_scheme, usi_scheme, usi_namespace_scheme)
     # The reason is fixed behind one more generator, so the map's guard does not re-derive it.
     checked = parts.select(*keep, F.explode(F.array(F.struct(reason.alias("r"), F.col(DERIVED).alias("d")))).alias("_c"))
@@ -203,6 +207,7 @@ def extract_trades(
         *keep,
         F.when(F.col(REASON).isNull(), message_map(murex_scheme, usi_scheme, usi_namespace_scheme)).alias("message"),
         F.col(REASON),
+        *(F.col(DERIVED)[name].alias(name) for name in also or {}),
     )
 
 

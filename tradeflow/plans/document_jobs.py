@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tradeflow.operators import documents
 from tradeflow.plans.common import raw_trades, run_folder
 from tradeflow.sources import topic
+from tradeflow.sources.targets import NamedTable
 
 META = topic.METADATA_COLUMNS
 
@@ -17,37 +18,45 @@ def _documents(spark: SparkSession, data_dir: str, namespaces: bool = False) ->
     return documents.convert(raw, namespaces=namespaces)
 
 
-def _document_snapshot(spark: SparkSession, data_dir: str, namespaces: bool) -> DataFrame:
-    """Convert every raw message and replace the documents table, malformed rows quarantined.
+def replace_documents(raw: DataFrame, table: NamedTable, namespaces: bool = False) -> DataFrame:
+    """Convert every row of ``raw`` and replace the documents ``table``, malformed rows quarantined.
 
     One write holds both: the documents and, in the quarantine partition, the metadata of rows
     whose XML did not parse (their document is null). The table is read back whole.
     """
-    work = run_folder(spark, "trades_json")
-    converted = _documents(spark, data_dir, namespaces).select(
+    converted = documents.convert(raw.select(*META, "trade_msg"), namespaces=namespaces).select(
         *META,
         "trade_msg_json",
         F.when(F.col("trade_msg").isNotNull() & F.col("trade_msg_json").isNull(), F.lit("quarantine"))
         .otherwise(F.lit("document"))
         .alias("outcome"),
     )
-    converted.write.mode("overwrite").partitionBy("outcome").parquet(f"{work}/trades_json")
-    return spark.read.parquet(f"{work}/trades_json").select(*META, "trade_msg_json")
+    table.replace(converted, "outcome")
+    return table.read().select(*META, "trade_msg_json")
 
 
-def convert_raw_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw message converted to a nested document, stored as a replaced snapshot table.
+def _documents_table(spark: SparkSession, root: str | None) -> NamedTable:
+    return NamedTable(spark, root or run_folder(spark, "documents"), "trades_json")
+
+
+def convert_raw_to_documents(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every raw message converted to a nested document, replacing the table ``trades_json`` under ``root``.
 
     Malformed messages get a null document and are also kept, with their metadata, in the
-    quarantine partition of the same write.
+    quarantine partition of the same write. Without ``root`` the table lies in a folder of this run.
     """
-    return _document_snapshot(spark, data_dir, namespaces=False)
+    return replace_documents(raw_trades(spark, data_dir), _documents_table(spark, root))
 
 
-def convert_documents_namespaced(spark: SparkSession, data_dir: str) -> DataFrame:
+def convert_documents_namespaced(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """As the document snapshot, with element and attribute names qualified by namespace URI
     instead of the prefix written, and without namespace declarations."""
-    return _document_snapshot(spark, data_dir, namespaces=True)
+    return replace_documents(raw_trades(spark, data_dir), _documents_table(spark, root), namespaces=True)
+
+
+def document_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every key path of the converted documents, with how often and with what kinds of value it occurs."""
+    return documents.path_profile(_documents(spark, data_dir))
 
 
 def document_header_fields(spark: SparkSession, data_dir: str) -> DataFrame:

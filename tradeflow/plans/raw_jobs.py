@@ -10,6 +10,7 @@ from tradeflow.plans.common import TASK_RUNS, raw_trades, run_folder
 from tradeflow.sources.tables import read_table, replace_table
 
 EXTRACTION_JOB = "parse_trade_message_task"
+REFRESH_JOB = "trade_message_flat_refresh"
 
 
 def latest_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +56,11 @@ def run_history(spark: SparkSession, data_dir: str, job: str = EXTRACTION_JOB, n
     return monitor.run_history(runs, job, now)
 
 
+def raw_to_flat_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the flat trade table was behind the raw table at each of its refreshes, from the run log."""
+    return monitor.refresh_lag(read_table(spark, data_dir, TASK_RUNS), REFRESH_JOB, EXTRACTION_JOB)
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names) for the jobs above.
 
 NEWEST_RAW_ROWS_SQL = """
@@ -151,3 +157,16 @@ SELECT record_topic AS topic, record_partition AS "partition", count(*) AS rows,
 FROM raw_trades WHERE "timestamp" IS NOT NULL
 GROUP BY record_topic, record_partition
 """
+
+REFRESH_LAG_SQL = """
+WITH counted AS (
+  SELECT DISTINCT run_id, name, scheduled_time, completed_time FROM task_runs
+  WHERE state IN ('SUCCEEDED', 'SKIPPED') AND completed_time IS NOT NULL
+), refreshes AS (
+  SELECT f.run_id, f.completed_time AS refreshed_at,
+         (SELECT max(p.scheduled_time) FROM counted p
+          WHERE p.name = 'parse_trade_message_task' AND p.completed_time <= f.scheduled_time) AS raw_as_of
+  FROM counted f WHERE f.name = 'trade_message_flat_refresh'
+)
+SELECT run_id, refreshed_at, raw_as_of, (epoch_us(refreshed_at) - epoch_us(raw_as_of)) / 1e6 AS lag_seconds FROM refreshes
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.functions import fpml
 from tradeflow.functions.sql import register_functions
-from tradeflow.operators import monitor, trades
+from tradeflow.operators import legs, monitor, trades
 from tradeflow.plans.common import RAW_TRADES, TOPIC_RECORDS, raw_trades, run_folder, stream_path, topic_records, written
 from tradeflow.sources import topic
 from tradeflow.sources.tables import append_table
@@ -64,6 +64,18 @@ def xml_path_text_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.withColumnRenamed("record_partition", "partition").withColumnRenamed("record_offset", "offset")
 
 
+def swap_leg_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payer, receiver, dates, notional, currency and rate of each swap leg in each accepted message."""
+    df = legs.leg_terms(raw_trades(spark, data_dir), keep=["record_partition", "record_offset"])
+    return df.withColumnsRenamed({"record_partition": "partition", "record_offset": "offset"})
+
+
+def trade_amendment_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each message of a trade changed in its swap terms; resends and redeliveries change nothing."""
+    raw = raw_trades(spark, data_dir)
+    return legs.amendments(written(spark, legs.message_terms(raw), "amendments"), raw)
+
+
 def first_trade_id_by_scheme(spark: SparkSession, data_dir: str) -> DataFrame:
     """First trade identifier under each identifier scheme of each qualifying message."""
     df = trades.first_trade_id_by_scheme(raw_trades(spark, data_dir), keep=["record_partition", "record_offset"])
