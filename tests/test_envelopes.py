@@ -54,9 +54,7 @@ def test_decode_matches_python(spark, odd):
 
 def test_inferred_schema_orders_new_keys_as_written(spark, sf001):
     rec = spark.read.parquet(f"{sf001}/topic_records.parquet").where("topic = 'trades_stream'")
-    extra = topic.infer_envelope_schema(rec)
-    assert [f.name for f in extra.fields] == ["source_system", "schema_version"]
-    assert [f.dataType.simpleString() for f in extra.fields] == ["string", "bigint"]
+    assert topic.landed(topic.decode_records(rec)).dtypes[7:] == [("source_system", "string"), ("schema_version", "bigint")]
 
 
 def _py_kind(v):

@@ -21,19 +21,18 @@ def _rows(df):
 def test_ingest_restarts_lose_and_repeat_nothing(spark, sf001):
     records = spark.read.parquet(f"{sf001}/topic_records.parquet")
     work = work_dir(spark, "test_ingest")
-    extra = topic.infer_envelope_schema(records.where("topic = 'trades_stream'"))
     log = flows.RunLog(spark, f"{work}/run_log")
 
     def flow():
-        return flows.ingest_flow(spark, f"{work}/records", f"{work}/landing", f"{work}/ck", extra=extra, run_log=log)
+        return flows.ingest_flow(spark, f"{work}/records", f"{work}/landing", f"{work}/ck", run_log=log)
 
     for k in range(2):
         records.where(F.pmod("offset", F.lit(2)) == k).write.mode("append").parquet(f"{work}/records")
         flow().run_once()
     idle = flow().run_once()
     assert [r["state"] for r in idle] == ["SKIPPED"]
-    landed = flows.read_raw(spark, f"{work}/landing", extra)
-    batch = topic.landed(topic.decode_records(records.where("topic = 'trades_stream'"), extra), extra)
+    landed = flows.read_raw(spark, f"{work}/landing")
+    batch = topic.landed(topic.decode_records(records.where("topic = 'trades_stream'")))
     assert _rows(landed) == _rows(batch)
     assert landed.groupBy("record_partition", "record_offset").count().where("count > 1").count() == 0
 
@@ -83,9 +82,8 @@ def test_pipeline_runs_continuously_on_processing_time_triggers(spark, sf001):
 
     records = spark.read.parquet(f"{sf001}/topic_records.parquet")
     work = work_dir(spark, "test_continuous")
-    extra = topic.infer_envelope_schema(records.where("topic = 'trades_stream'"))
     records.where(F.pmod("offset", F.lit(2)) == 0).write.parquet(f"{work}/records")
-    pipeline = TradePipeline(spark, f"{work}/records", f"{work}/flow", extra=extra,
+    pipeline = TradePipeline(spark, f"{work}/records", f"{work}/flow",
                              ingest_interval="1 second", extraction_interval="1 second", flat_lag="1 second")
     pipeline.start()
     try:
@@ -95,7 +93,7 @@ def test_pipeline_runs_continuously_on_processing_time_triggers(spark, sf001):
     finally:
         pipeline.stop()
     batch = trades.to_columns(trades.accepted(trades.extract_trades(
-        topic.landed(topic.decode_records(records.where("topic = 'trades_stream'"), extra), extra))))
+        topic.landed(topic.decode_records(records.where("topic = 'trades_stream'"))))))
     assert _rows(pipeline.flat_table()) == _rows(batch)
     log = pipeline.run_log.read()
     assert log.where("state = 'SUCCEEDED'").count() >= 3
@@ -141,14 +139,14 @@ def test_freshness_measures_the_lag(spark, sf001):
 
 
 def test_extra_keys_keep_values_of_every_kind_and_any_name(spark, sf001):
-    values = ['{"trade_msg": "<a/>", "timestamp": 1, "reason": "late", "outcome": 7, "value_text": {"a": [1]}, "x": "s"}',
+    values = ['{"trade_msg": "<a/>", "timestamp": 1, "reason": "late", "outcome": 7, "value_text": {"a": [1]}, "x": "s", "Timestamp": 9, "record_key": "k"}',
               '{"trade_msg": 5, "timestamp": 2, "reason": 3, "outcome": "ok", "value_text": null, "x": [true]}', "no json"]
     given = spark.read.parquet(f"{sf001}/topic_records.parquet").where("topic = 'trades_stream'").limit(1)
     records = given.crossJoin(spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i long, v string"))
     records = records.withColumn("value", F.col("v").cast("binary")).withColumn("offset", F.col("i")).select(given.columns)
-    work, extra = work_dir(spark, "test_keys"), topic.infer_envelope_schema(records)
+    work = work_dir(spark, "test_keys")
     records.write.parquet(f"{work}/records")
-    flows.ingest_flow(spark, f"{work}/records", f"{work}/landing", f"{work}/ck", extra=extra).run_once()
-    rows = flows.read_raw(spark, f"{work}/landing", extra).orderBy("record_offset").select("trade_msg", "reason", "outcome", "value_text", "x").collect()
-    assert [tuple(r) for r in rows] == [("<a/>", "late", "7", '{"a":[1]}', "s"), (None, "3", "ok", None, "[true]")]
+    flows.ingest_flow(spark, f"{work}/records", f"{work}/landing", f"{work}/ck").run_once()
+    rows = flows.read_raw(spark, f"{work}/landing").orderBy("record_offset").select("trade_msg", "reason", "outcome", "value_text", "x", "timestamp", "Timestamp_2", "record_key_2").collect()
+    assert [tuple(r) for r in rows] == [("<a/>", "late", "7", '{"a":[1]}', "s", 1.0, 9, "k"), (None, "3", "ok", None, "[true]", 2.0, None, None)]
     assert [(r.reason, r.value_text) for r in flows.read_ingest_quarantine(spark, f"{work}/landing").collect()] == [("not_json", "no json")]

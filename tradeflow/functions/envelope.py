@@ -71,15 +71,9 @@ def _key_path(key: str) -> str:
     return "$['" + key.replace("\\", "\\\\").replace("'", "\\'") + "']"
 
 
-def field_value(parsed: Column, key: str, data_type: DataType) -> Column:
-    """Top-level ``key`` of a parsed envelope as ``data_type``, null when its JSON kind does not fit.
-
-    A string column other than the envelope's fixed keys keeps values of any other kind as their JSON text.
-    """
-    node = F.try_variant_get(parsed, _key_path(key), "variant")
+def typed(node: Column, data_type: DataType) -> Column:
+    """A JSON value (VARIANT) as ``data_type``, null when its kind does not fit."""
     k = json_kind(node)
-    if isinstance(data_type, StringType) and key not in ENVELOPE_SCHEMA.names:
-        return F.when(k == "string", F.try_variant_get(node, "$", "string")).when(k != "null", F.to_json(node))
     if isinstance(data_type, StringType):
         ok = k == "string"
     elif isinstance(data_type, DoubleType):
@@ -93,6 +87,20 @@ def field_value(parsed: Column, key: str, data_type: DataType) -> Column:
     return F.when(ok, F.try_variant_get(node, "$", data_type.simpleString()))
 
 
+def field_value(parsed: Column, key: str, data_type: DataType) -> Column:
+    """Top-level ``key`` of a parsed envelope as ``data_type``, null when its JSON kind does not fit."""
+    return typed(F.try_variant_get(parsed, _key_path(key), "variant"), data_type)
+
+
+def other_keys(parsed: Column, text: Column) -> Column:
+    """The envelope's keys beyond :data:`ENVELOPE_SCHEMA` in the order written, each with its value as JSON text; null if none."""
+    others = F.map_filter(F.try_variant_get(parsed, "$", "map<string,variant>"), lambda key, _: ~key.isin(ENVELOPE_SCHEMA.names))
+    placed = F.transform(F.map_entries(others), lambda e: F.struct(
+        F.instr(text, F.concat(F.lit('"'), e["key"], F.lit('"'))).alias("at"), e["key"].alias("key"), F.to_json(e["value"]).alias("value")))
+    ordered = F.transform(F.array_sort(placed), lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value")))
+    return F.when(F.size(others) > 0, ordered)
+
+
 def is_object(parsed: Column) -> Column:
     return F.coalesce(json_kind(parsed) == "object", F.lit(False))
 

@@ -126,7 +126,7 @@ def _build_flat_table(spark: SparkSession, data_dir: str, work: str) -> tuple[fl
     log = flows.RunLog(spark, f"{work}/run_log")
 
     def raw_stream():
-        return spark.readStream.schema(topic.raw_schema()).parquet(source).select(
+        return spark.readStream.schema(topic.RAW_SCHEMA).parquet(source).select(
             *META, "trade_msg"
         )
 
@@ -253,8 +253,7 @@ def trade_flow_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     from tradeflow.streaming.pipeline import TradePipeline
 
     work = run_folder(spark, "trade_flow")
-    extra = topic.infer_envelope_schema(topic_records(spark, data_dir).where(F.col("topic") == MAIN_TOPIC))
-    pipeline = TradePipeline(spark, stream_path(data_dir, TOPIC_RECORDS), work, extra=extra)
+    pipeline = TradePipeline(spark, stream_path(data_dir, TOPIC_RECORDS), work)
     pipeline.catch_up()
     return pipeline.flat_table()
 

@@ -8,9 +8,10 @@ read is identical for both.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     BooleanType,
     DoubleType,
@@ -116,35 +117,32 @@ def route_topics(records: DataFrame, mapping: dict[str, str]) -> dict[str, DataF
     return {table: routed.where(F.col("target_table") == table).drop("target_table") for table in set(mapping.values())}
 
 
-def raw_schema(extra: StructType | None = None) -> StructType:
-    """Columns of the raw table: metadata, the two envelope keys, then any inferred extra keys."""
-    fields = [
-        StructField("record_topic", StringType()),
-        StructField("record_partition", IntegerType()),
-        StructField("record_offset", LongType()),
-        StructField("record_key", StringType()),
-        StructField("record_timestamp", TimestampType()),
-        *envelope.ENVELOPE_SCHEMA.fields,
-    ]
-    known = {f.name for f in fields}
-    for f in (extra.fields if extra else []):
-        if f.name not in known:
-            fields.append(StructField(f.name, f.dataType, True))
-    return StructType(fields)
+# Columns of the raw table that every record has.
+RAW_SCHEMA = StructType([
+    StructField("record_topic", StringType()),
+    StructField("record_partition", IntegerType()),
+    StructField("record_offset", LongType()),
+    StructField("record_key", StringType()),
+    StructField("record_timestamp", TimestampType()),
+    *envelope.ENVELOPE_SCHEMA.fields,
+])
+# Where a landed record keeps the rest of its envelope, until a read turns the keys into columns.
+OTHER_KEYS = "$other_keys"
+OTHER_KEYS_TYPE = ArrayType(StructType([StructField("key", StringType()), StructField("value", StringType())]))
 
 
-def decode_records(records: DataFrame, extra: StructType | None = None) -> DataFrame:
+def decode_records(records: DataFrame) -> DataFrame:
     """Records with their envelope decoded, plus :data:`REASON` (null when the record lands).
 
-    Landing rows hold the raw table's columns; The reason is tombstone, not_json or not_object for
-    records that go to the quarantine, which also keeps :data:`VALUE_TEXT` (invalid UTF-8 replaced).
+    Rows hold :data:`RAW_SCHEMA` and, in :data:`OTHER_KEYS`, every other key of the envelope. The reason is
+    tombstone, not_json or not_object for records that go to the quarantine, which also keeps
+    :data:`VALUE_TEXT` (invalid UTF-8 replaced).
     """
-    schema = raw_schema(extra)
-    envelope_fields = StructType([f for f in schema.fields if f.name not in METADATA_COLUMNS])
     parsed = envelope.with_parsed(with_record_metadata(records))
     return parsed.select(
         *METADATA_COLUMNS,
-        *envelope.decode_columns(F.col("_env"), envelope_fields),
+        *envelope.decode_columns(F.col("_env")),
+        envelope.other_keys(F.col("_env"), F.col("value").cast("string")).alias(OTHER_KEYS),
         F.when(F.col("value").isNull(), F.lit("tombstone"))
         .when(F.col("_env").isNull(), F.lit("not_json"))
         .when(~envelope.is_object(F.col("_env")), F.lit("not_object"))
@@ -153,9 +151,42 @@ def decode_records(records: DataFrame, extra: StructType | None = None) -> DataF
     )
 
 
-def landed(decoded: DataFrame, extra: StructType | None = None) -> DataFrame:
+def landed(decoded: DataFrame) -> DataFrame:
     """Rows of :func:`decode_records` that belong in the raw table, with its columns."""
-    return decoded.where(F.col(REASON).isNull()).select(*[f.name for f in raw_schema(extra).fields])
+    return with_key_columns(decoded.where(F.col(REASON).isNull()))
+
+
+def key_columns(rows: DataFrame) -> dict[str, StructField]:
+    """A column for each key in :data:`OTHER_KEYS`, in the order they are written.
+
+    Only that narrow column is read, and only the distinct keys reach the driver. Keys of mixed, nested or
+    null kind become strings. A key that differs from another column only in case gets a number behind its name.
+    """
+    found = rows.select(F.posexplode(OTHER_KEYS).alias("at", "e")).select("at", "e.key", envelope.json_kind(F.parse_json("e.value")).alias("kind"))
+    kinds = F.collect_set(F.when(F.col("kind") != "null", F.col("kind")))
+    keys = found.groupBy("key").agg(F.min("at").alias("at"), envelope.value_type(kinds).alias("type")).collect()
+    columns, taken = {}, {name.lower() for name in RAW_SCHEMA.names}
+    for row in sorted(keys, key=lambda r: (r["at"], r["key"])):
+        name, n = row["key"], 1
+        while name.lower() in taken:
+            n += 1
+            name = f"{row['key']}_{n}"
+        taken.add(name.lower())
+        columns[row["key"]] = StructField(name, _TYPES.get(row["type"], StringType()))
+    return columns
+
+
+def with_key_columns(rows: DataFrame) -> DataFrame:
+    """Landed rows as the raw table: :data:`RAW_SCHEMA`, then one nullable column per other envelope key."""
+
+    def column(key: str, field: StructField) -> Column:
+        text = F.get(F.filter(OTHER_KEYS, lambda e: e["key"] == key), 0)["value"]
+        value = envelope.typed(F.parse_json(text), field.dataType)
+        if isinstance(field.dataType, StringType):  # values of other kinds stay as their JSON text
+            value = F.coalesce(value, F.nullif(text, F.lit("null")))
+        return value.alias(field.name)
+
+    return rows.select(*RAW_SCHEMA.names, *(column(key, field) for key, field in key_columns(rows).items()))
 
 
 def quarantined(decoded: DataFrame) -> DataFrame:
@@ -230,23 +261,6 @@ def infer_envelope_keys(records: DataFrame) -> DataFrame:
 _TYPES = {"bigint": LongType(), "double": DoubleType(), "string": StringType(), "boolean": BooleanType()}
 
 
-def infer_envelope_schema(records: DataFrame, known: StructType | None = None) -> StructType:
-    """Extra raw-table columns for envelope keys beyond the known ones, in the order they are written.
-
-    The key summary has one row per distinct key name, so it is small enough to bring to the driver.
-    Keys of mixed, nested or null kind are kept as strings so their values are not lost.
-    """
-    known_names = {f.name for f in raw_schema(known).fields}
-    stats = _envelope_key_stats(records)
-    rows = stats.select("key_name", envelope.value_type(F.col("kinds")).alias("value_type"), "first_position").collect()
-    extra = [f for f in (known.fields if known else [])]
-    for row in sorted(rows, key=lambda r: (r.first_position or 0, r.key_name)):
-        if row.key_name in known_names:
-            continue
-        extra.append(StructField(row.key_name, _TYPES.get(row.value_type, StringType()), True))
-    return StructType(extra)
-
-
 def publish(raw: DataFrame, topic: str) -> DataFrame:
     """Raw rows as topic records (key null, value = JSON envelope) ready for the Kafka or file sink."""
     return raw.select(

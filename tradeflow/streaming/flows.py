@@ -256,7 +256,6 @@ def ingest_flow(
     landing_path: str,
     checkpoint: str,
     routes: dict[str, str] | None = None,
-    extra: StructType | None = None,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     run_log: RunLog | None = None,
@@ -266,8 +265,8 @@ def ingest_flow(
 ) -> Flow:
     """Topic records to the raw table (outcome ``raw``) and its quarantine (outcome ``quarantine``).
 
-    Only records of topics routed to the raw table are read; envelopes are decoded with the raw
-    table's declared columns, ``extra`` adding inferred envelope keys.
+    Only records of topics routed to the raw table are read. Envelope keys that no column is declared for
+    land with their record and become columns when the table is read, so nothing is scanned beforehand.
     """
     routes = routes or {"trades_stream": "trades_stream"}
     topics = list(routes)
@@ -278,7 +277,7 @@ def ingest_flow(
                                 max_bytes_per_trigger=topic.MAX_BYTES_PER_BATCH)
 
     def transform(records: DataFrame) -> DataFrame:
-        decoded = topic.decode_records(records, extra)
+        decoded = topic.decode_records(records)
         return decoded.withColumn(
             topic.OUTCOME, F.when(F.col(topic.REASON).isNull(), F.lit(RAW_OUTCOME)).otherwise(F.lit(QUARANTINE_OUTCOME))
         ).withColumn(topic.VALUE_TEXT, F.when(F.col(topic.REASON).isNotNull(), F.col(topic.VALUE_TEXT)))
@@ -286,17 +285,16 @@ def ingest_flow(
     return Flow(spark, "ingest_trades_stream", read, transform, landing_path, checkpoint, [topic.OUTCOME], run_log, interval)
 
 
-def read_raw(spark: SparkSession, landing_path: str, extra: StructType | None = None, stream: bool = False) -> DataFrame:
-    """The raw table of an ingest flow's landing folder (batch or stream).
+def read_raw(spark: SparkSession, landing_path: str, stream: bool = False) -> DataFrame:
+    """The raw table of an ingest flow's landing folder.
 
     The sink's root is read so that Spark lists files from the sink's commit log; the partition
-    filter then keeps the raw rows.
+    filter then keeps the raw rows. A stream has the declared columns only, as its schema must not change.
     """
-    schema = topic.raw_schema(extra)
-    full = StructType(schema.fields + _QUARANTINE_FIELDS.fields + _OUTCOME.fields)
-    reader = (spark.readStream if stream else spark.read).schema(full).option("mergeSchema", "true")
-    df = reader.parquet(landing_path).where(F.col(topic.OUTCOME) == RAW_OUTCOME)
-    return df.select(*schema.fieldNames())
+    others = StructType([StructField(topic.OTHER_KEYS, topic.OTHER_KEYS_TYPE)])
+    full = StructType(topic.RAW_SCHEMA.fields + others.fields + _QUARANTINE_FIELDS.fields + _OUTCOME.fields)
+    rows = (spark.readStream if stream else spark.read).schema(full).parquet(landing_path).where(F.col(topic.OUTCOME) == RAW_OUTCOME)
+    return rows.select(*topic.RAW_SCHEMA.names) if stream else topic.with_key_columns(rows)
 
 
 def read_ingest_quarantine(spark: SparkSession, landing_path: str) -> DataFrame:

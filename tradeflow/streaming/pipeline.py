@@ -7,7 +7,6 @@ table into the stage. Every stage resumes from its own saved position, and each
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tradeflow.sources import stage, topic
 from tradeflow.streaming import flows
@@ -22,7 +21,6 @@ class TradePipeline:
         records_path: str,
         work: str,
         file_glob: str | None = None,
-        extra: StructType | None = None,
         routes: dict[str, str] | None = None,
         max_files_per_trigger: int | None = None,
         xml_stage: stage.Stage | None = None,
@@ -34,10 +32,9 @@ class TradePipeline:
     ):
         self.spark = spark
         self.work = work
-        self.extra = extra
         self.run_log = flows.RunLog(spark, f"{work}/run_log")
         self.ingest = flows.ingest_flow(
-            spark, records_path, self.landing, f"{work}/checkpoints/ingest", routes, extra,
+            spark, records_path, self.landing, f"{work}/checkpoints/ingest", routes,
             file_glob=file_glob, max_files_per_trigger=max_files_per_trigger, run_log=self.run_log,
             interval=ingest_interval, source=source, source_options=source_options,
         )
@@ -67,7 +64,7 @@ class TradePipeline:
         return f"{self.work}/stage/xml_data_out"
 
     def _raw_stream(self) -> DataFrame:
-        return flows.read_raw(self.spark, self.landing, self.extra, stream=True).select(*topic.METADATA_COLUMNS, "trade_msg")
+        return flows.read_raw(self.spark, self.landing, stream=True).select(*topic.METADATA_COLUMNS, "trade_msg")
 
     def catch_up(self, export: bool = True) -> None:
         """Run every stage once over all available input, in order, then export the flat table."""
@@ -96,7 +93,7 @@ class TradePipeline:
             flow.refresh()
 
     def raw_table(self) -> DataFrame:
-        return flows.read_raw(self.spark, self.landing, self.extra)
+        return flows.read_raw(self.spark, self.landing)
 
     def message_table(self) -> DataFrame:
         return flows.read_messages(self.spark, self.messages)
