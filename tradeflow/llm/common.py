@@ -53,17 +53,18 @@ def components(links: DataFrame) -> DataFrame:
 
     Ids take the smallest root among their neighbours, then the root of that root, until nothing
     changes; long chains shrink by half each time. Each step is stored, so a lost executor costs one step.
-    Up to :data:`BROADCAST_ROWS` links, the ids' roots are broadcast, which leaves one shuffle a step.
     """
     both = stored(links.select("a", "b").union(links.select(F.col("b"), F.col("a"))))
+    # A table that could be broadcast is cheaper in one partition: no step shuffles, and one task does what hundreds would.
     small = both.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    sent = F.broadcast if small else lambda df: df
-    roots = stored(both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("id"), F.least("a", "b").alias("root")))
+    placed = lambda df: df.coalesce(1) if small else df
+    both = placed(both)
+    roots = placed(stored(both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("id"), F.least("a", "b").alias("root"))))
     while True:
-        near = both.join(sent(roots), both.b == roots.id).groupBy(both.a.alias("id")).agg(F.min("root").alias("near"))
-        nearer = near.join(sent(roots), "id").select("id", F.col("root").alias("old"), F.least("root", "near").alias("via"))
+        near = both.join(roots, both.b == roots.id).groupBy(both.a.alias("id")).agg(F.min("root").alias("near"))
+        nearer = roots.join(near, "id").select("id", F.col("root").alias("old"), F.least("root", "near").alias("via"))
         further = roots.select(F.col("id").alias("via"), F.col("root").alias("next"))
-        step = stored(nearer.join(sent(further), "via").select("id", "old", F.least("via", "next").alias("root")))
+        step = placed(stored(nearer.join(further, "via").select("id", "old", F.least("via", "next").alias("root"))))
         roots = step.select("id", "root")
         if step.where("root <> old").isEmpty():
             return roots
