@@ -190,8 +190,9 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         placed = _placed(members, roots, order)
         pairs = placed.where("root <> hub_root").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
         near = _verified(_outlined(pairs, distinct), texts)
-        links = near if links is None else links.union(near)
-        roots = components(links)
+        if links is None or not near.isEmpty():
+            links = near if links is None else links.union(near)
+            roots = components(links)
     # What is still apart from its band's class is compared with every member of another class.
     placed = stored(_placed(members, roots, F.col("id")))
     apart = placed.where("root <> hub_root").select("band", F.col("id").alias("x"), F.col("root").alias("x_root"))
@@ -201,7 +202,9 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     rest = (apart.join(near, "band")
             .where((F.col("root") != F.col("x_root")) & _may_match("n", "outline", "x_n", "x_outline") & first_shared)
             .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct())
-    roots = components(links.union(_verified(rest, texts)))
+    late = _verified(rest, texts)
+    if not late.isEmpty():
+        roots = components(links.union(late))
     classes = (distinct.select("digest", "id").join(roots, "id", "left")
                .select("digest", F.coalesce("root", "id").alias("class_id")))
     found = stored(rows.select("id", "digest").join(classes, "digest").groupBy("id").agg(F.min("class_id").alias("class_id")))
