@@ -36,14 +36,17 @@ def bound(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-# Letters of scripts that put no spaces between words; each counts as a word.
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+# Letters of scripts that put no spaces between words (Thai, Lao, Burmese, Khmer, kana, Chinese); each counts as a
+# word. Code ranges, since looking up a character's script takes longer than all other work on a text.
+UNSPACED = r"[\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}]"
+# Holds all of them in two ranges: a quick test that most texts fail.
+_MAYBE_UNSPACED = r"[\x{0E00}-\x{1FFF}\x{3000}-\x{3FFFF}]"
 
 
 def word_hashes(text: Column) -> Column:
     """64-bit hashes of the lower-case words of ``text`` in order: runs of letters and digits, single letters where
     a script has no spaces. Null text has none."""
-    parted = F.when(text.rlike(UNSPACED), F.regexp_replace(text, f"({UNSPACED})", " $1 ")).otherwise(F.coalesce(text, F.lit("")))
+    parted = F.when(text.rlike(_MAYBE_UNSPACED), F.regexp_replace(text, f"({UNSPACED})", " $1 ")).otherwise(F.coalesce(text, F.lit("")))
     words = F.array_remove(F.split(F.lower(parted), r"[^\p{L}\p{N}]+"), "")
     return F.transform(words, lambda w: F.xxhash64(w))
 
