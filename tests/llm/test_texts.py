@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tradeflow.llm import language, line_dedup, near_duplicates, pieces, secret_scan, token_files
+from tradeflow.llm import common, language, line_dedup, near_duplicates, pieces, secret_scan, token_files
 
 DOCS = "doc_id long, text string"
 
@@ -275,3 +275,13 @@ def test_pieces_equal_the_library_and_round_trip(spark):
     out = sorted((r.doc_id, r.token_ids, r.n_tokens, r.restored) for r in pieces.encode_documents(docs, model).where("doc_id > 1").collect())
     assert out == [(2, [], 0, True), (3, transducer.processor.encode("Hello  wörld\n"), len(transducer.processor.encode("Hello  wörld\n")), True)]
     assert pieces.encode_documents(docs, model).where("token_ids is null").count() == 2
+
+
+@pytest.mark.parametrize("rows_of_one_task", [common.BROADCAST_ROWS, 0])
+def test_connected_ids_take_the_smallest_one(spark, monkeypatch, rows_of_one_task):
+    monkeypatch.setattr(common, "BROADCAST_ROWS", rows_of_one_task)
+    chain = [(k + 1, k) for k in range(100, 140)]
+    links = spark.createDataFrame(chain + [(1, 2), (2, 1), (7, 7), (9, 5), (8, 9), (5, 6)], "a long, b long")
+    found = {r.id: r.root for r in common.components(links).collect()}
+    assert found == {k: 100 for k in range(100, 141)} | {1: 1, 2: 1, 7: 7, 5: 5, 6: 5, 8: 5, 9: 5}
+    assert common.components(links.limit(0)).collect() == []
