@@ -12,6 +12,13 @@ MUREX_TRADE_ID_SCHEME = "http://clearing.example/coding-scheme/murex-trade-id"
 USI_SCHEME = "http://www.fpml.org/coding-scheme/external/unique-transaction-identifier"
 USI_NAMESPACE_ISSUER_SCHEME = "USINamespace"
 
+# Identifier schemes whose values follow one trade through its messages.
+LINKED_ID_SCHEMES = (
+    MUREX_TRADE_ID_SCHEME,
+    "http://clearing.example/coding-scheme/murex-contract-id",
+    USI_SCHEME,
+)
+
 # Party roles of the party pivot, in column order, with the pivot's column names.
 PIVOT_ROLES = (
     ("party1", "party1"),

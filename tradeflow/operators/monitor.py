@@ -227,3 +227,20 @@ def refresh_lag(runs: DataFrame, refresh_job: str, source_job: str) -> DataFrame
     known = events.withColumn("today", F.max("as_of").over(so_far)).where("refresh").join(days, "day").withColumn("raw_as_of", F.greatest("today", "earlier"))
     lag = (F.unix_micros("completed_time") - F.unix_micros("raw_as_of")) / 1e6
     return known.select("run_id", F.col("completed_time").alias("refreshed_at"), "raw_as_of", lag.alias("lag_seconds"))
+
+
+def reconcile_exports(table: DataFrame, staged: DataFrame) -> DataFrame:
+    """Each trade of the flat ``table`` and of the ``staged`` export rows: its rows, latest date on both sides and ``status``.
+
+    Both inputs have ``murex_trade_id`` and ``trade_date`` as text. Ids are compared without surrounding white
+    space; rows without one are left out. A trade is ``stale`` when the table has a later date than the exports.
+    """
+    trade = F.nullif(F.btrim("murex_trade_id", F.lit(" \t\n\r")), F.lit("")).alias("murex_trade_id")
+    side = lambda df, name: (df.select(trade, "trade_date").where("murex_trade_id is not null").groupBy("murex_trade_id")
+                             .agg(F.count("*").alias(f"{name}_rows"), F.max("trade_date").alias(f"{name}_latest")))
+    status = (F.when(F.col("staged_rows").isNull(), "not_exported").when(F.col("table_rows").isNull(), "not_in_table")
+              .when((F.col("table_latest") > F.col("staged_latest")) | (F.col("table_latest").isNotNull() & F.col("staged_latest").isNull()), "stale")
+              .otherwise("current"))
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+    return side(table, "table").join(side(staged, "staged"), "murex_trade_id", "full_outer").select(
+        "murex_trade_id", count("table_rows"), count("staged_rows"), "table_latest", "staged_latest", status.alias("status"))

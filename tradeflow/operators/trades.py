@@ -91,6 +91,11 @@ def _identifiers(field: str) -> Column:
     return flat_path(F.col(PARSED)["trade"], "tradeHeader", "partyTradeIdentifier", field)
 
 
+def trade_ids() -> Column:
+    """The trade identifiers of a parsed message, with their schemes, in document order."""
+    return _identifiers("tradeId")
+
+
 DERIVED = "_parts"
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.functions import fpml
 from tradeflow.functions.sql import register_functions
-from tradeflow.operators import legs, monitor, trades
+from tradeflow.operators import legs, monitor, references, trades
 from tradeflow.plans.common import RAW_TRADES, TOPIC_RECORDS, raw_trades, run_folder, stream_path, topic_records, written
 from tradeflow.sources import topic
 from tradeflow.sources.tables import append_table
@@ -76,6 +76,23 @@ def trade_amendment_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return legs.amendments(written(spark, legs.message_terms(raw), "amendments"), raw)
 
 
+def open_swap_positions(spark: SparkSession, data_dir: str, as_of: str = "2026-01-01") -> DataFrame:
+    """Fixed-rate notional still open on the day ``as_of`` per portfolio, clearing house and currency."""
+    raw = raw_trades(spark, data_dir)
+    return legs.open_positions(written(spark, legs.trade_positions(raw, as_of), "open_positions"), raw)
+
+
+def broken_message_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """References inside messages that lead to no element or to several."""
+    df = references.broken_references(raw_trades(spark, data_dir), keep=["record_partition", "record_offset"])
+    return df.withColumnsRenamed({"record_partition": "partition", "record_offset": "offset"})
+
+
+def linked_trade_identifiers(spark: SparkSession, data_dir: str, schemes: tuple[str, ...] = fpml.LINKED_ID_SCHEMES) -> DataFrame:
+    """All identifiers that messages give to the same trade, each with the trade's first one."""
+    return references.linked_identifiers(raw_trades(spark, data_dir), list(schemes))
+
+
 def first_trade_id_by_scheme(spark: SparkSession, data_dir: str) -> DataFrame:
     """First trade identifier under each identifier scheme of each qualifying message."""
     df = trades.first_trade_id_by_scheme(raw_trades(spark, data_dir), keep=["record_partition", "record_offset"])
