@@ -2,15 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from tradeflow.session import shared_root
 
 # A table of at most this many narrow rows (keys and a few numbers) may be broadcast.
 BROADCAST_ROWS = 500_000
@@ -20,14 +13,6 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared checkpoint folder, so that later reads survive a lost executor."""
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(shared_root(df.sparkSession))
-    return df.checkpoint()
-
-
 def sized(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast when it was counted to hold at most ``max_rows`` rows, else as it is.
 
@@ -54,42 +39,3 @@ def word_hashes(text: Column) -> Column:
     parted = F.when(text.rlike(_MAYBE_UNSPACED), F.regexp_replace(text, f"({UNSPACED})", " $1 ")).otherwise(F.coalesce(text, F.lit("")))
     words = F.array_remove(F.split(F.lower(parted), r"[^\p{L}\p{N}]+"), "")
     return F.transform(words, lambda w: F.xxhash64(w))
-
-
-def _connected(links: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The smallest connected id of every id in all ``links`` together."""
-    parts = list(links)
-    if parts:
-        pairs = pd.concat(parts)
-        ids, places = np.unique(np.concatenate([pairs["a"], pairs["b"]]), return_inverse=True)
-        a, b = places.reshape(2, -1)
-        root = np.arange(len(ids))
-        while (root[a] != root[b]).any():
-            high, low = np.maximum(root[a], root[b]), np.minimum(root[a], root[b])
-            np.minimum.at(root, high, low)
-            while (root != root[root]).any():
-                root = root[root]
-        yield pd.DataFrame({"id": ids, "root": ids[root]})
-
-
-def components(links: DataFrame) -> DataFrame:
-    """The smallest connected id of every id in ``links`` (stored, columns a and b): ``id``, ``root``.
-
-    A table that could be broadcast is connected in one task. In a larger one ids take the smallest root among
-    their neighbours, then the root of that root, until nothing changes; long chains shrink by half each time.
-    Each step is stored, so a lost executor costs one step.
-    """
-    links = links.select("a", "b")
-    if links.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
-        ids = links.schema["a"].dataType
-        return stored(links.coalesce(1).mapInPandas(_connected, T.StructType().add("id", ids).add("root", ids)))
-    both = stored(links.union(links.select(F.col("b"), F.col("a"))))
-    roots = stored(both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("id"), F.least("a", "b").alias("root")))
-    while True:
-        near = both.join(roots, both.b == roots.id).groupBy(both.a.alias("id")).agg(F.min("root").alias("near"))
-        nearer = roots.join(near, "id").select("id", F.col("root").alias("old"), F.least("root", "near").alias("via"))
-        further = roots.select(F.col("id").alias("via"), F.col("root").alias("next"))
-        step = stored(nearer.join(further, "via").select("id", "old", F.least("via", "next").alias("root")))
-        roots = step.select("id", "root")
-        if step.where("root <> old").isEmpty():
-            return roots

@@ -14,10 +14,10 @@ from collections.abc import Iterator
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeflow.llm.common import stored
+from tradeflow.operators.links import stored
 
 KEEP, REROLE, DELETE, INSERT = "KRDI"
 COSTS = {KEEP: 0, REROLE: 1, DELETE: 2, INSERT: 5}

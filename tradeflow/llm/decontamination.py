@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.llm.common import bound, read, sized, stored, word_hashes
+from tradeflow.llm.common import bound, read, sized, word_hashes
+from tradeflow.operators.links import stored
 
 # Places of the hashed words in a window. Every overlap that EQUAL_SHARE accepts has all words of one of these
 # masks in place somewhere, whichever words are replaced.

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradeflow.llm.common import read, sized, stored
+from tradeflow.llm.common import read, sized
+from tradeflow.operators.links import stored
 
 MIN_LINES = 2
 # A repeated passage is removed from this many words on.

@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeflow.llm.common import sized, stored
+from tradeflow.llm.common import sized
+from tradeflow.operators.links import stored
 
 # A block is the largest whole subtree with at most this many leaves.
 BLOCK_LEAVES = 4096

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradeflow.llm.common import components, read, sized, stored, word_hashes
+from tradeflow.llm.common import read, sized, word_hashes
+from tradeflow.operators.links import components, stored
 
 WIDTH = 5
 SIMILARITY = 0.8

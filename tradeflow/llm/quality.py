@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.llm.common import bound, read, sized, stored
+from tradeflow.llm.common import bound, read, sized
+from tradeflow.operators.links import stored
 
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 BREAK_CHARACTERS = "\x20\x09\x0a\x0b\x0c\x0d"

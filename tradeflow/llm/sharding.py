@@ -13,7 +13,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradeflow.llm.common import read, stored
+from tradeflow.llm.common import read
+from tradeflow.operators.links import stored
 
 # Groups above this share of a shard are ordered one by one; the others in this many hash ranges.
 # Both bounds are fixed, so what the driver sees does not grow with the corpus.

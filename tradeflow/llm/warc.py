@@ -31,7 +31,8 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.llm.common import read, sized, stored
+from tradeflow.llm.common import read, sized
+from tradeflow.operators.links import stored
 from tradeflow.session import work_dir
 
 # Payloads from this size on are stored once; equal ones refer to it.
