@@ -19,6 +19,9 @@ LINKED_ID_SCHEMES = (
     USI_SCHEME,
 )
 
+# Elements that name a party, a trade or a message.
+NAMING_ELEMENTS = ("partyId", "partyName", "sentBy", "sendTo", "issuer", "tradeId", "messageId", "correlationId")
+
 # Party roles of the party pivot, in column order, with the pivot's column names.
 PIVOT_ROLES = (
     ("party1", "party1"),

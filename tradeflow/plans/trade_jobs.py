@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.functions import fpml
 from tradeflow.functions.sql import register_functions
-from tradeflow.operators import legs, monitor, references, trades
+from tradeflow.operators import legs, masking, monitor, references, trades
 from tradeflow.plans.common import RAW_TRADES, TOPIC_RECORDS, raw_trades, run_folder, stream_path, topic_records, written
 from tradeflow.sources import topic
 from tradeflow.sources.tables import append_table
@@ -88,6 +88,12 @@ def broken_message_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.withColumnsRenamed({"record_partition": "partition", "record_offset": "offset"})
 
 
+def mask_trade_messages(spark: SparkSession, data_dir: str, secret: str = "test-secret", names: tuple[str, ...] = fpml.NAMING_ELEMENTS) -> DataFrame:
+    """The raw messages with party names and identifiers replaced by pseudonyms; give a ``secret`` of your own before sharing them."""
+    df = masking.mask_messages(raw_trades(spark, data_dir), secret, list(names), keep=["record_partition", "record_offset"])
+    return df.withColumnsRenamed({"record_partition": "partition", "record_offset": "offset"})
+
+
 def linked_trade_identifiers(spark: SparkSession, data_dir: str, schemes: tuple[str, ...] = fpml.LINKED_ID_SCHEMES) -> DataFrame:
     """All identifiers that messages give to the same trade, each with the trade's first one."""
     return references.linked_identifiers(raw_trades(spark, data_dir), list(schemes))

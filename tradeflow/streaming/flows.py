@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.types import IntegerType, LongType, MapType, StringType, StructField, StructType, TimestampType
 
 from tradeflow.functions import fpml
-from tradeflow.operators import trades
+from tradeflow.operators import legs, trades
 from tradeflow.sources import topic
 
 RUN_LOG_SCHEMA = (
@@ -411,3 +411,35 @@ def read_pivot(spark: SparkSession, pivot_path: str) -> DataFrame:
     from tradeflow.operators import documents
 
     return spark.read.parquet(pivot_path).select(*documents.PIVOT_COLUMNS)
+
+
+def volume_flow(
+    spark: SparkSession,
+    records_path: str,
+    rows_path: str,
+    checkpoint: str,
+    topics: list[str],
+    max_files_per_trigger: int | None = None,
+    run_log: RunLog | None = None,
+    interval: str = "1 minute",
+) -> Flow:
+    """New trades of topic records as narrow rows, from which :func:`read_volume` gives the totals at any moment.
+
+    A repeat can follow its message by months, so repeats are left to the reader: the stream keeps no state that
+    grows, and a late message counts in its own hour.
+    """
+    def read():
+        return topic.read_topic(spark, topics, path=records_path, max_files_per_trigger=max_files_per_trigger)
+
+    def transform(records: DataFrame) -> DataFrame:
+        return legs.new_trades(topic.decode_envelopes(records))
+
+    return Flow(spark, "trade_volume_refresh", read, transform, rows_path, checkpoint, None, run_log, interval)
+
+
+def read_volume(spark: SparkSession, rows_path: str) -> DataFrame:
+    """Trade volume per hour and currency over everything a volume flow has landed."""
+    return legs.hourly_volume(spark.read.schema(VOLUME_ROWS_SCHEMA).parquet(rows_path))
+
+
+VOLUME_ROWS_SCHEMA = "digest string, hour timestamp, currency string, notional double, murex_trade_id string"
