@@ -173,3 +173,13 @@ def test_document_edge_cases_match_dom_version(spark):
         rows = documents.convert(df, namespaces=ns).select("trade_msg", F.to_json("trade_msg_json").alias("j")).collect()
         for r in rows:
             assert (json.loads(r.j) if r.j is not None else None) == bf.to_document(r.trade_msg, namespaces=ns), r.trade_msg
+
+
+def _arrow_steps(df):
+    """Python steps of the plan whose input comes in Arrow batches, which grow to thousands of messages."""
+    return df._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython")
+
+
+def test_messages_reach_the_conversion_in_small_batches(spark, odd):
+    raw = spark.read.parquet(f"{odd}/raw_trades.parquet")
+    assert _arrow_steps(documents.group_identical(documents.convert(raw))) == 0

@@ -5,7 +5,7 @@
 raises an error naming the reason for a message the extraction rejects. Both work in queries,
 ``CREATE TABLE … AS SELECT`` and streaming inserts. ``udf_parse_xml`` is a SQL function over one
 ``from_xml`` parse: its argument is parsed once and handed to helper functions, so the work stays
-in the JVM; only ``xml2json`` runs Python, in Arrow batches.
+in the JVM; only ``xml2json`` runs Python.
 """
 
 from __future__ import annotations
