@@ -183,3 +183,8 @@ def _arrow_steps(df):
 def test_messages_reach_the_conversion_in_small_batches(spark, odd):
     raw = spark.read.parquet(f"{odd}/raw_trades.parquet")
     assert _arrow_steps(documents.group_identical(documents.convert(raw))) == 0
+
+
+def test_path_profile_counts_documents_in_small_batches(spark, odd):
+    raw = spark.read.parquet(f"{odd}/raw_trades.parquet")
+    assert _arrow_steps(documents.path_profile(documents.convert(raw))) == 0

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,25 +52,23 @@ def path_values(docs: DataFrame, paths: list[list[str | int]], doc_col: str = "t
 _PATH_COUNTS = T.StructType().add("path", T.StringType()).add("objects", T.IntegerType()).add("texts", T.IntegerType()).add("nulls", T.IntegerType())
 
 
-@F.pandas_udf(T.ArrayType(_PATH_COUNTS))
-def _paths(documents: pd.Series) -> pd.Series:
-    """The key paths of each JSON text, with the number of values of each kind."""
-
-    def counted(text: str) -> list[tuple]:
-        found: dict[str, list[int]] = {}
-        waiting = [("", json.loads(text))]
-        while waiting:
-            at, value = waiting.pop()
-            if isinstance(value, list):
-                waiting += [(at, item) for item in value]
-                continue
-            if at:
-                found.setdefault(at, [0, 0, 0])[0 if isinstance(value, dict) else 2 if value is None else 1] += 1
-            if isinstance(value, dict):
-                waiting += [(f"{at}/{key}" if at else key, item) for key, item in value.items()]
-        return [(path, *kinds) for path, kinds in found.items()]
-
-    return documents.map(counted, na_action="ignore")
+@F.udf(returnType=T.ArrayType(_PATH_COUNTS), useArrow=False)
+def _paths(text: str | None) -> list[tuple] | None:
+    """The key paths of a JSON text, with the number of values of each kind."""
+    if text is None:
+        return None
+    found: dict[str, list[int]] = {}
+    waiting = [("", json.loads(text))]
+    while waiting:
+        at, value = waiting.pop()
+        if isinstance(value, list):
+            waiting += [(at, item) for item in value]
+            continue
+        if at:
+            found.setdefault(at, [0, 0, 0])[0 if isinstance(value, dict) else 2 if value is None else 1] += 1
+        if isinstance(value, dict):
+            waiting += [(f"{at}/{key}" if at else key, item) for key, item in value.items()]
+    return [(path, *kinds) for path, kinds in found.items()]
 
 
 def path_profile(docs: DataFrame, doc_col: str = "trade_msg_json") -> DataFrame:
