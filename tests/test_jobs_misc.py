@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.functions.sql import register_functions
 from tradeflow.operators import documents, trades
-from tradeflow.plans import ingest_jobs, raw_jobs, trade_jobs
+from tradeflow.plans import event_jobs, ingest_jobs, raw_jobs, trade_jobs
 from tradeflow.sources import topic
 
 Q = bf.Q
@@ -176,3 +176,11 @@ def test_table_helpers_routing_and_counts(spark, sf001):
 
     counts = {r.layer: r.row_count for r in monitor.row_counts({"records": records, "eu": routed["eu"]}).collect()}
     assert counts == {"records": records.count(), "eu": by_topic.get("trades_stream_eu", 0)}
+
+
+def test_large_event_tables_are_dealt_out_by_rows(spark, tmp_path):
+    # Rows made up for the test, in one file whose size alone would give one task per core.
+    spark.range(500_000).withColumnRenamed("id", "event_id").coalesce(1).write.parquet(f"{tmp_path}/events.parquet")
+    dealt = event_jobs.events(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count()
+    assert dealt.agg(F.sum("count")).first()[0] == 500_000
+    assert dealt.agg(F.max("count")).first()[0] < 1.1 * event_jobs.ROWS_PER_TASK

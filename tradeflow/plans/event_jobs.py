@@ -15,9 +15,14 @@ from tradeflow.sources.tables import read_table
 
 FLAT = list(fpml.FLAT_COLUMNS)
 
+# A row of a few bytes becomes a message of about 5 KB, so a file split of the usual size would take a task hours.
+ROWS_PER_TASK = 50_000
+
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, EVENTS))
+    """The events table, dealt out by rows: at most about :data:`ROWS_PER_TASK` per task and one task per core at least."""
+    rows = read_table(spark, data_dir, EVENTS)
+    return spread(rows, max(spark.sparkContext.defaultParallelism, -(-rows.count() // ROWS_PER_TASK)))
 
 
 def render_trade_messages(spark: SparkSession, data_dir: str) -> DataFrame:
