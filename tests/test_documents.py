@@ -198,3 +198,8 @@ def test_header_fields_convert_in_small_batches(spark, odd):
 def test_party_pivot_rows_convert_in_small_batches(spark, odd):
     raw = spark.read.parquet(f"{odd}/raw_trades.parquet")
     assert _arrow_steps(documents.party_pivot_rows(documents.convert(raw))) == 0
+
+
+def test_document_snapshot_converts_in_small_batches(spark, odd):
+    raw = spark.read.parquet(f"{odd}/raw_trades.parquet")
+    assert _arrow_steps(documents.convert(raw)) == 0
