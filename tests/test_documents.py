@@ -203,3 +203,8 @@ def test_party_pivot_rows_convert_in_small_batches(spark, odd):
 def test_document_snapshot_converts_in_small_batches(spark, odd):
     raw = spark.read.parquet(f"{odd}/raw_trades.parquet")
     assert _arrow_steps(documents.convert(raw)) == 0
+
+
+def test_namespaced_conversion_takes_small_batches(spark, odd):
+    raw = spark.read.parquet(f"{odd}/raw_trades.parquet")
+    assert _arrow_steps(documents.convert(raw, namespaces=True)) == 0
