@@ -275,3 +275,9 @@ def test_pieces_equal_the_library_and_round_trip(spark):
     out = sorted((r.doc_id, r.token_ids, r.n_tokens, r.restored) for r in pieces.encode_documents(docs, model).where("doc_id > 1").collect())
     assert out == [(2, [], 0, True), (3, transducer.processor.encode("Hello  wörld\n"), len(transducer.processor.encode("Hello  wörld\n")), True)]
     assert pieces.encode_documents(docs, model).where("token_ids is null").count() == 2
+
+
+def test_a_word_that_is_one_piece_needs_no_border_tests():
+    transducer = pieces.PieceTransducer(pieces.default_model())
+    assert transducer.shortest_path("▁international") == ["▁international"]
+    assert not transducer.follows

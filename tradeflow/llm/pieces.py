@@ -8,6 +8,7 @@ another only if no merge would have joined them across the border; the one path
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 from array import array
@@ -41,14 +42,19 @@ class PieceTransducer(dict):
         self.ids = {p: i for i, p in enumerate(names) if not special(i)}
         self.scores = [model.get_score(i) for i in range(size)]
         self.worst = min(self.scores) - 10.0
-        # Every end of a piece, with the score where it is a piece itself: a search from a word's
-        # position backwards can stop at the first text that is not among them.
-        self.tails: dict[str, float | str] = {p[k:]: INSIDE for p in self.ids for k in range(1, len(p))}
-        self.tails.update((p, self.scores[i]) for p, i in self.ids.items())
+        self.merges = _is_merge_model(self.ids, self.scores)
+        # Every start of a piece (merge models) or end of one (unigram models), with the piece or its score where
+        # it is a piece itself: a search for arcs can stop at the first text that is not among them.
+        self.heads: dict[str, str] = {}
+        self.tails: dict[str, float | str] = {}
+        if self.merges:
+            self.heads = {p[:k]: "" for p in self.ids for k in range(2, len(p))} | {p: p for p in self.ids}
+        else:
+            self.tails = {p[k:]: INSIDE for p in self.ids for k in range(1, len(p))}
+            self.tails.update((p, self.scores[i]) for p, i in self.ids.items())
         self.pairs = {p[k : k + 2] for p in self.ids for k in range(len(p) - 1)}
         self.bytes = {int(names[i][3:5], 16): i for i in range(size) if model.is_byte(i)}
         self.unknown = model.unk_id()
-        self.merges = _is_merge_model(self.ids, self.scores)
         self.parts: dict[str, tuple[str, str] | None] = {}
         self.follows: dict[tuple[str, str], bool] = {}
         self.output = [b"" if model.is_control(i) else bytes([int(p[3:5], 16)]) if model.is_byte(i) else
@@ -107,21 +113,54 @@ class PieceTransducer(dict):
 
     def shortest_path(self, word: str) -> list[str]:
         """The pieces of the path of least weight; characters without a piece stand for themselves."""
-        tails, follows, merges, worst = self.tails, self.follows, self.merges, self.worst
+        return self._only_path(word) if self.merges else self._lightest_path(word)
+
+    def _only_path(self, word: str) -> list[str]:
+        # Arcs are tried longest first. Only one path leads to each position, so a position that the end
+        # can't be reached from is never tried again.
+        heads, follows, size = self.heads, self.follows, len(word)
+        path: list[str] = []
+        untried: list[list[str]] = []
+        dead: set[int] = set()
+        start, before = 0, ""
+        while start < size:
+            if len(untried) == len(path):
+                arcs, end = [word[start]], start + 2
+                while end <= size and (piece := heads.get(word[start:end])) is not None:
+                    if piece:
+                        arcs.append(piece)
+                    end += 1
+                untried.append(arcs)
+            arcs = untried[-1]
+            while arcs:
+                piece = arcs.pop()
+                if start + len(piece) in dead:
+                    continue
+                fits = not path or follows.get((before, piece))
+                if fits is None:
+                    fits = self.may_follow(before, piece)
+                if fits:
+                    path.append(piece)
+                    start += len(piece)
+                    before = piece
+                    break
+            else:
+                dead.add(start)
+                untried.pop()
+                start -= len(path.pop())
+                before = path[-1] if path else ""
+        return path
+
+    def _lightest_path(self, word: str) -> list[str]:
+        tails, worst = self.tails, self.worst
         best: list[tuple[float, int, str]] = [(0.0, 0, "")]
         for end in range(1, len(word) + 1):
             piece = word[end - 1 : end]
             start, found, known = end - 1, None, tails.get(piece, worst)
             known = worst if known is INSIDE else known
             while known is not None:
-                if known is not INSIDE and best[start]:
-                    before = best[start]
-                    if merges:
-                        if start == 0 or follows.get((before[2], piece)) or self.may_follow(before[2], piece):
-                            found = (0.0, start, piece)
-                            break
-                    elif found is None or before[0] - known < found[0]:
-                        found = (before[0] - known, start, piece)
+                if known is not INSIDE and (found is None or best[start][0] - known < found[0]):
+                    found = (best[start][0] - known, start, piece)
                 if start == 0:
                     break
                 start -= 1
@@ -173,6 +212,12 @@ def _is_merge_model(ids: dict[str, int], scores: list[float]) -> bool:
     return all(float(scores[i]).is_integer() for i in ids.values())
 
 
+@functools.lru_cache(maxsize=1)
+def _transducer(model: str) -> PieceTransducer:
+    """One per Python worker, so that later tasks know the words of earlier ones."""
+    return PieceTransducer(model)
+
+
 def encode_documents(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document as token ids: id, ``token_ids``, ``n_tokens`` and ``restored``.
 
@@ -181,7 +226,7 @@ def encode_documents(docs: DataFrame, model: str, id_col: str = "doc_id", text_c
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = PieceTransducer(model)
+        pieces = _transducer(model)
         for batch in batches:
             for part in (batch.slice(k, 500) for k in range(0, batch.num_rows, 500)):
                 texts = part.column(1).to_pylist()
