@@ -150,3 +150,17 @@ def test_extra_keys_keep_values_of_every_kind_and_any_name(spark, sf001):
     rows = flows.read_raw(spark, f"{work}/landing").orderBy("record_offset").select("trade_msg", "reason", "outcome", "value_text", "x", "timestamp", "Timestamp_2", "record_key_2").collect()
     assert [tuple(r) for r in rows] == [("<a/>", "late", "7", '{"a":[1]}', "s", 1.0, 9, "k"), (None, "3", "ok", None, "[true]", 2.0, None, None)]
     assert [(r.reason, r.value_text) for r in flows.read_ingest_quarantine(spark, f"{work}/landing").collect()] == [("not_json", "no json")]
+
+
+def test_a_backlog_is_drained_in_batches_of_the_given_size(spark, sf001):
+    from tradeflow.streaming.pipeline import TradePipeline
+
+    records = spark.read.parquet(f"{sf001}/topic_records.parquet")
+    work = work_dir(spark, "test_backlog")
+    records.repartition(3).write.parquet(f"{work}/records")
+    landed = []
+    for size, batches in ((1, 3), (10**9, 1)):
+        pipeline = TradePipeline(spark, f"{work}/records", f"{work}/{size}", max_bytes_per_trigger=size)
+        assert sum(r["state"] == "SUCCEEDED" for r in pipeline.ingest.run_once()) == batches
+        landed.append(pipeline.raw_table().count())
+    assert landed[0] == landed[1] > 0

@@ -29,6 +29,7 @@ class TradePipeline:
         flat_lag: str = "1 minute",
         source: str = "files",
         source_options: dict | None = None,
+        max_bytes_per_trigger: int = topic.MAX_BYTES_PER_BATCH,
     ):
         self.spark = spark
         self.work = work
@@ -37,6 +38,7 @@ class TradePipeline:
             spark, records_path, self.landing, f"{work}/checkpoints/ingest", routes,
             file_glob=file_glob, max_files_per_trigger=max_files_per_trigger, run_log=self.run_log,
             interval=ingest_interval, source=source, source_options=source_options,
+            max_bytes_per_trigger=max_bytes_per_trigger,
         )
         self.extraction = flows.extraction_flow(
             spark, self._raw_stream, self.messages, f"{work}/checkpoints/extract", self.run_log, extraction_interval
