@@ -49,6 +49,11 @@ def test_a_stage_takes_out_what_it_should(spark, folder, name, stage):
     assert stage(spark, docs.limit(0), folder).count() == 0
 
 
+def test_texts_are_edited_once_also_where_some_are_dropped(spark, folder):
+    out = corpus_pipeline.repeated_passages(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert out._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython [") == 1
+
+
 def test_the_whole_pipeline_gives_token_ids(spark, folder):
     out = corpus_pipeline.run(spark, folder)
     assert {r.doc_id for r in out.where("n_tokens > 0 and restored").collect()} == {*range(30), 100, 102, 103}  # of 100 only the changed line is left

@@ -281,3 +281,14 @@ def test_a_word_that_is_one_piece_needs_no_border_tests():
     transducer = pieces.PieceTransducer(pieces.default_model())
     assert transducer.shortest_path("▁international") == ["▁international"]
     assert not transducer.follows
+
+
+def test_the_words_met_first_stay_when_others_have_to_go(monkeypatch):
+    monkeypatch.setattr(pieces, "CACHED_WORDS", 20)
+    monkeypatch.setattr(pieces, "KEPT_WORDS", 5)
+    transducer = pieces.PieceTransducer(pieces.default_model())
+    text = " ".join(f"word{'abcdefghij'[k % 10] * (k // 10 + 1)}" for k in range(100))
+    transducer.encode("the first words that come")
+    first = list(transducer)[:5]
+    assert transducer.encode(text).tolist() == transducer.processor.encode(text)
+    assert list(transducer)[:5] == first and len(transducer) <= 21

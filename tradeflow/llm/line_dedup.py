@@ -152,7 +152,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     repeated = stored(found.where("not original").join(sized(originals, 100_000), "key").where(same)
                       .groupBy("id").agg(F.collect_set(F.struct("no", "key")).alias("_repeated"))
                       .select(F.col("id").alias("_id"), "_repeated"))
-    edited = F.pandas_udf(_without, _EDITED)
+    # Called nondeterministic, or a caller's filter on the result would have Spark edit every text twice, with
+    # a second Python worker for each task.
+    edited = F.pandas_udf(_without, _EDITED).asNondeterministic()
     has = F.col("_repeated").isNotNull()
     joined = docs.drop("n_removed").join(sized(repeated, 100_000), F.col(id_col).eqNullSafe(F.col("_id")), "left")
     # Only texts with something to remove travel to Python.

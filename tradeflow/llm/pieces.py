@@ -13,6 +13,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,9 @@ from pyspark.sql import functions as F
 from tradeflow.llm.common import read
 
 SPACE = "▁"
-CACHED_WORDS = 700_000
+CACHED_WORDS = 300_000
+# Of these, so many stay when the others have to go.
+KEPT_WORDS = 60_000
 # Longer words hardly ever come again.
 CACHED_LENGTH = 40
 INSIDE = "inside"
@@ -176,7 +179,7 @@ class PieceTransducer(dict):
 
     def __missing__(self, word: str) -> bytes:
         if len(self) > CACHED_WORDS:
-            self.clear()
+            self.forget()
         # The path parts wherever no piece reaches across, as before a full stop or between rare symbols.
         borders = [k for k in range(1, len(word)) if word[k - 1 : k + 1] not in self.pairs]
         if borders:
@@ -187,6 +190,12 @@ class PieceTransducer(dict):
             self[word] = ids
         return ids
 
+    def forget(self) -> None:
+        """Keep only the :data:`KEPT_WORDS` words met first, which are mostly the frequent ones."""
+        kept = dict(islice(self.items(), KEPT_WORDS))
+        self.clear()
+        self.update(kept)
+
     def _ids(self, word: str) -> bytes:
         out = array("i")
         for piece in self.shortest_path(word):
